@@ -67,9 +67,14 @@ def ordered_positions(df: DataFrame, group_cols: Sequence[str], order_cols: Sequ
     """
     keys = [F.asc_nulls_first(g) for g in group_cols] + list(order_cols)
     n = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # The range bounds come from sampling, and a sample of shuffled input is
+    # not reproducible: the numbered rows are therefore checkpointed to the
+    # shared checkpoint folder, so the offsets and the rows they apply to
+    # come from one and the same partitioning, also after an executor loss.
     ranged = (df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
               .withColumns({"_part": F.spark_partition_id(),
-                            "_seq": F.monotonically_increasing_id()}))
+                            "_seq": F.monotonically_increasing_id()})
+              .checkpoint(eager=True))
     slices = (ranged.groupBy("_part", *group_cols)
               .agg(F.min("_seq").alias("_first"), F.count(F.lit(1)).alias("_len")))
     before = Window.partitionBy(*group_cols).orderBy("_part").rowsBetween(
