@@ -303,3 +303,118 @@ def point_detail(spark: SparkSession, folder: str) -> DataFrame:
 def courier_digest(spark: SparkSession, folder: str) -> DataFrame:
     from dwellwatch.operators.chase import courier_digest as digest
     return digest(_queued(_tables(spark, folder)))
+
+
+# --- loading exports ----------------------------------------------------------
+
+def _load_plan(spark: SparkSession, folder: str):
+    from dwellwatch.plans.loading import plan_load
+    return plan_load(_tables(spark, folder))
+
+
+def read_exports(spark: SparkSession, folder: str) -> DataFrame:
+    """Inventory of arriving uploads in load order with their sizes."""
+    from dwellwatch.sources import exports
+    return exports.uploads(_tables(spark, folder).export_rows)
+
+
+def period_from_filename(spark: SparkSession, folder: str) -> DataFrame:
+    """Reference period of every distinct upload file name."""
+    from dwellwatch.sources import exports
+    names = _tables(spark, folder).export_rows.select("file_name").distinct()
+    return names.withColumn("period", exports.period_from_filename("file_name"))
+
+
+def resolve_headers(spark: SparkSession, folder: str) -> DataFrame:
+    """Cell position bound to every contract column in every upload."""
+    from dwellwatch.sources import exports
+    return exports.resolve_headers(_load_plan(spark, folder).bindings)
+
+
+def validate_headers(spark: SparkSession, folder: str) -> DataFrame:
+    """Missing and unknown headers per upload, and which uploads are rejected."""
+    return _load_plan(spark, folder).problems
+
+
+def parse_exports(spark: SparkSession, folder: str) -> DataFrame:
+    """Data rows of accepted uploads as payload arrays with missing tokens as NULL."""
+    return _load_plan(spark, folder).parsed.drop("cells")
+
+
+def staged_batch(spark: SparkSession, folder: str) -> DataFrame:
+    """Deduplicated, lineage-stamped rows of every accepted upload."""
+    from dwellwatch.sources import exports
+    return exports.staged_batch(_load_plan(spark, folder).parsed)
+
+
+def quarantine_bad_waybills(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows without a waybill, written to their own table and returned from it."""
+    from dwellwatch.session import new_run_dir
+    path = new_run_dir(spark, "quarantine")
+    _load_plan(spark, folder).quarantine.write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def load_preview(spark: SparkSession, folder: str) -> DataFrame:
+    """First ten rows of the first ten columns of every accepted upload."""
+    from dwellwatch.sources import exports
+    plan = _load_plan(spark, folder)
+    return exports.load_preview(plan.parsed, plan.inventory, plan.payload_columns)
+
+
+def repeated_waybills(spark: SparkSession, folder: str) -> DataFrame:
+    """Waybills repeated inside one upload and whether the copies agree."""
+    from dwellwatch.sources import exports
+    return exports.repeated_waybills(_load_plan(spark, folder).parsed)
+
+
+def late_uploads(spark: SparkSession, folder: str) -> DataFrame:
+    """Uploads whose file-name date is older than their load date."""
+    from dwellwatch.sources import exports
+    plan = _load_plan(spark, folder)
+    return exports.late_uploads(plan.inventory, plan.bindings)
+
+
+def upsert_parcels(spark: SparkSession, folder: str) -> DataFrame:
+    """State after upserting every staged row in load order, before purges."""
+    return _load_plan(spark, folder).replay.upserted()
+
+
+def purge_superseded(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows deleted by same-day purges and the upload that deleted each."""
+    return _load_plan(spark, folder).replay.purged()
+
+
+def load_audit_log(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-upload load counters against the evolving state."""
+    return _load_plan(spark, folder).audit()
+
+
+def history_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """History after all uploads, written as a new table and returned from it."""
+    from dwellwatch.session import new_run_dir
+    path = new_run_dir(spark, "history")
+    _load_plan(spark, folder).refreshed_history().write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def load_exports(spark: SparkSession, folder: str) -> DataFrame:
+    """Apply every upload in arrival order; write the next state and side outputs
+    to a new folder and return the state written there."""
+    from dwellwatch.plans.loading import write_load
+    from dwellwatch.session import new_run_dir
+    t = _tables(spark, folder)
+    plan = _load_plan(spark, folder)
+    paths = write_load(plan, new_run_dir(spark, "load"))
+    state = spark.read.parquet(paths["state"])
+    return views.to_payload(state, t.payload_columns())
+
+
+def upsert_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Today's regional rollup recorded into history, written back as a new table."""
+    from dwellwatch.session import new_run_dir
+    t = _tables(spark, folder)
+    out = hist.upsert_history(t.history, hist.daily_rollup(_scope(t, active=False)))
+    path = new_run_dir(spark, "history")
+    out.write.parquet(path)
+    return spark.read.parquet(path)
