@@ -418,3 +418,36 @@ def upsert_history(spark: SparkSession, folder: str) -> DataFrame:
     path = new_run_dir(spark, "history")
     out.write.parquet(path)
     return spark.read.parquet(path)
+
+
+# --- exports ------------------------------------------------------------------
+
+def _export_dir(spark: SparkSession) -> str:
+    from dwellwatch.session import new_run_dir
+    return new_run_dir(spark, "exports")
+
+
+def export_point_csv(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Write one CSV per chase queue and point; return the data lines written."""
+    from dwellwatch.plans.exporting import point_csv_files
+    t = _tables(spark, folder)
+    rows, _ = point_csv_files(_queued(t), views.latest_date(t.parcels),
+                              out_dir or _export_dir(spark))
+    return rows
+
+
+def export_queue_csv(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Write one full CSV per chase queue; return the data lines written."""
+    from dwellwatch.plans.exporting import queue_csv_files
+    t = _tables(spark, folder)
+    rows, _ = queue_csv_files(_queued(t), views.latest_date(t.parcels),
+                              out_dir or _export_dir(spark))
+    return rows
+
+
+def export_digest(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Write the courier chase message as one text file; return its lines."""
+    from dwellwatch.plans.exporting import digest_file
+    t = _tables(spark, folder)
+    rows, _ = digest_file(_queued(t), views.latest_date(t.parcels), out_dir or _export_dir(spark))
+    return rows

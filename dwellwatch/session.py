@@ -35,7 +35,7 @@ def shared_dir(spark: SparkSession) -> str:
     Jobs write state versions, exports and checkpoints only below it, so every
     executor and a restarted driver see the same files.
     """
-    path = spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
         raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
     return path.rstrip("/")

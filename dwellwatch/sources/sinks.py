@@ -11,6 +11,7 @@ it into place, so a retried or speculative task cannot leave a torn file.
 from __future__ import annotations
 
 import os
+import re
 import uuid
 from collections.abc import Iterator, Sequence
 
@@ -40,10 +41,18 @@ def csv_header(headers: Sequence[str]) -> str:
     return ",".join('"' + h.replace('"', '""') + '"' for h in headers)
 
 
+def _uri(path: str) -> str:
+    """A filesystem URI for a Spark-style path (``scheme://``, ``file:/x`` or local)."""
+    if re.match(r"^[A-Za-z][\w+.-]*://", path):
+        return path
+    if path.startswith("file:"):
+        return "file://" + path[len("file:"):]
+    return "file://" + os.path.abspath(path)
+
+
 def _open_target(out_dir: str):
     from pyarrow import fs as pafs
-    filesystem, base = pafs.FileSystem.from_uri(out_dir if "://" in out_dir
-                                                else "file://" + os.path.abspath(out_dir))
+    filesystem, base = pafs.FileSystem.from_uri(_uri(out_dir))
     return filesystem, base.rstrip("/")
 
 
