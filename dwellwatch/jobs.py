@@ -451,3 +451,16 @@ def export_digest(spark: SparkSession, folder: str, out_dir: str | None = None)
     t = _tables(spark, folder)
     rows, _ = digest_file(_queued(t), views.latest_date(t.parcels), out_dir or _export_dir(spark))
     return rows
+
+
+# --- streaming ------------------------------------------------------------------
+
+def ingest_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Drain the folder's export rows as a stream of uploads and return the final state."""
+    from dwellwatch.session import new_run_dir
+    from dwellwatch.sources.tables import EXPORT_ROWS
+    from dwellwatch.streaming.ingest import run_ingest
+    t = _tables(spark, folder)
+    version = run_ingest(spark, t, t.path(EXPORT_ROWS), new_run_dir(spark, "ingest"))
+    state = spark.read.parquet(version.state) if version else t.parcels
+    return views.to_payload(state, t.payload_columns())
