@@ -464,3 +464,26 @@ def ingest_stream(spark: SparkSession, folder: str) -> DataFrame:
     version = run_ingest(spark, t, t.path(EXPORT_ROWS), new_run_dir(spark, "ingest"))
     state = spark.read.parquet(version.state) if version else t.parcels
     return views.to_payload(state, t.payload_columns())
+
+
+# --- composite reports ------------------------------------------------------------
+
+def overview_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The overview under the filter preset, all panels in one long result."""
+    from dwellwatch.plans.reports import OverviewRequest
+    from dwellwatch.plans.reports import overview_report as report
+    return report(_tables(spark, folder), OverviewRequest(active=True, facets=OVERVIEW_FACETS))
+
+
+def chase_worklist_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The full chase job over the chaseable worklist, files written to a new folder."""
+    from dwellwatch.plans.reports import chase_worklist_report as report
+    from dwellwatch.session import new_run_dir
+    return report(_tables(spark, folder), new_run_dir(spark, "chase"))
+
+
+def nightly_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Load the new uploads, then rebuild board, exports and digest at the load date."""
+    from dwellwatch.plans.reports import nightly_refresh as refresh
+    from dwellwatch.session import new_run_dir
+    return refresh(_tables(spark, folder), new_run_dir(spark, "nightly"))
