@@ -38,7 +38,7 @@ def _tables(spark: SparkSession, folder: str) -> Tables:
 
 
 def _current(t: Tables) -> DataFrame:
-    return views.current_view(t.parcels, t.supervisors)
+    return views.current_view(t.parcels, t.supervisors, t.latest, latest=t.latest)
 
 
 def _scope(t: Tables, active: bool = True) -> DataFrame:
@@ -52,7 +52,7 @@ def _scope(t: Tables, active: bool = True) -> DataFrame:
 def latest_snapshot(spark: SparkSession, folder: str) -> DataFrame:
     """Parcels seen by the most recent load, as payload arrays with lineage."""
     t = _tables(spark, folder)
-    return views.to_payload(views.latest_snapshot(t.parcels), t.payload_columns())
+    return views.to_payload(views.latest_snapshot(t.parcels, t.latest), t.payload_columns())
 
 
 def current_view(spark: SparkSession, folder: str) -> DataFrame:
@@ -83,15 +83,17 @@ def facet_filter(spark: SparkSession, folder: str) -> DataFrame:
 
 def parcel_ages(spark: SparkSession, folder: str) -> DataFrame:
     """Ages, bands and attention flag of every parcel row."""
-    return views.parcel_ages(_tables(spark, folder).parcels)
+    t = _tables(spark, folder)
+    return views.parcel_ages(t.parcels, t.latest)
 
 
 def urgency_labels(spark: SparkSession, folder: str) -> DataFrame:
     """Urgency label of every parcel from its days past the deadline."""
     from dwellwatch.functions.dates import days_since
     from dwellwatch.functions.labels import urgency_label
-    parcels = _tables(spark, folder).parcels
-    d = days_since("due_at", views.latest_date(parcels))
+    t = _tables(spark, folder)
+    parcels = t.parcels
+    d = days_since("due_at", t.latest)
     return parcels.select("waybill", d.alias("days_overdue")).withColumn(
         "urgency", urgency_label("days_overdue"))
 
@@ -110,8 +112,8 @@ def facet_values(spark: SparkSession, folder: str) -> DataFrame:
 
 def snapshot_freshness(spark: SparkSession, folder: str) -> DataFrame:
     """Latest snapshot date, its age and whether the table is fresh."""
-    parcels = _tables(spark, folder).parcels
-    return overview.snapshot_freshness(parcels, views.latest_date(parcels))
+    t = _tables(spark, folder)
+    return overview.snapshot_freshness(t.parcels, t.latest)
 
 
 def snapshot_profile(spark: SparkSession, folder: str) -> DataFrame:
@@ -220,7 +222,7 @@ def history_gaps(spark: SparkSession, folder: str) -> DataFrame:
 # --- worklist -------------------------------------------------------------------
 
 def _worklist(t: Tables) -> DataFrame:
-    return wlops.worklist(t.parcels, t.supervisors, t.incident_rules)
+    return wlops.worklist(t.parcels, t.supervisors, t.incident_rules, t.latest, latest=t.latest)
 
 
 def _chaseable(t: Tables) -> DataFrame:
@@ -431,7 +433,7 @@ def export_point_csv(spark: SparkSession, folder: str, out_dir: str | None = Non
     """Write one CSV per chase queue and point; return the data lines written."""
     from dwellwatch.plans.exporting import point_csv_files
     t = _tables(spark, folder)
-    rows, _ = point_csv_files(_queued(t), views.latest_date(t.parcels),
+    rows, _ = point_csv_files(_queued(t), t.latest,
                               out_dir or _export_dir(spark))
     return rows
 
@@ -440,7 +442,7 @@ def export_queue_csv(spark: SparkSession, folder: str, out_dir: str | None = Non
     """Write one full CSV per chase queue; return the data lines written."""
     from dwellwatch.plans.exporting import queue_csv_files
     t = _tables(spark, folder)
-    rows, _ = queue_csv_files(_queued(t), views.latest_date(t.parcels),
+    rows, _ = queue_csv_files(_queued(t), t.latest,
                               out_dir or _export_dir(spark))
     return rows
 
@@ -449,7 +451,7 @@ def export_digest(spark: SparkSession, folder: str, out_dir: str | None = None)
     """Write the courier chase message as one text file; return its lines."""
     from dwellwatch.plans.exporting import digest_file
     t = _tables(spark, folder)
-    rows, _ = digest_file(_queued(t), views.latest_date(t.parcels), out_dir or _export_dir(spark))
+    rows, _ = digest_file(_queued(t), t.latest, out_dir or _export_dir(spark))
     return rows
 
 

@@ -24,6 +24,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -32,7 +33,6 @@ from dwellwatch import rules
 from dwellwatch.functions.labels import dwell_band
 from dwellwatch.functions.dates import days_since
 from dwellwatch.operators.history import HISTORY_COLUMNS, rollup_columns, upsert_history
-from dwellwatch.operators.sizing import broadcast_if_small
 from dwellwatch.sources.tables import LINEAGE_COLUMNS
 
 STATE_COLUMNS = ("waybill", "payload", *LINEAGE_COLUMNS)
@@ -46,6 +46,14 @@ class Replay:
 
     writes: DataFrame
     uploads: DataFrame
+    broadcast_uploads: bool = True
+
+    @cached_property
+    def lifecycle(self) -> DataFrame:
+        """The writes without payload, checkpointed once: the purge log, the
+        counters and the rollups all read it (a few narrow columns per write)."""
+        return self.writes.drop("payload", "period", "row_num", "imported_at").checkpoint(
+            eager=True)
 
     def upserted(self) -> DataFrame:
         """State after all upserts, before any purge: the last write of every waybill."""
@@ -58,7 +66,7 @@ class Replay:
 
     def purged(self) -> DataFrame:
         """One row per deletion by a same-day purge, with the deleting upload."""
-        return self.writes.where(F.col("_deleter").isNotNull()).select(
+        return self.lifecycle.where(F.col("_deleter").isNotNull()).select(
             "waybill", "snapshot_date", "source_file",
             F.col("_deleter.file_name").alias("removed_by"),
             F.col("_deleter.received_at").alias("removed_at"))
@@ -69,10 +77,10 @@ class Replay:
         ``keyed_rows`` counts the data rows with a waybill per upload
         (``file_name, received_at, total``), in-file repeats included.
         """
-        staged = self.writes.where(F.col("_ord") > 0)
+        staged = self.lifecycle.where(F.col("_ord") > 0)
         new = staged.groupBy(F.col("_ord").alias("load_order")).agg(
             F.count_if(F.col("_prev").isNull() | F.col("_prev_deleted")).cast("long").alias("new"))
-        removed = (self.writes.where(F.col("_deleter").isNotNull())
+        removed = (self.lifecycle.where(F.col("_deleter").isNotNull())
                    .groupBy(F.col("_deleter.ord").alias("load_order"))
                    .agg(F.count(F.lit(1)).alias("removed")))
         up = self.uploads
@@ -102,7 +110,7 @@ class Replay:
         accepted_orders = ups.agg(F.coalesce(F.array_sort(F.collect_list("load_order")),
                                              F.array().cast("array<int>"))).scalar()
         end = F.col("_end")
-        spans = self.writes.groupBy("snapshot_date", "_ord", "_end").agg(
+        spans = self.lifecycle.groupBy("snapshot_date", "_ord", "_end").agg(
             F.count(F.lit(1)).alias("_n")).withColumn("_accepted", accepted_orders)
         alive_at = F.filter("_accepted", lambda j: (j >= F.col("_ord")) & (
             end.isNull() | (j < end)))
@@ -111,8 +119,9 @@ class Replay:
                       .where(F.col("_alive") > 0)
                       .groupBy("load_order").agg(F.max("snapshot_date").alias("_latest")))
         targets = per_upload.join(ups.select("load_order", "load_date"), "load_order")
-        targets = broadcast_if_small(targets, MAX_BROADCAST_UPLOADS, "per-upload latest dates")
-        slim = self.writes.where(F.col("_point_state").isin(*states)).select(
+        if self.broadcast_uploads:
+            targets = F.broadcast(targets)
+        slim = self.lifecycle.where(F.col("_point_state").isin(*states)).select(
             "snapshot_date", "_ord", "_end", F.col("_inbound_at").alias("inbound_at"),
             F.col("_last_scan_at").alias("last_scan_at"))
         rows = slim.join(targets, slim["snapshot_date"] == targets["_latest"]).where(
@@ -152,12 +161,13 @@ _ROLLUP_FIELDS = ("point_state", "inbound_at", "last_scan_at")
 
 
 def replay(initial: DataFrame, staged: DataFrame, uploads: DataFrame,
-           payload_columns: Sequence[str]) -> Replay:
+           payload_columns: Sequence[str], broadcast_uploads: bool = True) -> Replay:
     """Evaluate applying ``staged`` rows to ``initial`` upload by upload.
 
     ``initial`` and ``staged`` have the state columns (``waybill, payload,
     lineage``); ``staged`` also has ``load_order``.  ``uploads`` has one row
-    per upload: ``file_name, received_at, load_order, load_date, accepted``.
+    per upload: ``file_name, received_at, load_order, load_date, accepted``;
+    ``broadcast_uploads`` says whether per-upload tables may be broadcast.
     """
     idx = {c: i for i, c in enumerate(payload_columns)}
     fields = [F.col("payload")[idx[f]].alias(f"_{f}") for f in _ROLLUP_FIELDS]
@@ -189,4 +199,4 @@ def replay(initial: DataFrame, staged: DataFrame, uploads: DataFrame,
                                  "_prev_deleted": F.coalesce(prev_deleted, F.lit(False))})
     writes = writes.withColumn("_end", F.least(nxt, F.col("_deleter.ord"))).drop(
         "_same_day", "_prev_day")
-    return Replay(writes, uploads)
+    return Replay(writes, uploads, broadcast_uploads)

@@ -32,9 +32,14 @@ def latest_date(parcels: DataFrame) -> Column:
     return parcels.select(F.max("snapshot_date")).scalar()
 
 
-def latest_snapshot(parcels: DataFrame) -> DataFrame:
-    """Parcels whose snapshot date is the table-wide maximum (taken before any filter)."""
-    return parcels.where(F.col("snapshot_date") == latest_date(parcels))
+def latest_snapshot(parcels: DataFrame, latest: ColumnOrDate | None = None) -> DataFrame:
+    """Parcels whose snapshot date is the table-wide maximum (taken before any filter).
+
+    ``latest`` is that maximum when the caller already knows it; as a literal
+    it also prunes a state partitioned by snapshot date to one partition.
+    """
+    latest = latest_date(parcels) if latest is None else as_date_column(latest)
+    return parcels.where(F.col("snapshot_date") == latest)
 
 
 def with_ages(df: DataFrame, as_of: ColumnOrDate, undated_band: str | None = None) -> DataFrame:
@@ -71,11 +76,17 @@ def attach_supervisor(df: DataFrame, supervisors: DataFrame) -> DataFrame:
 
 
 def current_view(parcels: DataFrame, supervisors: DataFrame, as_of: ColumnOrDate | None = None,
-                 undated_band: str | None = None) -> DataFrame:
-    """Latest-snapshot parcels with supervisor, ages and dwell band ('total' mode)."""
+                 undated_band: str | None = None, latest: ColumnOrDate | None = None) -> DataFrame:
+    """Latest-snapshot parcels with supervisor, ages and dwell band ('total' mode).
+
+    ``as_of`` defaults to the latest snapshot date.
+    """
+    if latest is None:
+        latest = latest_date(parcels)
     if as_of is None:
-        as_of = latest_date(parcels)
-    return attach_supervisor(with_ages(latest_snapshot(parcels), as_of, undated_band), supervisors)
+        as_of = latest
+    return attach_supervisor(with_ages(latest_snapshot(parcels, latest), as_of, undated_band),
+                             supervisors)
 
 
 def resolved_reasons(incident_rules: DataFrame) -> DataFrame:

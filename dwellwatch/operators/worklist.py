@@ -33,11 +33,16 @@ _SOURCE_COLUMNS = ("point", "status", "courier", "waybill", "dest_city", "dest_s
 
 
 def worklist(parcels: DataFrame, supervisors: DataFrame, incident_rules: DataFrame,
-             as_of: ColumnOrDate | None = None) -> DataFrame:
-    """Latest-snapshot parcels with a point, labelled for chasing (all states, all reasons)."""
+             as_of: ColumnOrDate | None = None, latest: ColumnOrDate | None = None) -> DataFrame:
+    """Latest-snapshot parcels with a point, labelled for chasing (all states, all reasons).
+
+    ``as_of`` defaults to the latest snapshot date.
+    """
+    if latest is None:
+        latest = latest_date(parcels)
     if as_of is None:
-        as_of = latest_date(parcels)
-    base = latest_snapshot(parcels).where(F.col("point").isNotNull()).select(*_SOURCE_COLUMNS)
+        as_of = latest
+    base = latest_snapshot(parcels, latest).where(F.col("point").isNotNull()).select(*_SOURCE_COLUMNS)
     aged = with_ages(base, as_of, undated_band=rules.UNDATED_BAND)
     with_sup = attach_supervisor(aged, supervisors)
     flagged = with_reason_label(with_reason_flags(with_sup, incident_rules), incident_rules)

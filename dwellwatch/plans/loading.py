@@ -16,7 +16,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from dwellwatch.operators import load as loadops
-from dwellwatch.operators.sizing import broadcast_if_small
 from dwellwatch.operators.views import to_payload
 from dwellwatch.sources import exports
 from dwellwatch.sources.tables import LINEAGE_COLUMNS, Tables
@@ -32,7 +31,14 @@ def state_from_payload(state: DataFrame, payload_columns: list[str]) -> DataFram
 
 @dataclass
 class LoadPlan:
-    """Lazy results of applying ``export_rows`` to ``initial`` (payload form)."""
+    """Results of applying ``export_rows`` to ``initial`` (payload form).
+
+    The per-upload tables (header bindings, upload list) and the parsed rows
+    are checkpointed to the shared checkpoint folder on first use: every
+    output of the load reads them, and parsing reads the raw cells, which are
+    by far the widest input.  They are sized by the arriving uploads, never by
+    the parcel state.
+    """
 
     export_rows: DataFrame
     contract: DataFrame
@@ -42,7 +48,7 @@ class LoadPlan:
 
     @cached_property
     def bindings(self) -> DataFrame:
-        return exports.header_bindings(self.export_rows, self.contract)
+        return exports.header_bindings(self.export_rows, self.contract).checkpoint(eager=True)
 
     @cached_property
     def inventory(self) -> DataFrame:
@@ -52,9 +58,20 @@ class LoadPlan:
     def uploads(self) -> DataFrame:
         """Inventory plus ``accepted`` (a header row binding every contract entry)."""
         flags = self.bindings.select(*exports.UPLOAD_KEY, "rejected")
-        return (self.inventory.join(flags, list(exports.UPLOAD_KEY), "left")
-                .withColumn("accepted", F.coalesce(~F.col("rejected"), F.lit(False)))
-                .drop("rejected"))
+        up = (self.inventory.select(*exports.UPLOAD_KEY, "load_order", "load_date")
+              .join(flags, list(exports.UPLOAD_KEY), "left")
+              .withColumn("accepted", F.coalesce(~F.col("rejected"), F.lit(False)))
+              .drop("rejected"))
+        return up.checkpoint(eager=True)
+
+    @cached_property
+    def small_uploads(self) -> bool:
+        """Whether the per-upload tables may be broadcast (checked once)."""
+        return self.uploads.count() <= loadops.MAX_BROADCAST_UPLOADS
+
+    def per_upload(self, df: DataFrame) -> DataFrame:
+        """A per-upload table, broadcast when the number of uploads allows it."""
+        return F.broadcast(df) if self.small_uploads else df
 
     @cached_property
     def problems(self) -> DataFrame:
@@ -62,7 +79,12 @@ class LoadPlan:
 
     @cached_property
     def parsed(self) -> DataFrame:
-        return exports.parse_exports(self.export_rows, self.bindings)
+        """Parsed data rows; the raw cells are kept only for rows without a waybill."""
+        accepted = self.per_upload(self.bindings.where(~F.col("rejected")).select(
+            *exports.UPLOAD_KEY, "cell_index"))
+        rows = exports.parse_rows(self.export_rows, accepted)
+        rows = rows.withColumn("cells", F.when(~exports.has_waybill(), F.col("cells")))
+        return rows.checkpoint(eager=True)
 
     @cached_property
     def quarantine(self) -> DataFrame:
@@ -71,13 +93,13 @@ class LoadPlan:
     @cached_property
     def staged(self) -> DataFrame:
         """Staged rows with the load order of their upload."""
-        orders = broadcast_if_small(self.inventory.select(*exports.UPLOAD_KEY, "load_order"),
-                                    loadops.MAX_BROADCAST_UPLOADS, "upload inventory")
+        orders = self.per_upload(self.uploads.select(*exports.UPLOAD_KEY, "load_order"))
         return exports.staged_batch(self.parsed).join(orders, list(exports.UPLOAD_KEY))
 
     @cached_property
     def replay(self) -> loadops.Replay:
-        return loadops.replay(self.initial, self.staged, self.uploads, self.payload_columns)
+        return loadops.replay(self.initial, self.staged, self.uploads, self.payload_columns,
+                              broadcast_uploads=self.small_uploads)
 
     def keyed_rows(self) -> DataFrame:
         return (self.parsed.where(exports.has_waybill()).groupBy(*exports.UPLOAD_KEY)

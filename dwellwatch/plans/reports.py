@@ -64,8 +64,9 @@ def overview_report(tables: Tables, request: OverviewRequest = OverviewRequest()
                     as_of: ColumnOrDate | None = None) -> DataFrame:
     """Freshness, KPIs, trend, band matrix, distributions, rankings and oldest parcels."""
     parcels = tables.parcels
-    as_of = views.latest_date(parcels) if as_of is None else as_of
-    cur = views.current_view(parcels, tables.supervisors, as_of)
+    latest = tables.latest
+    as_of = latest if as_of is None else as_of
+    cur = views.current_view(parcels, tables.supervisors, as_of, latest=latest)
     view = views.active_view(cur, tables.incident_rules) if request.active else cur
     scope = views.facet_filter(views.regional_scope(view), **(request.facets or {}))
     scope = scope.select(*_SCOPE_COLUMNS).checkpoint(eager=True)
@@ -117,8 +118,10 @@ def chase_worklist_report(tables: Tables, out_dir: str, request: ChaseRequest =
     """
     from dwellwatch.plans.exporting import digest_file, point_csv_files, queue_csv_files
     parcels = tables.parcels
-    as_of = views.latest_date(parcels) if as_of is None else as_of
-    wl = wlops.chaseable(wlops.worklist(parcels, tables.supervisors, tables.incident_rules, as_of))
+    latest = tables.latest
+    as_of = latest if as_of is None else as_of
+    wl = wlops.chaseable(wlops.worklist(parcels, tables.supervisors, tables.incident_rules, as_of,
+                                        latest=latest))
     wl = wlops.filtered(wl, request.supervisors or (), request.bands or (),
                         request.overdue_at_least, request.anomalies_only)
     queued = wlops.work_queues(wl).checkpoint(eager=True)
@@ -161,7 +164,7 @@ def nightly_refresh(tables: Tables, run_dir: str) -> DataFrame:
     after = Tables(spark, tables.folder, {**tables.locations, PARCELS: paths["state"],
                                           HISTORY: paths["history"]})
     audit = spark.read.parquet(paths["audit"])
-    cur = views.current_view(after.parcels, after.supervisors)
+    cur = views.current_view(after.parcels, after.supervisors, after.latest, latest=after.latest)
     scope = views.regional_scope(views.active_view(cur, after.incident_rules))
     panels = [
         _panel(audit, "load", label="file_name", sublabel=F.col("received_at").cast("string"),

@@ -126,17 +126,24 @@ def _normalise(cell: Column) -> Column:
     return F.when(cell.isin(*rules.MISSING_TOKENS), F.lit(None).cast("string")).otherwise(cell)
 
 
+def parse_rows(export_rows: DataFrame, accepted: DataFrame) -> DataFrame:
+    """Data rows of the uploads in ``accepted`` (``file_name, received_at,
+    cell_index``) as 87-element payload arrays, missing tokens as NULL, with
+    the original ``cells``."""
+    data = export_rows.where(F.col("row_num") >= 1)
+    joined = data.join(accepted, list(UPLOAD_KEY))
+    payload = F.transform("cell_index", lambda i: _normalise(F.get(F.col("cells"), i)))
+    return joined.select(*UPLOAD_KEY, "row_num", payload.alias("payload"), "cells")
+
+
 def parse_exports(export_rows: DataFrame, bindings: DataFrame) -> DataFrame:
-    """Data rows of accepted uploads as 87-element payload arrays (missing tokens NULL).
+    """Data rows of accepted uploads as payload arrays (see ``parse_rows``).
 
-    Keeps the original ``cells`` for quarantine reporting.
+    The bindings (one row per upload) are broadcast after a size check.
     """
     accepted = bindings.where(~F.col("rejected")).select(*UPLOAD_KEY, "cell_index")
     accepted = broadcast_if_small(accepted, MAX_BROADCAST_UPLOADS, "upload header bindings")
-    data = export_rows.where(F.col("row_num") >= 1)
-    joined = data.join(accepted, list(UPLOAD_KEY))
-    payload = F.transform("cell_index", lambda i: _normalise(F.get(F.col("cells"), i)))
-    return joined.select(*UPLOAD_KEY, "row_num", payload.alias("payload"), "cells")
+    return parse_rows(export_rows, accepted)
 
 
 def has_waybill() -> Column:

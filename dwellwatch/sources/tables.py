@@ -7,9 +7,12 @@ written by a load) without moving the other tables.
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass, field
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 PARCELS = "parcels"
 EXPORT_ROWS = "export_rows"
@@ -74,6 +77,15 @@ class Tables:
     def payload_columns(self) -> list[str]:
         return payload_columns(self.column_contract)
 
+    @cached_property
+    def latest(self) -> dt.date | None:
+        """The parcel table's most recent snapshot date (one small aggregate job).
+
+        Reports use it as a literal, so it is computed once per job instead of
+        once per expression, and it prunes a date-partitioned state.
+        """
+        return self.parcels.agg(F.max("snapshot_date")).first()[0]
+
 
 def payload_columns(contract: DataFrame) -> list[str]:
     """Payload column names in contract position order.
