@@ -60,7 +60,7 @@ def queue_csv_files(queued: DataFrame, as_of: ColumnOrDate, out_dir: str):
     courier_file = queued.agg(F.count(F.lit(1)).alias("_n")).select(
         chase.courier_queue_file(as_of).alias("file"))
     files = rows.select("file").distinct().unionByName(courier_file).distinct()
-    header = F.lit(csv_header(WORKLIST_COLUMNS))
+    header = F.lit(csv_header(rules.QUEUE_CSV_HEADERS))
     written = write_line_files(data.unionByName(_header_rows(files, header)), out_dir,
                                trailing_newline=True)
     return rows, written

@@ -77,6 +77,16 @@ POINT_CSV_HEADERS = (
     ("status", "Status"),
 )
 
+# Headers of the full per-queue CSV export, one per worklist column in order:
+# point, supervisor, status, courier, waybill, dest_city, dest_state, due_at,
+# last_scan_at, last_scan, reason, days_overdue, days_at_point, band, urgency,
+# reason_label, has_courier.
+QUEUE_CSV_HEADERS = (
+    "Ponto (IATA)", "Supervisor", "Status", "Entregador", "Waybill", "Cidade", "UF", "Prazo",
+    "Ultimo rastreio", "Ultimo status", "Motivo (raw)", "Dias atraso", "Dias no DSP", "Faixa",
+    "Urgência", "Motivo da ocorrência", "_tem_ent",
+)
+
 # Urgency labels by days past the deadline (d); thresholds are inclusive.
 URGENCY_NO_DEADLINE = "⚠️ S/ prazo"
 URGENCY_CRITICAL = "🔴 %dd — CRÍTICO"    # d >= 30

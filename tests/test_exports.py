@@ -61,7 +61,8 @@ def test_queue_csv_files_read_back(spark, out_dir):
     assert files == set(by_file) | {"cobranca_com_entregador_20260331.csv"}
     for name in files:
         lines = read_csv(os.path.join(target, name))
-        assert lines[0] == list(WORKLIST_COLUMNS)
+        assert lines[0] == list(rules.QUEUE_CSV_HEADERS)
+        assert len(rules.QUEUE_CSV_HEADERS) == len(WORKLIST_COLUMNS)
         expected = sorted(by_file.get(name, []), key=lambda r: r["pos"])
         assert lines[1:] == [[text(r[c]) for c in WORKLIST_COLUMNS] for r in expected]
         keys = [(r["point"], -(r["days_at_point"] if r["days_at_point"] is not None else -10**9),
