@@ -19,7 +19,9 @@ from dwellwatch.operators.worklist import WORKLIST_COLUMNS, chase_queues
 DETAIL_COLUMNS = ("queue", "point", "pos", "courier", "waybill", "urgency", "days_at_point",
                   "days_overdue", "reason_label", "due_at", "dest_city", "dest_state", "status")
 
-_DWELL_ORDER = [F.desc_nulls_last("days_at_point"), F.asc("waybill")]
+def _dwell_order() -> list[Column]:
+    """Longest dwell first, undated last, ties by waybill."""
+    return [F.desc_nulls_last("days_at_point"), F.asc("waybill")]
 
 
 def point_detail(queued: DataFrame) -> DataFrame:
@@ -31,7 +33,7 @@ def point_detail(queued: DataFrame) -> DataFrame:
         "queue", "point",
         F.when(F.col("queue") == rules.COURIER_QUEUE, F.col("courier")).alias("courier"),
         *[c for c in DETAIL_COLUMNS if c not in ("queue", "point", "pos", "courier")])
-    return ordered_positions(rows, ["queue", "point"], _DWELL_ORDER).select(*DETAIL_COLUMNS)
+    return ordered_positions(rows, ["queue", "point"], _dwell_order()).select(*DETAIL_COLUMNS)
 
 
 def _as_of_stamp(as_of: ColumnOrDate) -> Column:
@@ -54,7 +56,7 @@ def queue_csv_rows(queued: DataFrame, as_of: ColumnOrDate) -> DataFrame:
         prefix = F.when(F.col("queue") == queue, F.lit(name)).otherwise(prefix)
     rows = chase_queues(queued).withColumn(
         "file", F.concat(prefix, F.lit("_"), _as_of_stamp(as_of), F.lit(".csv")))
-    order = [F.asc("point")] + _DWELL_ORDER
+    order = [F.asc("point")] + _dwell_order()
     return ordered_positions(rows, ["file"], order).select("file", "pos", *WORKLIST_COLUMNS)
 
 
