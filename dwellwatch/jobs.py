@@ -116,6 +116,12 @@ def snapshot_freshness(spark: SparkSession, folder: str) -> DataFrame:
     return overview.snapshot_freshness(t.parcels, t.latest)
 
 
+def vanished_parcels(spark: SparkSession, folder: str) -> DataFrame:
+    """Parcels that stopped appearing before the latest load, with their ages."""
+    t = _tables(spark, folder)
+    return overview.vanished_parcels(t.parcels, t.supervisors, t.latest)
+
+
 def snapshot_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Parcels last seen per snapshot date."""
     return overview.snapshot_profile(_tables(spark, folder).parcels)
@@ -281,6 +287,11 @@ def worklist_kpis(spark: SparkSession, folder: str) -> DataFrame:
     return wlops.worklist_kpis(_chaseable(_tables(spark, folder)))
 
 
+def courier_workload(spark: SparkSession, folder: str) -> DataFrame:
+    """Chaseable parcels per courier across points."""
+    return wlops.courier_workload(_chaseable(_tables(spark, folder)))
+
+
 def point_band_pivot(spark: SparkSession, folder: str) -> DataFrame:
     return wlops.point_band_pivot(_chaseable(_tables(spark, folder)))
 

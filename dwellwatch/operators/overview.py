@@ -277,3 +277,25 @@ def facet_values(view: DataFrame, supervisors: DataFrame,
     allv = stacked.unionByName(regional).unionByName(worklist)
     return allv.withColumn("pos", F.row_number().over(
         Window.partitionBy("facet").orderBy("value")))
+
+
+VANISHED_COLUMNS = ("waybill", "point", "supervisor", "point_state", "status", "reason",
+                    "last_seen", "days_since_seen", "days_at_point", "band")
+
+
+def vanished_parcels(parcels: DataFrame, supervisors: DataFrame, latest: ColumnOrDate) -> DataFrame:
+    """Parcels absent from the latest load: when they were last seen and how old they were.
+
+    A parcel that stops appearing in the exports keeps its last-seen row; the
+    ones missing for long, with a high dwell, are the presumed losses to
+    review.  Ages are as of the latest load date.
+    """
+    from dwellwatch.operators.views import attach_supervisor, with_ages
+    latest = as_date_column(latest)
+    gone = parcels.where(F.col("snapshot_date") < latest)
+    aged = attach_supervisor(with_ages(gone, latest), supervisors)
+    return aged.select(
+        "waybill", "point", "supervisor", "point_state", "status", "reason",
+        F.col("snapshot_date").alias("last_seen"),
+        F.datediff(latest, F.col("snapshot_date")).alias("days_since_seen"),
+        "days_at_point", "band")

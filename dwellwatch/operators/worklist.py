@@ -209,3 +209,14 @@ def courier_summary(queued: DataFrame) -> DataFrame:
     return per_courier.withColumn("point_n", F.sum("n").over(Window.partitionBy("point"))
                                   .cast("long")).select(
         "point", "courier", "n", "max_days_at_point", "point_n", "n_alert")
+
+
+def courier_workload(wl: DataFrame) -> DataFrame:
+    """Per courier (exact name) across points: parcels, points, oldest dwell,
+    attention and alert cases, for balancing routes."""
+    return (wl.where(F.col("has_courier")).groupBy("courier").agg(
+        F.count(F.lit(1)).alias("parcels"),
+        F.count_distinct("point").alias("points"),
+        F.max("days_at_point").alias("max_days_at_point"),
+        count_where(needs_attention("band")).alias("n_attention"),
+        count_where(F.col("is_alert")).alias("n_alert")))

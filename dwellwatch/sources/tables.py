@@ -37,17 +37,22 @@ class Tables:
     """Lazily read tables of one table folder.
 
     ``locations`` overrides the path of individual tables, e.g. to read a
-    parcel state written by a load instead of the folder's own.
+    parcel state written by a load instead of the folder's own; ``frames``
+    supplies tables read from any other source (a JDBC query, a lakehouse
+    table) as DataFrames with the same columns.
     """
 
     spark: SparkSession
     folder: str
     locations: dict[str, str] = field(default_factory=dict)
+    frames: dict[str, DataFrame] = field(default_factory=dict)
 
     def path(self, name: str) -> str:
         return self.locations.get(name) or table_path(self.folder, name)
 
     def read(self, name: str) -> DataFrame:
+        if name in self.frames:
+            return self.frames[name]
         return self.spark.read.parquet(self.path(name))
 
     @property
