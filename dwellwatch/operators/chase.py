@@ -97,12 +97,13 @@ def courier_digest(queued: DataFrame, reply_by: str | None = None) -> DataFrame:
     reply = (reply_by or "").strip() or rules.DIGEST_DEFAULT_REPLY_BY
     rows = queued.where(F.col("queue") == rules.COURIER_QUEUE).select(
         "point", "courier", "waybill", "days_at_point", "is_alert", "alert_label", "supervisor")
-    per_courier = rows.groupBy("point", "courier").agg(
+    # The supervisor is a function of the point: grouping by it keeps the
+    # aggregate hash-based.
+    per_courier = rows.groupBy("point", "courier", F.col("supervisor").alias("sup")).agg(
         F.count(F.lit(1)).alias("n"), F.max("days_at_point").alias("m"),
         F.count_if(F.col("is_alert")).alias("n_alert"),
-        F.count_if(~F.col("is_alert")).alias("n_other"),
-        F.min("supervisor").alias("sup"))
-    per_point = per_courier.groupBy("point").agg(F.sum("n").alias("n"), F.min("sup").alias("sup"))
+        F.count_if(~F.col("is_alert")).alias("n_other"))
+    per_point = per_courier.groupBy("point", "sup").agg(F.sum("n").alias("n"))
 
     age = F.when(F.col("days_at_point").isNull(), F.lit(rules.DIGEST_NO_AGE)).otherwise(
         F.format_string(rules.DIGEST_AGE, F.col("days_at_point")))

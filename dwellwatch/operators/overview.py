@@ -174,11 +174,15 @@ def point_board(scope: DataFrame, n: int = rules.TOP_GROUPS) -> DataFrame:
 
 def unassigned_points(view: DataFrame) -> DataFrame:
     """Points with parcels but no supervisor: parcels, attention cases and state."""
-    return (view.where(F.col("point").isNotNull() & F.col("supervisor").isNull())
-            .groupBy("point").agg(
-                F.min("point_state").alias("point_state"),
-                F.count(F.lit(1)).alias("n"),
-                count_where(needs_attention("band")).alias("n_attention")))
+    per_state = (view.where(F.col("point").isNotNull() & F.col("supervisor").isNull())
+                 .groupBy("point", "point_state").agg(
+                     F.count(F.lit(1)).alias("n"),
+                     count_where(needs_attention("band")).alias("n_attention")))
+    # The string minimum runs on the (point, state) counts, not on parcels.
+    return per_state.groupBy("point").agg(
+        F.min("point_state").alias("point_state"),
+        F.sum("n").cast("long").alias("n"),
+        F.sum("n_attention").cast("long").alias("n_attention"))
 
 
 def supervisor_scorecard(scope: DataFrame) -> DataFrame:

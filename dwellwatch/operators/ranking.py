@@ -20,6 +20,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from dwellwatch.operators.sizing import broadcast_if_small
+
+# Largest offsets table (group slices) that is broadcast to the numbered rows.
+MAX_BROADCAST_SLICES = 2_000_000
+
 
 def _c(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -84,7 +89,8 @@ def ordered_positions(df: DataFrame, group_cols: Sequence[str], order_cols: Sequ
                              *[F.col(g).alias(f"_g_{g}") for g in group_cols], "_first", "_offset")
     cond = [ranged["_part"] == offsets["_o_part"]] + [
         ranged[g].eqNullSafe(offsets[f"_g_{g}"]) for g in group_cols]
-    joined = ranged.join(F.broadcast(offsets), cond, "inner")
+    offsets = broadcast_if_small(offsets, MAX_BROADCAST_SLICES, "group offsets")
+    joined = ranged.join(offsets, cond, "inner")
     return (joined.withColumn(name, (F.col("_seq") - F.col("_first") + F.col("_offset") + 1)
                               .cast("int"))
             .drop("_part", "_o_part", "_seq", "_first", "_offset",

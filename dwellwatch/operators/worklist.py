@@ -155,9 +155,11 @@ def point_band_pivot(wl: DataFrame) -> DataFrame:
     then ranked by total (their number is the size of the network).
     """
     has_wb = F.col("waybill").isNotNull()
-    wide = wl.groupBy("point").agg(
+    # The supervisor is joined per point, so grouping by (point, supervisor)
+    # gives the point groups while keeping a hash aggregate (a string min
+    # would force a sort-based one over all rows).
+    wide = wl.groupBy("point", "supervisor").agg(
         *[count_where(has_wb & (F.col("band") == b)).alias(c) for c, b in PIVOT_BANDS],
-        F.min("supervisor").alias("supervisor"),
         count_where(F.col("has_courier")).alias("with_courier"),
         count_where(~F.col("has_courier")).alias("without_courier"))
     wide = wide.withColumn("total", sum(F.col(c) for c, _ in PIVOT_BANDS))
@@ -171,9 +173,8 @@ def point_summary(queued: DataFrame) -> DataFrame:
     """Per chase queue and point: parcels, supervisor, critical count, oldest dwell,
     severity colour and whether the point is shown expanded."""
     critical = F.coalesce(F.col("days_overdue"), F.lit(0)) >= rules.CRITICAL_OVERDUE_DAYS
-    agg = chase_queues(queued).groupBy("queue", "point").agg(
+    agg = chase_queues(queued).groupBy("queue", "point", F.col("supervisor").alias("_sup")).agg(
         F.count(F.lit(1)).alias("total"),
-        F.min("supervisor").alias("_sup"),
         count_where(critical).alias("critical"),
         F.max("days_at_point").alias("max_days_at_point"))
     return agg.select(
