@@ -320,9 +320,10 @@ def courier_digest(spark: SparkSession, folder: str) -> DataFrame:
 
 # --- loading exports ----------------------------------------------------------
 
-def _load_plan(spark: SparkSession, folder: str):
+def _load_plan(spark: SparkSession, folder: str, materialize: bool = False):
+    """The load plan of a folder; single-output jobs skip the shared checkpoints."""
     from dwellwatch.plans.loading import plan_load
-    return plan_load(_tables(spark, folder))
+    return plan_load(_tables(spark, folder), materialize=materialize)
 
 
 def read_exports(spark: SparkSession, folder: str) -> DataFrame:
@@ -400,14 +401,14 @@ def purge_superseded(spark: SparkSession, folder: str) -> DataFrame:
 
 def load_audit_log(spark: SparkSession, folder: str) -> DataFrame:
     """Per-upload load counters against the evolving state."""
-    return _load_plan(spark, folder).audit()
+    return _load_plan(spark, folder, materialize=True).audit()
 
 
 def history_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """History after all uploads, written as a new table and returned from it."""
     from dwellwatch.session import new_run_dir
     path = new_run_dir(spark, "history")
-    _load_plan(spark, folder).refreshed_history().write.parquet(path)
+    _load_plan(spark, folder, materialize=True).refreshed_history().write.parquet(path)
     return spark.read.parquet(path)
 
 
@@ -417,7 +418,7 @@ def load_exports(spark: SparkSession, folder: str) -> DataFrame:
     from dwellwatch.plans.loading import write_load
     from dwellwatch.session import new_run_dir
     t = _tables(spark, folder)
-    plan = _load_plan(spark, folder)
+    plan = _load_plan(spark, folder, materialize=True)
     paths = write_load(plan, new_run_dir(spark, "load"))
     state = spark.read.parquet(paths["state"])
     return views.to_payload(state, t.payload_columns())

@@ -47,13 +47,15 @@ class Replay:
     writes: DataFrame
     uploads: DataFrame
     broadcast_uploads: bool = True
+    materialize: bool = True
 
     @cached_property
     def lifecycle(self) -> DataFrame:
-        """The writes without payload, checkpointed once: the purge log, the
-        counters and the rollups all read it (a few narrow columns per write)."""
-        return self.writes.drop("payload", "period", "row_num", "imported_at").checkpoint(
-            eager=True)
+        """The writes without payload (a few narrow columns per write).  With
+        ``materialize`` it is checkpointed once, since the purge log, the
+        counters and the rollups all read it."""
+        slim = self.writes.drop("payload", "period", "row_num", "imported_at")
+        return slim.checkpoint(eager=True) if self.materialize else slim
 
     def upserted(self) -> DataFrame:
         """State after all upserts, before any purge: the last write of every waybill."""
@@ -161,13 +163,15 @@ _ROLLUP_FIELDS = ("point_state", "inbound_at", "last_scan_at")
 
 
 def replay(initial: DataFrame, staged: DataFrame, uploads: DataFrame,
-           payload_columns: Sequence[str], broadcast_uploads: bool = True) -> Replay:
+           payload_columns: Sequence[str], broadcast_uploads: bool = True,
+           materialize: bool = True) -> Replay:
     """Evaluate applying ``staged`` rows to ``initial`` upload by upload.
 
     ``initial`` and ``staged`` have the state columns (``waybill, payload,
     lineage``); ``staged`` also has ``load_order``.  ``uploads`` has one row
     per upload: ``file_name, received_at, load_order, load_date, accepted``;
-    ``broadcast_uploads`` says whether per-upload tables may be broadcast.
+    ``broadcast_uploads`` says whether per-upload tables may be broadcast;
+    ``materialize`` checkpoints the slim lifecycle shared by several outputs.
     """
     idx = {c: i for i, c in enumerate(payload_columns)}
     fields = [F.col("payload")[idx[f]].alias(f"_{f}") for f in _ROLLUP_FIELDS]
@@ -199,4 +203,4 @@ def replay(initial: DataFrame, staged: DataFrame, uploads: DataFrame,
                                  "_prev_deleted": F.coalesce(prev_deleted, F.lit(False))})
     writes = writes.withColumn("_end", F.least(nxt, F.col("_deleter.ord"))).drop(
         "_same_day", "_prev_day")
-    return Replay(writes, uploads, broadcast_uploads)
+    return Replay(writes, uploads, broadcast_uploads, materialize)

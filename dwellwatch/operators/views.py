@@ -36,7 +36,7 @@ def latest_snapshot(parcels: DataFrame, latest: ColumnOrDate | None = None) -> D
     """Parcels whose snapshot date is the table-wide maximum (taken before any filter).
 
     ``latest`` is that maximum when the caller already knows it; as a literal
-    it also prunes a state partitioned by snapshot date to one partition.
+    it is pushed into the scan, where Parquet statistics skip older row groups.
     """
     latest = latest_date(parcels) if latest is None else as_date_column(latest)
     return parcels.where(F.col("snapshot_date") == latest)

@@ -45,6 +45,11 @@ class LoadPlan:
     initial: DataFrame
     history: DataFrame
     payload_columns: list[str]
+    materialize: bool = True
+
+    def _keep(self, df: DataFrame) -> DataFrame:
+        """Checkpoint ``df`` when several outputs will read it."""
+        return df.checkpoint(eager=True) if self.materialize else df
 
     @cached_property
     def bindings(self) -> DataFrame:
@@ -84,7 +89,7 @@ class LoadPlan:
             *exports.UPLOAD_KEY, "cell_index"))
         rows = exports.parse_rows(self.export_rows, accepted)
         rows = rows.withColumn("cells", F.when(~exports.has_waybill(), F.col("cells")))
-        return rows.checkpoint(eager=True)
+        return self._keep(rows)
 
     @cached_property
     def quarantine(self) -> DataFrame:
@@ -99,7 +104,8 @@ class LoadPlan:
     @cached_property
     def replay(self) -> loadops.Replay:
         return loadops.replay(self.initial, self.staged, self.uploads, self.payload_columns,
-                              broadcast_uploads=self.small_uploads)
+                              broadcast_uploads=self.small_uploads,
+                              materialize=self.materialize)
 
     def keyed_rows(self) -> DataFrame:
         return (self.parsed.where(exports.has_waybill()).groupBy(*exports.UPLOAD_KEY)
@@ -113,11 +119,14 @@ class LoadPlan:
 
 
 def plan_load(tables: Tables, initial_state: DataFrame | None = None,
-              history: DataFrame | None = None, export_rows: DataFrame | None = None) -> LoadPlan:
+              history: DataFrame | None = None, export_rows: DataFrame | None = None,
+              materialize: bool = True) -> LoadPlan:
     """Plan a load of a folder's ``export_rows`` onto its parcel state.
 
     ``initial_state`` (parcel-table layout), ``history`` and ``export_rows``
     override the folder's own tables, e.g. for one micro-batch of a stream.
+    ``materialize`` checkpoints the parsed rows and the replay lifecycle,
+    which pays off when several outputs are produced from one plan.
     """
     cols = tables.payload_columns()
     parcels = initial_state if initial_state is not None else tables.parcels
@@ -126,18 +135,20 @@ def plan_load(tables: Tables, initial_state: DataFrame | None = None,
         contract=tables.column_contract,
         initial=to_payload(parcels, cols),
         history=history if history is not None else tables.history,
-        payload_columns=cols)
+        payload_columns=cols, materialize=materialize)
 
 
 def write_load(plan: LoadPlan, out_dir: str, mode: str = "errorifexists") -> dict[str, str]:
     """Write the next state and the side outputs of a load below ``out_dir``.
 
-    The state keeps the parcel table's layout, partitioned by snapshot date so
-    reports reading the latest snapshot only open the latest partition.
+    The state keeps the parcel table's layout.  Each task's file is sorted by
+    snapshot date and point, so a report reading the latest snapshot skips
+    the row groups of older dates through the Parquet statistics, without a
+    directory per date (which would make one small file per task and date).
     """
     paths = {name: f"{out_dir}/{name}" for name in OUTPUTS}
     state = state_from_payload(plan.replay.final_state(), plan.payload_columns)
-    state.write.mode(mode).partitionBy("snapshot_date").parquet(paths["state"])
+    state.sortWithinPartitions("snapshot_date", "point").write.mode(mode).parquet(paths["state"])
     plan.refreshed_history().write.mode(mode).parquet(paths["history"])
     plan.audit().write.mode(mode).parquet(paths["audit"])
     plan.problems.write.mode(mode).parquet(paths["rejections"])

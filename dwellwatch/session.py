@@ -8,13 +8,15 @@ from pyspark.sql import SparkSession
 
 # Settings the jobs rely on: adaptive execution re-plans joins and partition
 # counts from runtime sizes and splits skewed join partitions; Arrow speeds
-# the few pandas-based steps (workbook writing).
+# the pandas-based file writer; checkpoint files of intermediate results are
+# removed once nothing refers to them any more.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }
 
 

@@ -87,7 +87,7 @@ class Tables:
         """The parcel table's most recent snapshot date (one small aggregate job).
 
         Reports use it as a literal, so it is computed once per job instead of
-        once per expression, and it prunes a date-partitioned state.
+        once per expression, and Parquet statistics can skip older row groups.
         """
         return self.parcels.agg(F.max("snapshot_date")).first()[0]
 
