@@ -15,9 +15,10 @@ whole state.  Instead the sequence is evaluated in closed form:
   the per-upload counters and the state after every upload follow from the
   same writes.
 
-All of this is one shuffle of the writes by waybill (a window ordered by
-upload order) plus expressions; the per-day list of uploads that may purge
-is a scalar subquery holding one small entry per upload.
+All of this is one shuffle by waybill of the uploaded rows and of the state
+rows they replace (a window ordered by upload order) plus expressions; the
+rest of the state is not shuffled, and the per-day list of uploads that may
+purge is a scalar subquery holding one small entry per upload.
 """
 
 from __future__ import annotations
@@ -38,6 +39,9 @@ from dwellwatch.sources.tables import LINEAGE_COLUMNS
 STATE_COLUMNS = ("waybill", "payload", *LINEAGE_COLUMNS)
 # Largest number of uploads whose per-upload tables are broadcast.
 MAX_BROADCAST_UPLOADS = 200_000
+# Largest number of uploaded rows whose waybills are broadcast to split the
+# state into rows that are uploaded again and rows that are not.
+MAX_BROADCAST_KEYS = 5_000_000
 
 
 @dataclass
@@ -164,7 +168,7 @@ _ROLLUP_FIELDS = ("point_state", "inbound_at", "last_scan_at")
 
 def replay(initial: DataFrame, staged: DataFrame, uploads: DataFrame,
            payload_columns: Sequence[str], broadcast_uploads: bool = True,
-           materialize: bool = True) -> Replay:
+           materialize: bool = True, staged_rows_bound: int | None = None) -> Replay:
     """Evaluate applying ``staged`` rows to ``initial`` upload by upload.
 
     ``initial`` and ``staged`` have the state columns (``waybill, payload,
@@ -172,18 +176,38 @@ def replay(initial: DataFrame, staged: DataFrame, uploads: DataFrame,
     per upload: ``file_name, received_at, load_order, load_date, accepted``;
     ``broadcast_uploads`` says whether per-upload tables may be broadcast;
     ``materialize`` checkpoints the slim lifecycle shared by several outputs.
+
+    Only state rows whose waybill is uploaded again need the window over
+    waybill versions; every other state row keeps its single version, which
+    can only end by a same-day purge, a per-row test.  The state is split by
+    a semi/anti join against the uploaded waybills, broadcast when
+    ``staged_rows_bound`` (an upper bound of their number) is small enough,
+    so the untouched bulk of the state is never shuffled.
     """
     idx = {c: i for i, c in enumerate(payload_columns)}
     fields = [F.col("payload")[idx[f]].alias(f"_{f}") for f in _ROLLUP_FIELDS]
-    writes = initial.select(*STATE_COLUMNS, *fields, F.lit(0).alias("_ord")).unionByName(
+    keys = staged.select(F.col("waybill").alias("_key")).distinct()
+    if staged_rows_bound is not None and staged_rows_bound <= MAX_BROADCAST_KEYS:
+        keys = F.broadcast(keys)
+    touched = initial.join(keys, initial["waybill"] == keys["_key"], "left_semi")
+    untouched = initial.join(keys, initial["waybill"] == keys["_key"], "left_anti")
+
+    moving = touched.select(*STATE_COLUMNS, *fields, F.lit(0).alias("_ord")).unionByName(
         staged.select(*STATE_COLUMNS, *fields, F.col("load_order").alias("_ord")))
     w = Window.partitionBy("waybill").orderBy("_ord")
-    writes = writes.withColumns({
+    moving = moving.withColumns({
         "_next": F.lead("_ord").over(w),
         "_prev": F.lag("_ord").over(w),
         "_prev_date": F.lag("snapshot_date").over(w),
         "_prev_file": F.lag("source_file").over(w),
     })
+    resting = untouched.select(
+        *STATE_COLUMNS, *fields, F.lit(0).alias("_ord"),
+        F.lit(None).cast("int").alias("_next"), F.lit(None).cast("int").alias("_prev"),
+        F.lit(None).cast("date").alias("_prev_date"),
+        F.lit(None).cast("string").alias("_prev_file"))
+    writes = moving.unionByName(resting)
+
     candidates = _purge_candidates(uploads)
     # Only the write's own day (and its predecessor's) of the per-day upload
     # lists is projected; the lambdas below then read plain columns, since

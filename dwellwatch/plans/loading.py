@@ -33,11 +33,11 @@ def state_from_payload(state: DataFrame, payload_columns: list[str]) -> DataFram
 class LoadPlan:
     """Results of applying ``export_rows`` to ``initial`` (payload form).
 
-    The per-upload tables (header bindings, upload list) and the parsed rows
-    are checkpointed to the shared checkpoint folder on first use: every
-    output of the load reads them, and parsing reads the raw cells, which are
-    by far the widest input.  They are sized by the arriving uploads, never by
-    the parcel state.
+    The per-upload tables (header bindings, upload list), the parsed rows and
+    the staged rows are checkpointed to the shared checkpoint folder on first
+    use: every output of the load reads them, and parsing reads the raw
+    cells, by far the widest input.  They are sized by the arriving uploads,
+    never by the parcel state.
     """
 
     export_rows: DataFrame
@@ -63,12 +63,19 @@ class LoadPlan:
     def uploads(self) -> DataFrame:
         """Inventory plus ``accepted`` (a header row binding every contract entry)."""
         flags = self.bindings.select(*exports.UPLOAD_KEY, "rejected")
-        up = (self.inventory.select(*exports.UPLOAD_KEY, "load_order", "load_date")
+        up = (self.inventory.select(*exports.UPLOAD_KEY, "load_order", "load_date", "data_rows")
               .join(flags, list(exports.UPLOAD_KEY), "left")
               .withColumn("accepted", F.coalesce(~F.col("rejected"), F.lit(False)))
               .drop("rejected"))
         return up.checkpoint(eager=True)
 
+    @cached_property
+    def uploaded_rows(self) -> int:
+        """Data rows of the accepted uploads: a bound on the uploaded waybills."""
+        total = (self.uploads.where(F.col("accepted"))
+                 .agg(F.sum("data_rows").alias("n")).first()["n"])
+        return int(total or 0)
+
     @cached_property
     def small_uploads(self) -> bool:
         """Whether the per-upload tables may be broadcast (checked once)."""
@@ -99,13 +106,14 @@ class LoadPlan:
     def staged(self) -> DataFrame:
         """Staged rows with the load order of their upload."""
         orders = self.per_upload(self.uploads.select(*exports.UPLOAD_KEY, "load_order"))
-        return exports.staged_batch(self.parsed).join(orders, list(exports.UPLOAD_KEY))
+        return self._keep(exports.staged_batch(self.parsed).join(orders, list(exports.UPLOAD_KEY)))
 
     @cached_property
     def replay(self) -> loadops.Replay:
         return loadops.replay(self.initial, self.staged, self.uploads, self.payload_columns,
                               broadcast_uploads=self.small_uploads,
-                              materialize=self.materialize)
+                              materialize=self.materialize,
+                              staged_rows_bound=self.uploaded_rows)
 
     def keyed_rows(self) -> DataFrame:
         return (self.parsed.where(exports.has_waybill()).groupBy(*exports.UPLOAD_KEY)
