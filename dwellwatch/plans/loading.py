@@ -69,17 +69,21 @@ class LoadPlan:
               .drop("rejected"))
         return up.checkpoint(eager=True)
 
+    @cached_property
+    def _upload_stats(self):
+        return self.uploads.agg(
+            F.count(F.lit(1)).alias("uploads"),
+            F.sum(F.when(F.col("accepted"), F.col("data_rows"))).alias("rows")).first()
+
     @cached_property
     def uploaded_rows(self) -> int:
         """Data rows of the accepted uploads: a bound on the uploaded waybills."""
-        total = (self.uploads.where(F.col("accepted"))
-                 .agg(F.sum("data_rows").alias("n")).first()["n"])
-        return int(total or 0)
+        return int(self._upload_stats["rows"] or 0)
 
     @cached_property
     def small_uploads(self) -> bool:
         """Whether the per-upload tables may be broadcast (checked once)."""
-        return self.uploads.count() <= loadops.MAX_BROADCAST_UPLOADS
+        return self._upload_stats["uploads"] <= loadops.MAX_BROADCAST_UPLOADS
 
     def per_upload(self, df: DataFrame) -> DataFrame:
         """A per-upload table, broadcast when the number of uploads allows it."""

@@ -80,7 +80,12 @@ class Tables:
         return self.read(COLUMN_CONTRACT)
 
     def payload_columns(self) -> list[str]:
-        return payload_columns(self.column_contract)
+        """Payload column names in contract order (read once per ``Tables``)."""
+        return list(self._payload_columns)
+
+    @cached_property
+    def _payload_columns(self) -> tuple[str, ...]:
+        return tuple(payload_columns(self.column_contract))
 
     @cached_property
     def latest(self) -> dt.date | None:
