@@ -13,7 +13,6 @@ held by the parcel table, i.e. as a nightly run right after the load would.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from dwellwatch import rules
 from dwellwatch.operators import history as hist

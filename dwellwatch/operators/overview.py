@@ -15,7 +15,7 @@ from dwellwatch import rules
 from dwellwatch.functions.dates import ColumnOrDate, as_date_column
 from dwellwatch.functions.labels import (band_order, count_where, idle_band,
                                          needs_attention, percent)
-from dwellwatch.operators.ranking import count_groups, rank_counts, ranked_counts
+from dwellwatch.operators.ranking import count_groups, ranked_counts
 
 BAND_COUNT_COLUMNS = dict(zip(rules.BAND_COLUMNS, rules.DWELL_BANDS))
 

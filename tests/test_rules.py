@@ -5,13 +5,12 @@ All waybills, names and file names below are made up for the tests.
 
 import datetime as dt
 
-import pytest
 from pyspark.sql import functions as F
 
 from dwellwatch import rules
 from dwellwatch.functions.dates import text_date
-from dwellwatch.functions.labels import (dwell_band, has_courier, idle_band, reason_label,
-                                         severity, strip_text, urgency_label)
+from dwellwatch.functions.labels import (dwell_band, has_courier, idle_band, severity,
+                                         strip_text, urgency_label)
 from dwellwatch.operators import worklist as wlops
 from dwellwatch.sources.exports import period_from_filename
 
