@@ -67,16 +67,20 @@ def ordered_positions(df: DataFrame, group_cols: Sequence[str], order_cols: Sequ
     per-task counts of every group give each task's offset, and a broadcast
     join adds the offset back.  That offsets table has at most one row per
     group plus one per task (each task holds a contiguous key range), so it
-    is bounded by the number of groups, never by the number of rows.  No group is ever held by a
-    single task, and the only full shuffle is the range repartition.
+    is bounded by the number of groups, never by the number of rows.  No
+    group is ever held by a single task, and the only full shuffle is the
+    range repartition.
     """
     keys = [F.asc_nulls_first(g) for g in group_cols] + list(order_cols)
-    n = num_partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # The range bounds come from sampling, and a sample of shuffled input is
     # not reproducible: the numbered rows are therefore checkpointed to the
     # shared checkpoint folder, so the offsets and the rows they apply to
     # come from one and the same partitioning, also after an executor loss.
-    ranged = (df.repartitionByRange(n, *keys).sortWithinPartitions(*keys)
+    # Without an explicit count, adaptive execution may merge neighbouring
+    # ranges; merged partitions still hold contiguous key ranges.
+    ranged = df.repartitionByRange(num_partitions, *keys) if num_partitions else \
+        df.repartitionByRange(*keys)
+    ranged = (ranged.sortWithinPartitions(*keys)
               .withColumns({"_part": F.spark_partition_id(),
                             "_seq": F.monotonically_increasing_id()})
               .checkpoint(eager=True))

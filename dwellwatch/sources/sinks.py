@@ -101,9 +101,9 @@ def write_line_files(lines: DataFrame, out_dir: str, trailing_newline: bool = Fa
     """
     filesystem, base = _open_target(out_dir)
     filesystem.create_dir(base, recursive=True)
-    n = num_partitions or int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ordered = (lines.select("file", "pos", "line").repartition(n, "file")
-               .sortWithinPartitions("file", "pos"))
+    rows = lines.select("file", "pos", "line")
+    parts = rows.repartition(num_partitions, "file") if num_partitions else rows.repartition("file")
+    ordered = parts.sortWithinPartitions("file", "pos")
     written = ordered.mapInPandas(_writer(out_dir, trailing_newline), _WRITE_SCHEMA)
     return [(r["file"], r["lines"]) for r in written.collect()]
 
