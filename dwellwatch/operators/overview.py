@@ -148,10 +148,15 @@ def point_board(scope: DataFrame, n: int = rules.TOP_GROUPS) -> DataFrame:
     count with ties by label, and the point and courier panels keep ``n``.
     """
     keyed = scope.select(F.col("band"), F.col("point_state"), _board_supervisor().alias("supervisor"),
-                         F.col("point"), F.col("courier"))
+                         F.col("point"), F.col("courier"), F.lit(1).alias("_weight"))
+    # A weightless all-NULL anchor row makes the grand-total group exist even
+    # over an empty scope (grouping sets give no row for an empty input); its
+    # other groups have NULL labels and are not panel entries.
+    anchor = scope.sparkSession.range(1).select(
+        *[F.lit(None).cast("string").alias(k) for k in _BOARD_KEYS], F.lit(0).alias("_weight"))
     sets = [[]] + [[F.col(k)] for k in _BOARD_KEYS]
-    agg = keyed.groupingSets(sets, *_BOARD_KEYS).agg(
-        F.count(F.lit(1)).alias("n"), F.grouping_id().alias("_gid"))
+    agg = keyed.unionByName(anchor).groupingSets(sets, *_BOARD_KEYS).agg(
+        F.sum("_weight").cast("long").alias("n"), F.grouping_id().alias("_gid"))
     full = (1 << len(_BOARD_KEYS)) - 1
     panel = F.when(F.col("_gid") == full, F.lit("total"))
     label = F.lit(None).cast("string")
