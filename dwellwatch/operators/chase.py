@@ -95,8 +95,11 @@ def courier_digest(queued: DataFrame, reply_by: str | None = None) -> DataFrame:
     with ``ordered_positions``.
     """
     reply = (reply_by or "").strip() or rules.DIGEST_DEFAULT_REPLY_BY
+    # The courier rows feed four line kinds; they are narrow, so they are
+    # checkpointed once instead of recomputing the worklist for each.
     rows = queued.where(F.col("queue") == rules.COURIER_QUEUE).select(
-        "point", "courier", "waybill", "days_at_point", "is_alert", "alert_label", "supervisor")
+        "point", "courier", "waybill", "days_at_point", "is_alert", "alert_label",
+        "supervisor").checkpoint(eager=True)
     # The supervisor is a function of the point: grouping by it keeps the
     # aggregate hash-based.
     per_courier = rows.groupBy("point", "courier", F.col("supervisor").alias("sup")).agg(

@@ -56,8 +56,9 @@ def queue_csv_files(queued: DataFrame, as_of: ColumnOrDate, out_dir: str):
     queue's file is written even when the queue is empty (header only)."""
     rows = chase.queue_csv_rows(queued, as_of)
     data = rows.select("file", "pos", csv_line(_fields(WORKLIST_COLUMNS)).alias("line"))
-    # A global aggregate always has one row, so the courier file always exists.
-    courier_file = queued.agg(F.count(F.lit(1)).alias("_n")).select(
+    # A global aggregate always has one row, so the courier file always exists
+    # (taken over the already numbered rows, not over the worklist again).
+    courier_file = rows.agg(F.count(F.lit(1)).alias("_n")).select(
         chase.courier_queue_file(as_of).alias("file"))
     files = rows.select("file").distinct().unionByName(courier_file).distinct()
     header = F.lit(csv_header(rules.QUEUE_CSV_HEADERS))
