@@ -113,8 +113,9 @@ def chase_worklist_report(tables: Tables, out_dir: str, request: ChaseRequest =
                           as_of: ColumnOrDate | None = None) -> DataFrame:
     """Filtered worklist, queues, pivot, point summaries, CSV files and the digest.
 
-    Writes the per-point CSVs, the per-queue CSVs and the message below
-    ``out_dir``; returns the report panels plus one ``files`` row per file.
+    Writes the per-point CSVs, the per-queue CSVs and the message to the
+    ``points``, ``queues`` and ``message`` folders below ``out_dir``; returns
+    the report panels plus one ``files`` row per file.
     """
     from dwellwatch.plans.exporting import digest_file, point_csv_files, queue_csv_files
     parcels = tables.parcels
@@ -127,11 +128,11 @@ def chase_worklist_report(tables: Tables, out_dir: str, request: ChaseRequest =
     queued = wlops.work_queues(wl).checkpoint(eager=True)
     _, point_files = point_csv_files(queued, as_of, f"{out_dir}/points")
     _, queue_files = queue_csv_files(queued, as_of, f"{out_dir}/queues")
-    _, digest = digest_file(queued, as_of, out_dir, request.reply_by)
+    _, digest = digest_file(queued, as_of, f"{out_dir}/message", request.reply_by)
     spark = queued.sparkSession
     files = spark.createDataFrame(
         [(f"points/{f}", n) for f, n in point_files] + [(f"queues/{f}", n) for f, n in queue_files]
-        + [(f, n) for f, n in digest], "file string, lines long")
+        + [(f"message/{f}", n) for f, n in digest], "file string, lines long")
     panels = [
         _kpi_panel(wlops.worklist_kpis(queued), "kpis"),
         _panel(wlops.queue_counts(queued), "queues", label="queue", n="n"),

@@ -95,11 +95,17 @@ def write_line_files(lines: DataFrame, out_dir: str, trailing_newline: bool = Fa
                      num_partitions: int | None = None) -> list[tuple[str, int]]:
     """Write ``(file, pos, line)`` rows as one UTF-8 file per ``file``, lines in ``pos`` order.
 
-    Lines are joined with a newline; ``trailing_newline`` ends each file with
-    one.  Runs an action and returns ``(file, lines)`` per written file: one
+    ``out_dir`` must be new or empty.  Lines are joined with a newline;
+    ``trailing_newline`` ends each file with one.  Runs an action and returns ``(file, lines)`` per written file: one
     small row per file, whatever the number of lines.
     """
+    from pyarrow import fs as pafs
     filesystem, base = _open_target(out_dir)
+    existing = filesystem.get_file_info(pafs.FileSelector(base, allow_not_found=True))
+    if existing:
+        # Files are renamed into place; a folder that already holds files would
+        # have them replaced, so only a new or empty folder is accepted.
+        raise FileExistsError(f"export folder is not empty: {out_dir}")
     filesystem.create_dir(base, recursive=True)
     rows = lines.select("file", "pos", "line")
     parts = rows.repartition(num_partitions, "file") if num_partitions else rows.repartition("file")

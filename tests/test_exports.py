@@ -70,6 +70,16 @@ def test_queue_csv_files_read_back(spark, out_dir):
         assert keys == sorted(keys)
 
 
+def test_writer_refuses_a_folder_with_files(spark, out_dir):
+    target = os.path.join(out_dir, "used")
+    os.makedirs(target)
+    with open(os.path.join(target, "keep.txt"), "w") as f:
+        f.write("a file that was there before")
+    with pytest.raises(FileExistsError):
+        jobs.export_digest(spark, folder("sf0.01"), target)
+    assert os.listdir(target) == ["keep.txt"]
+
+
 def test_digest_file_reads_back(spark, out_dir):
     target = os.path.join(out_dir, "digest")
     rows = sorted(jobs.export_digest(spark, folder("sf0.01"), target).collect())

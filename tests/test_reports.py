@@ -35,7 +35,7 @@ def test_chase_report_writes_files_and_counts(spark):
     want = jobs.worklist_kpis(spark, path).first().asDict()
     assert {k: int(v) for k, v in kpis.items()} == want
     files = panel(report, "files")
-    assert any(r["label"].startswith("whatsapp_com_entregador_") for r in files)
+    assert any(r["label"].startswith("message/whatsapp_com_entregador_") for r in files)
     queues = {r["label"]: r["n"] for r in panel(report, "queues")}
     assert sum(queues.values()) == want["total"]
 
