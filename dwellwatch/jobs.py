@@ -332,7 +332,7 @@ def read_exports(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def period_from_filename(spark: SparkSession, folder: str) -> DataFrame:
-    """Reference period of every distinct upload file name."""
+    """Period named in every distinct upload file name."""
     from dwellwatch.sources import exports
     names = _tables(spark, folder).export_rows.select("file_name").distinct()
     return names.withColumn("period", exports.period_from_filename("file_name"))

@@ -26,13 +26,13 @@ UPLOAD_KEY = ("file_name", "received_at")
 # Largest number of uploads whose header bindings are broadcast to the parse.
 MAX_BROADCAST_UPLOADS = 200_000
 
-# Reference period in a file name: an ISO date, else a 'd_m_A_d_m' range.
+# Period in a file name: an ISO date, else a 'd_m_A_d_m' range.
 _ISO_DATE = r"(?U)\d{4}-\d{2}-\d{2}"
 _DAY_RANGE = r"(?iU)\d{1,2}_\d{1,2}_A_\d{1,2}_\d{1,2}"
 
 
 def period_from_filename(name: Column | str) -> Column:
-    """The reference period named in an upload's file name.
+    """The period named in an upload's file name.
 
     The first ISO date; else the first 'd_m_A_d_m' range ('A' in any case);
     else the name without its last extension.

@@ -5,7 +5,7 @@ import pytest
 from compare import diff, duck_connection, duck_rows, spark_rows
 from conftest import folder
 from dwellwatch import jobs
-from dwellwatch.operators import reference_sql
+from dwellwatch.operators import sql_statements
 
 FOLDERS = ("sf0.01", "odd")
 
@@ -16,10 +16,10 @@ def tables(request):
     return path, duck_connection(path)
 
 
-@pytest.mark.parametrize("name", reference_sql.names())
-def test_job_matches_reference_sql(spark, tables, name):
+@pytest.mark.parametrize("name", sql_statements.names())
+def test_job_matches_sql_statements(spark, tables, name):
     path, con = tables
     df = getattr(jobs, name)(spark, path)
-    cols, expected = duck_rows(con, reference_sql.statement(name))
+    cols, expected = duck_rows(con, sql_statements.statement(name))
     assert df.columns == cols
     assert diff(spark_rows(df), expected) == ""
