@@ -196,14 +196,23 @@ def supervisor_scorecard(scope: DataFrame) -> DataFrame:
     ``scope`` must carry ``is_alert`` (see ``incidents.with_reason_flags``).
     """
     sup = F.coalesce(F.col("supervisor"), F.lit(rules.NO_SUPERVISOR_MATRIX))
-    return (scope.groupBy(sup.alias("supervisor")).agg(
+    # Two hash aggregates instead of a distinct count next to other
+    # aggregates (which would duplicate every row): per (supervisor, point)
+    # first, then per supervisor counting the non-NULL points.
+    per_point = scope.groupBy(sup.alias("supervisor"), F.col("point")).agg(
         F.count(F.lit(1)).alias("parcels"),
-        F.count_distinct("point").alias("points"),
         count_where(needs_attention("band")).alias("n_attention"),
         count_where(F.col("is_alert")).alias("n_alert"),
-        F.avg("days_at_point").alias("avg_days_at_point"),
-        F.avg("days_idle").alias("avg_days_idle"))
-        .withColumn("pct_attention", percent("n_attention", "parcels")))
+        F.sum("days_at_point").alias("_dwell_sum"), F.count("days_at_point").alias("_dwell_n"),
+        F.sum("days_idle").alias("_idle_sum"), F.count("days_idle").alias("_idle_n"))
+    per_sup = per_point.groupBy("supervisor").agg(
+        F.sum("parcels").cast("long").alias("parcels"),
+        F.count("point").alias("points"),
+        F.sum("n_attention").cast("long").alias("n_attention"),
+        F.sum("n_alert").cast("long").alias("n_alert"),
+        F.try_divide(F.sum("_dwell_sum"), F.sum("_dwell_n")).alias("avg_days_at_point"),
+        F.try_divide(F.sum("_idle_sum"), F.sum("_idle_n")).alias("avg_days_idle"))
+    return per_sup.withColumn("pct_attention", percent("n_attention", "parcels"))
 
 
 # Relative rank accuracy of the approximate quantiles (1 / accuracy of n).
@@ -258,10 +267,13 @@ def snapshot_freshness(parcels: DataFrame, as_of: ColumnOrDate) -> DataFrame:
 
 def snapshot_profile(parcels: DataFrame, states=rules.REGION_STATES) -> DataFrame:
     """Parcels last seen on each snapshot date: the tail that stopped appearing."""
-    per_date = parcels.groupBy("snapshot_date").agg(
+    # Per (date, file) first, then per date: no distinct aggregate over parcels.
+    per_file = parcels.groupBy("snapshot_date", "source_file").agg(
         F.count(F.lit(1)).alias("n"),
-        count_where(F.col("point_state").isin(*states)).alias("regional"),
-        F.count_distinct("source_file").alias("files"))
+        count_where(F.col("point_state").isin(*states)).alias("regional"))
+    per_date = per_file.groupBy("snapshot_date").agg(
+        F.sum("n").cast("long").alias("n"), F.sum("regional").cast("long").alias("regional"),
+        F.count("source_file").alias("files"))
     latest = F.max("snapshot_date").over(Window.partitionBy())
     return per_date.select("snapshot_date", "n", "regional", "files",
                            (F.col("snapshot_date") == latest).alias("is_latest"),
