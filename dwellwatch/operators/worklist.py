@@ -215,9 +215,14 @@ def courier_summary(queued: DataFrame) -> DataFrame:
 def courier_workload(wl: DataFrame) -> DataFrame:
     """Per courier (exact name) across points: parcels, points, oldest dwell,
     attention and alert cases, for balancing routes."""
-    return (wl.where(F.col("has_courier")).groupBy("courier").agg(
+    per_point = wl.where(F.col("has_courier")).groupBy("courier", "point").agg(
         F.count(F.lit(1)).alias("parcels"),
-        F.count_distinct("point").alias("points"),
         F.max("days_at_point").alias("max_days_at_point"),
         count_where(needs_attention("band")).alias("n_attention"),
-        count_where(F.col("is_alert")).alias("n_alert")))
+        count_where(F.col("is_alert")).alias("n_alert"))
+    return per_point.groupBy("courier").agg(
+        F.sum("parcels").cast("long").alias("parcels"),
+        F.count("point").alias("points"),
+        F.max("max_days_at_point").alias("max_days_at_point"),
+        F.sum("n_attention").cast("long").alias("n_attention"),
+        F.sum("n_alert").cast("long").alias("n_alert"))
