@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from dwellwatch import rules
 from dwellwatch.functions.dates import ColumnOrDate, as_date_column
 from dwellwatch.operators.ranking import ordered_positions
+from dwellwatch.operators.sizing import broadcast_if_small
 from dwellwatch.operators.worklist import WORKLIST_COLUMNS, chase_queues
 
 DETAIL_COLUMNS = ("queue", "point", "pos", "courier", "waybill", "urgency", "days_at_point",
@@ -24,16 +25,42 @@ def _dwell_order() -> list[Column]:
     return [F.desc_nulls_last("days_at_point"), F.asc("waybill")]
 
 
-def point_detail(queued: DataFrame) -> DataFrame:
+# Largest number of (queue, point) pairs whose first positions are broadcast.
+MAX_BROADCAST_POINTS = 2_000_000
+
+
+def numbered_chase_rows(queued: DataFrame) -> DataFrame:
+    """Chase-queue rows numbered once in queue order: by point, longest dwell
+    first (undated last), then waybill.
+
+    ``queue_pos`` is the position in the queue (the line of the queue file)
+    and ``pos`` the position within the queue and point (the point detail):
+    the queue position minus the point's first queue position, taken from a
+    small per-point table.  One skew-safe numbering serves both orders.
+    """
+    rows = chase_queues(queued)
+    order = [F.asc_nulls_first("point")] + _dwell_order()
+    numbered = ordered_positions(rows, ["queue"], order, name="queue_pos")
+    firsts = numbered.groupBy("queue", "point").agg(F.min("queue_pos").alias("_first"))
+    firsts = broadcast_if_small(firsts.withColumnsRenamed({"queue": "_q", "point": "_p"}),
+                                MAX_BROADCAST_POINTS, "first positions of points")
+    joined = numbered.join(firsts, (numbered["queue"] == firsts["_q"])
+                           & numbered["point"].eqNullSafe(firsts["_p"]))
+    return (joined.withColumn("pos", (F.col("queue_pos") - F.col("_first") + 1).cast("int"))
+            .drop("_q", "_p", "_first"))
+
+
+def point_detail(queued: DataFrame, numbered: DataFrame | None = None) -> DataFrame:
     """Parcels to chase per queue and point, longest dwell first (undated last).
 
-    The courier is shown only in the courier queue.
+    The courier is shown only in the courier queue.  ``numbered`` reuses the
+    rows of ``numbered_chase_rows`` when the caller already has them.
     """
-    rows = chase_queues(queued).select(
-        "queue", "point",
+    rows = numbered_chase_rows(queued) if numbered is None else numbered
+    return rows.select(
+        "queue", "point", "pos",
         F.when(F.col("queue") == rules.COURIER_QUEUE, F.col("courier")).alias("courier"),
         *[c for c in DETAIL_COLUMNS if c not in ("queue", "point", "pos", "courier")])
-    return ordered_positions(rows, ["queue", "point"], _dwell_order()).select(*DETAIL_COLUMNS)
 
 
 def _as_of_stamp(as_of: ColumnOrDate) -> Column:
@@ -46,18 +73,18 @@ def point_csv_rows(detail: DataFrame, as_of: ColumnOrDate) -> DataFrame:
     return detail.withColumn("file", F.concat(name, F.lit(".csv")))
 
 
-def queue_csv_rows(queued: DataFrame, as_of: ColumnOrDate) -> DataFrame:
+def queue_csv_rows(queued: DataFrame, as_of: ColumnOrDate,
+                   numbered: DataFrame | None = None) -> DataFrame:
     """Chase-queue rows with their queue file name and 1-based line position.
 
     Files are ordered by point, dwell descending (undated last), waybill.
     """
+    rows = numbered_chase_rows(queued) if numbered is None else numbered
     prefix = F.lit(None).cast("string")
     for queue, name in reversed(rules.QUEUE_FILE_PREFIXES):
         prefix = F.when(F.col("queue") == queue, F.lit(name)).otherwise(prefix)
-    rows = chase_queues(queued).withColumn(
-        "file", F.concat(prefix, F.lit("_"), _as_of_stamp(as_of), F.lit(".csv")))
-    order = [F.asc("point")] + _dwell_order()
-    return ordered_positions(rows, ["file"], order).select("file", "pos", *WORKLIST_COLUMNS)
+    file = F.concat(prefix, F.lit("_"), _as_of_stamp(as_of), F.lit(".csv"))
+    return rows.select(file.alias("file"), F.col("queue_pos").alias("pos"), *WORKLIST_COLUMNS)
 
 
 def courier_queue_file(as_of: ColumnOrDate) -> Column:

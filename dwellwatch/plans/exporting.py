@@ -31,12 +31,14 @@ def _header_rows(files: DataFrame, header: Column) -> DataFrame:
     return files.select("file", F.lit(0).alias("pos"), header.alias("line"))
 
 
-def point_csv_files(queued: DataFrame, as_of: ColumnOrDate, out_dir: str):
+def point_csv_files(queued: DataFrame, as_of: ColumnOrDate, out_dir: str,
+                    numbered: DataFrame | None = None):
     """One CSV per chase queue and point, parcels in ``point_detail`` order.
 
-    The courier column is present only in the courier queue's files.
+    The courier column is present only in the courier queue's files;
+    ``numbered`` reuses rows of ``chase.numbered_chase_rows``.
     """
-    rows = chase.point_csv_rows(chase.point_detail(queued), as_of)
+    rows = chase.point_csv_rows(chase.point_detail(queued, numbered), as_of)
     value_cols = [c for c, _ in rules.POINT_CSV_HEADERS]
     with_courier = csv_line(_fields(value_cols))
     without = csv_line(_fields(value_cols[1:]))
@@ -51,10 +53,11 @@ def point_csv_files(queued: DataFrame, as_of: ColumnOrDate, out_dir: str):
     return rows.select(*POINT_FILE_COLUMNS), written
 
 
-def queue_csv_files(queued: DataFrame, as_of: ColumnOrDate, out_dir: str):
+def queue_csv_files(queued: DataFrame, as_of: ColumnOrDate, out_dir: str,
+                    numbered: DataFrame | None = None):
     """One CSV per non-empty chase queue with all worklist columns; the courier
     queue's file is written even when the queue is empty (header only)."""
-    rows = chase.queue_csv_rows(queued, as_of)
+    rows = chase.queue_csv_rows(queued, as_of, numbered)
     data = rows.select("file", "pos", csv_line(_fields(WORKLIST_COLUMNS)).alias("line"))
     # A global aggregate always has one row, so the courier file always exists
     # (taken over the already numbered rows, not over the worklist again).

@@ -126,8 +126,10 @@ def chase_worklist_report(tables: Tables, out_dir: str, request: ChaseRequest =
     wl = wlops.filtered(wl, request.supervisors or (), request.bands or (),
                         request.overdue_at_least, request.anomalies_only)
     queued = wlops.work_queues(wl).checkpoint(eager=True)
-    _, point_files = point_csv_files(queued, as_of, f"{out_dir}/points")
-    _, queue_files = queue_csv_files(queued, as_of, f"{out_dir}/queues")
+    from dwellwatch.operators.chase import numbered_chase_rows
+    numbered = numbered_chase_rows(queued)
+    _, point_files = point_csv_files(queued, as_of, f"{out_dir}/points", numbered)
+    _, queue_files = queue_csv_files(queued, as_of, f"{out_dir}/queues", numbered)
     _, digest = digest_file(queued, as_of, f"{out_dir}/message", request.reply_by)
     spark = queued.sparkSession
     files = spark.createDataFrame(
