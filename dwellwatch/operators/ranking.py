@@ -93,7 +93,11 @@ def ordered_positions(df: DataFrame, group_cols: Sequence[str], order_cols: Sequ
                              *[F.col(g).alias(f"_g_{g}") for g in group_cols], "_first", "_offset")
     cond = [ranged["_part"] == offsets["_o_part"]] + [
         ranged[g].eqNullSafe(offsets[f"_g_{g}"]) for g in group_cols]
-    offsets = broadcast_if_small(offsets, MAX_BROADCAST_SLICES, "group offsets")
+    if group_cols:
+        offsets = broadcast_if_small(offsets, MAX_BROADCAST_SLICES, "group offsets")
+    else:
+        # Without groups there is one offset per task.
+        offsets = F.broadcast(offsets)
     joined = ranged.join(offsets, cond, "inner")
     return (joined.withColumn(name, (F.col("_seq") - F.col("_first") + F.col("_offset") + 1)
                               .cast("int"))

@@ -90,9 +90,11 @@ def current_view(parcels: DataFrame, supervisors: DataFrame, as_of: ColumnOrDate
 
 
 def resolved_reasons(incident_rules: DataFrame) -> DataFrame:
-    """Reasons of incidents that are already settled (hidden from the active view)."""
-    return (incident_rules.where(F.col("resolved")).select(F.col("reason").alias("_resolved"))
-            .distinct())
+    """Reasons of incidents that are already settled (hidden from the active view).
+
+    Used only in an anti join, where repeated reasons change nothing.
+    """
+    return incident_rules.where(F.col("resolved")).select(F.col("reason").alias("_resolved"))
 
 
 def active_view(view: DataFrame, incident_rules: DataFrame) -> DataFrame:
