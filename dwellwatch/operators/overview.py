@@ -15,7 +15,7 @@ from dwellwatch import rules
 from dwellwatch.functions.dates import ColumnOrDate, as_date_column
 from dwellwatch.functions.labels import (band_order, count_where, idle_band,
                                          needs_attention, percent)
-from dwellwatch.operators.ranking import count_groups, ranked_counts
+from dwellwatch.operators.ranking import count_groups, ordered_positions, ranked_counts
 
 BAND_COUNT_COLUMNS = dict(zip(rules.BAND_COLUMNS, rules.DWELL_BANDS))
 
@@ -296,8 +296,9 @@ def facet_values(view: DataFrame, supervisors: DataFrame,
                 .select(F.lit("worklist_supervisor").alias("facet"),
                         F.col("supervisor").alias("value")).distinct())
     allv = stacked.unionByName(regional).unionByName(worklist)
-    return allv.withColumn("pos", F.row_number().over(
-        Window.partitionBy("facet").orderBy("value")))
+    # A facet such as merchant or client has as many values as the data, so
+    # its values are numbered by range, never all on the task of one facet.
+    return ordered_positions(allv, ["facet"], [F.asc("value")]).select("facet", "value", "pos")
 
 
 VANISHED_COLUMNS = ("waybill", "point", "supervisor", "point_state", "status", "reason",
