@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 
 from dwellwatch.session import new_run_dir
+from dwellwatch.sources.storage import open_uri
 
 
 def ship_file(spark: SparkSession, path: str) -> str:
@@ -22,14 +22,6 @@ def write_and_read(rows: DataFrame, kind: str) -> DataFrame:
 
 
 def open_file(path: str):
-    """A random-access binary file from any task, by the path that Spark lists it under.
-
-    pyarrow reads local, HDFS, S3 and Google Cloud paths; ``s3a`` and ``s3n``
-    are Hadoop's names for S3.
-    """
-    scheme, _, rest = path.partition(":")
-    if scheme in ("s3a", "s3n"):
-        scheme = "s3"
-    rest = rest.lstrip("/") if scheme == "file" else rest.removeprefix("//")
-    filesystem, name = fs.FileSystem.from_uri(f"{scheme}://{'/' if scheme == 'file' else ''}{rest}")
+    """A random-access binary file from any task, by the path that Spark lists it under."""
+    filesystem, name = open_uri(path)
     return filesystem.open_input_file(name)

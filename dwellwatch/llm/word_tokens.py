@@ -41,18 +41,20 @@ class WordTokenizer:
         from tokenizers import Tokenizer
         self.library = Tokenizer.from_file(path)
         self.special = [t.content for t in self.library.get_added_tokens_decoder().values()]
+        # One object for each id keeps the remembered chunks small.
+        self._ids = list(range(self.library.get_vocab_size()))
         self._encode = remember(self._encode_chunks, KNOWN_CHUNKS)
 
-    def _encode_chunks(self, chunks: list[str]) -> list[list[int]]:
-        tokenize, library = self.library.model.tokenize, self.library
+    def _encode_chunks(self, chunks: list[str]) -> list[tuple[int, ...]]:
+        tokenize, library, shared = self.library.model.tokenize, self.library, self._ids
         out = []
         for chunk in map(str.rstrip, chunks):
             if _PLAIN.fullmatch(chunk):
                 if not chunk.isascii():
                     chunk = chunk.lower().encode().decode("latin-1").translate(_BYTE_LEVEL)
-                out.append([t.id for t in tokenize(chunk)])
+                out.append(tuple([shared[t.id] for t in tokenize(chunk)]))
             else:
-                out.append(library.encode(chunk, add_special_tokens=False).ids)
+                out.append(tuple(library.encode(chunk, add_special_tokens=False).ids))
         return out
 
     def encode_block(self, texts: pa.Array, data: np.ndarray,
