@@ -56,7 +56,10 @@ def point_detail(queued: DataFrame, numbered: DataFrame | None = None) -> DataFr
     The courier is shown only in the courier queue.  ``numbered`` reuses the
     rows of ``numbered_chase_rows`` when the caller already has them.
     """
-    rows = numbered_chase_rows(queued) if numbered is None else numbered
+    if numbered is None:
+        needed = {"queue", "point", "courier", "waybill", "days_at_point", *DETAIL_COLUMNS} - {"pos"}
+        numbered = numbered_chase_rows(queued.select(*sorted(needed)))
+    rows = numbered
     return rows.select(
         "queue", "point", "pos",
         F.when(F.col("queue") == rules.COURIER_QUEUE, F.col("courier")).alias("courier"),

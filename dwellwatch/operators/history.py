@@ -40,10 +40,12 @@ def band_trend(history: DataFrame) -> DataFrame:
 
 def upsert_history(history: DataFrame, rollup: DataFrame) -> DataFrame:
     """Insert the rollup rows into history, replacing rows of the same date entirely."""
-    fresh = rollup.select(*HISTORY_COLUMNS)
-    kept = history.join(fresh.select(F.col("snapshot_date").alias("_d")),
-                        history["snapshot_date"] == F.col("_d"), "left_anti")
-    return kept.select(*HISTORY_COLUMNS).unionByName(fresh)
+    # Old and new rows together, so that the rollup is computed once; of each
+    # date only the rows of its newest source stay.
+    both = history.select(*HISTORY_COLUMNS, F.lit(0).alias("_new")).unionByName(
+        rollup.select(*HISTORY_COLUMNS, F.lit(1).alias("_new")))
+    newest = F.max("_new").over(Window.partitionBy("snapshot_date"))
+    return both.withColumn("_newest", newest).where("_new = _newest").select(*HISTORY_COLUMNS)
 
 
 def history_gaps(history: DataFrame) -> DataFrame:

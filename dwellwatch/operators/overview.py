@@ -168,13 +168,16 @@ def point_board(scope: DataFrame, n: int = rules.TOP_GROUPS) -> DataFrame:
     entries = (agg.select(panel.alias("panel"), label.alias("label"), "n")
                .where(F.col("label").isNotNull() | (F.col("panel") == "total")))
     by_count = Window.partitionBy("panel").orderBy(F.desc("n"), F.asc("label"))
-    ranked = entries.withColumn(
+    # Points and couriers can be many: their limit is a plain filter on the row
+    # number, which lets every task drop all but its own first ``n`` before the shuffle.
+    tops = (entries.where(F.col("panel").isin(*_TOP_PANELS))
+            .withColumn("rank", F.row_number().over(by_count)).where(F.col("rank") <= n))
+    small = entries.where(~F.col("panel").isin(*_TOP_PANELS)).withColumn(
         "rank",
         F.when(F.col("panel") == "total", F.lit(1))
          .when(F.col("panel") == "band", band_order("label"))
          .otherwise(F.row_number().over(by_count)))
-    return (ranked.where(~F.col("panel").isin(*_TOP_PANELS) | (F.col("rank") <= n))
-            .select("panel", "label", "n", F.col("rank").cast("int").alias("rank")))
+    return small.unionByName(tops).select("panel", "label", "n", F.col("rank").cast("int").alias("rank"))
 
 
 def unassigned_points(view: DataFrame) -> DataFrame:

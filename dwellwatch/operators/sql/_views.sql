@@ -1,6 +1,6 @@
 -- Shared definitions of the parcel views, prepended to every statement in
--- this folder.  as_of is the latest load date held by the parcel table.
-WITH as_of AS (SELECT max(snapshot_date) AS d FROM parcels),
+-- this folder.  {as_of} stands for the report date.
+WITH as_of AS (SELECT DATE '{as_of}' AS d),
 sup AS (
     SELECT point, min(supervisor) AS supervisor
     FROM point_supervisors WHERE supervisor IS NOT NULL GROUP BY point

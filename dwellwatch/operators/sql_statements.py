@@ -8,6 +8,7 @@ They are used to cross-check the Spark plans, never to run the reports.
 
 from __future__ import annotations
 
+import datetime as dt
 from pathlib import Path
 
 SQL_DIR = Path(__file__).with_name("sql")
@@ -19,8 +20,8 @@ def names() -> list[str]:
     return sorted(p.stem for p in SQL_DIR.glob("*.sql") if p.stem != _PREFIX)
 
 
-def statement(name: str) -> str:
-    """The complete statement for job ``name`` (view definitions included)."""
+def statement(name: str, as_of: dt.date | str) -> str:
+    """The complete statement for job ``name`` at a report date (view definitions included)."""
     prefix = (SQL_DIR / f"{_PREFIX}.sql").read_text(encoding="utf-8")
     body = (SQL_DIR / f"{name}.sql").read_text(encoding="utf-8")
-    return prefix.rstrip() + "\n" + body
+    return prefix.rstrip().replace("{as_of}", str(as_of)) + "\n" + body

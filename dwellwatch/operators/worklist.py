@@ -19,6 +19,7 @@ from dwellwatch.functions.dates import ColumnOrDate
 from dwellwatch.functions.labels import (count_where, has_courier, needs_attention,
                                          severity, urgency_label)
 from dwellwatch.operators.incidents import with_reason_flags, with_reason_label
+from dwellwatch.operators.ranking import ordered_positions
 from dwellwatch.operators.views import (attach_supervisor, latest_date, latest_snapshot,
                                         with_ages)
 
@@ -152,7 +153,7 @@ def point_band_pivot(wl: DataFrame) -> DataFrame:
     """Per point: parcels per band (undated included), total, supervisor and courier split.
 
     One ``groupBy(point)`` computes all the conditional counts; points are
-    then ranked by total (their number is the size of the network).
+    then numbered by total in range partitions, so no task ranks them all.
     """
     has_wb = F.col("waybill").isNotNull()
     # The supervisor is joined per point, so grouping by (point, supervisor)
@@ -163,8 +164,8 @@ def point_band_pivot(wl: DataFrame) -> DataFrame:
         count_where(F.col("has_courier")).alias("with_courier"),
         count_where(~F.col("has_courier")).alias("without_courier"))
     wide = wide.withColumn("total", sum(F.col(c) for c, _ in PIVOT_BANDS))
-    return (wide.withColumn("rank", F.row_number().over(
-        Window.orderBy(F.desc("total"), F.asc("point"))))
+    return (wide.transform(ordered_positions, [], [F.desc("total"), F.asc_nulls_first("point"),
+                                                   F.asc_nulls_first("supervisor")], "rank")
         .select("point", *[c for c, _ in PIVOT_BANDS], "total", "supervisor",
                 "with_courier", "without_courier", "rank"))
 

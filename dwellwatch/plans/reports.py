@@ -9,6 +9,7 @@ scope), so the parcel table is scanned and joined once, not once per panel.
 
 from __future__ import annotations
 
+import uuid
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -65,7 +66,7 @@ def overview_report(tables: Tables, request: OverviewRequest = OverviewRequest()
     """Freshness, KPIs, trend, band matrix, distributions, rankings and oldest parcels."""
     parcels = tables.parcels
     latest = tables.latest
-    as_of = latest if as_of is None else as_of
+    as_of = tables.as_of if as_of is None else as_of
     cur = views.current_view(parcels, tables.supervisors, as_of, latest=latest)
     view = views.active_view(cur, tables.incident_rules) if request.active else cur
     scope = views.facet_filter(views.regional_scope(view), **(request.facets or {}))
@@ -120,7 +121,7 @@ def chase_worklist_report(tables: Tables, out_dir: str, request: ChaseRequest =
     from dwellwatch.plans.exporting import digest_file, point_csv_files, queue_csv_files
     parcels = tables.parcels
     latest = tables.latest
-    as_of = latest if as_of is None else as_of
+    as_of = tables.as_of if as_of is None else as_of
     wl = wlops.chaseable(wlops.worklist(parcels, tables.supervisors, tables.incident_rules, as_of,
                                         latest=latest))
     wl = wlops.filtered(wl, request.supervisors or (), request.bands or (),
@@ -151,29 +152,30 @@ def chase_worklist_report(tables: Tables, out_dir: str, request: ChaseRequest =
     return _union(panels)
 
 
-def nightly_refresh(tables: Tables, run_dir: str) -> DataFrame:
+def nightly_refresh(tables: Tables, work_dir: str) -> DataFrame:
     """Ingest the folder's new uploads, refresh history, then rebuild the board,
     the worklist exports and the digest as of the load date.
 
-    The next state and history are written below ``run_dir/load`` and the
-    reports read them from there; returns the load audit, the board and the
-    chase report panels.
+    ``work_dir`` lasts from run to run: uploads that an earlier run applied
+    are skipped (see ``plans.refresh``).  Returns the audit of this run's
+    uploads, the board and the chase report panels; the files of each run go
+    to a folder of their own below ``work_dir/chase``.
     """
-    from dwellwatch.plans.loading import plan_load, write_load
+    from dwellwatch.plans.refresh import apply_new_uploads, latest_version
     from dwellwatch.sources.tables import HISTORY, PARCELS
-    plan = plan_load(tables)
-    paths = write_load(plan, f"{run_dir}/load")
     spark = tables.spark
-    after = Tables(spark, tables.folder, {**tables.locations, PARCELS: paths["state"],
-                                          HISTORY: paths["history"]})
-    audit = spark.read.parquet(paths["audit"])
+    applied = apply_new_uploads(tables, f"{work_dir}/load", tables.export_rows)
+    last = latest_version(f"{work_dir}/load")
+    written = {PARCELS: last.state, HISTORY: last.history} if last else {}
+    after = Tables(spark, tables.folder, {**tables.locations, **written})
     cur = views.current_view(after.parcels, after.supervisors, after.latest, latest=after.latest)
     scope = views.regional_scope(views.active_view(cur, after.incident_rules))
-    panels = [
-        _panel(audit, "load", label="file_name", sublabel=F.col("received_at").cast("string"),
-               n="total", value="new", rank="removed"),
+    loaded = [_panel(spark.read.parquet(f"{applied.path}/audit"), "load", label="file_name",
+                     sublabel=F.col("received_at").cast("string"), n="total", value="new",
+                     rank="removed")] if applied else []
+    panels = loaded + [
         _panel(overview.point_board(scope), "board", label="label", sublabel="panel", n="n",
                rank="rank"),
-        chase_worklist_report(after, f"{run_dir}/chase"),
+        chase_worklist_report(after, f"{work_dir}/chase/{uuid.uuid4().hex}"),
     ]
     return _union(panels)

@@ -197,10 +197,11 @@ def repeated_waybills(parsed: DataFrame) -> DataFrame:
     when the smallest and the largest payload are equal.
     """
     keyed = parsed.where(has_waybill()).withColumn("waybill", F.col("payload")[0])
-    return (keyed.groupBy(*UPLOAD_KEY, "waybill").agg(
+    # Few waybills repeat, so they are found on the key alone before payloads are compared.
+    repeats = keyed.groupBy(*UPLOAD_KEY, "waybill").count().where("count > 1").drop("count")
+    return (keyed.join(repeats, [*UPLOAD_KEY, "waybill"]).groupBy(*UPLOAD_KEY, "waybill").agg(
         F.count(F.lit(1)).alias("copies"), F.max("row_num").alias("kept_row"),
         F.min("payload").alias("_lo"), F.max("payload").alias("_hi"))
-        .where(F.col("copies") > 1)
         .select(*UPLOAD_KEY, "waybill", "copies", "kept_row",
                 F.col("_lo").eqNullSafe(F.col("_hi")).alias("identical")))
 

@@ -10,15 +10,16 @@ it into place, so a retried or speculative task cannot leave a torn file.
 
 from __future__ import annotations
 
-import os
-import re
 import uuid
 from collections.abc import Iterator, Sequence
 
 import pandas as pd
+from pyarrow import fs
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from dwellwatch.sources.storage import open_uri, resolve
+
 _WRITE_SCHEMA = "file string, lines long"
 
 
@@ -41,25 +42,10 @@ def csv_header(headers: Sequence[str]) -> str:
     return ",".join('"' + h.replace('"', '""') + '"' for h in headers)
 
 
-def _uri(path: str) -> str:
-    """A filesystem URI for a Spark-style path (``scheme://``, ``file:/x`` or local)."""
-    if re.match(r"^[A-Za-z][\w+.-]*://", path):
-        return path
-    if path.startswith("file:"):
-        return "file://" + path[len("file:"):]
-    return "file://" + os.path.abspath(path)
-
-
-def _open_target(out_dir: str):
-    from pyarrow import fs as pafs
-    filesystem, base = pafs.FileSystem.from_uri(_uri(out_dir))
-    return filesystem, base.rstrip("/")
-
-
 def _writer(out_dir: str, trailing_newline: bool):
     def write(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         from pyspark import TaskContext
-        filesystem, base = _open_target(out_dir)
+        filesystem, base = open_uri(out_dir)
         ctx = TaskContext.get()
         attempt = f"{ctx.partitionId()}-{ctx.taskAttemptId()}" if ctx else uuid.uuid4().hex
         done: list[tuple[str, int]] = []
@@ -99,9 +85,9 @@ def write_line_files(lines: DataFrame, out_dir: str, trailing_newline: bool = Fa
     ``trailing_newline`` ends each file with one.  Runs an action and returns ``(file, lines)`` per written file: one
     small row per file, whatever the number of lines.
     """
-    from pyarrow import fs as pafs
-    filesystem, base = _open_target(out_dir)
-    existing = filesystem.get_file_info(pafs.FileSelector(base, allow_not_found=True))
+    out_dir = resolve(out_dir)
+    filesystem, base = open_uri(out_dir)
+    existing = filesystem.get_file_info(fs.FileSelector(base, allow_not_found=True))
     if existing:
         # Files are renamed into place; a folder that already holds files would
         # have them replaced, so only a new or empty folder is accepted.

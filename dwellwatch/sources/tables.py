@@ -23,9 +23,6 @@ COLUMN_CONTRACT = "column_contract"
 
 LINEAGE_COLUMNS = ("source_file", "period", "row_num", "imported_at", "snapshot_date")
 
-# Largest column contract accepted when it is read to build a projection.
-MAX_CONTRACT_ENTRIES = 10_000
-
 
 def table_path(folder: str, name: str) -> str:
     """Location of a table inside a table folder."""
@@ -39,13 +36,15 @@ class Tables:
     ``locations`` overrides the path of individual tables, e.g. to read a
     parcel state written by a load instead of the folder's own; ``frames``
     supplies tables read from any other source (a JDBC query, a lakehouse
-    table) as DataFrames with the same columns.
+    table) as DataFrames with the same columns.  ``report_date`` is the day
+    that reports age parcels to; without one it is the newest load date.
     """
 
     spark: SparkSession
     folder: str
     locations: dict[str, str] = field(default_factory=dict)
     frames: dict[str, DataFrame] = field(default_factory=dict)
+    report_date: dt.date | str | None = None
 
     def path(self, name: str) -> str:
         return self.locations.get(name) or table_path(self.folder, name)
@@ -96,15 +95,17 @@ class Tables:
         """
         return self.parcels.agg(F.max("snapshot_date")).first()[0]
 
+    @property
+    def as_of(self) -> dt.date | str | None:
+        """The day that reports age parcels to."""
+        return self.latest if self.report_date is None else self.report_date
+
 
 def payload_columns(contract: DataFrame) -> list[str]:
     """Payload column names in contract position order.
 
-    The contract is a schema description of a few dozen rows; it is read to
-    the driver only to build projections, never joined row by row.
+    The contract is the schema of the exports; it is read to the driver only
+    to build projections, never joined row by row.
     """
-    rows = (contract.select("position", "column_name")
-            .orderBy("position").limit(MAX_CONTRACT_ENTRIES + 1).collect())
-    if len(rows) > MAX_CONTRACT_ENTRIES:
-        raise ValueError("column contract is larger than any export layout")
+    rows = contract.select("position", "column_name").orderBy("position").collect()
     return [r["column_name"] for r in rows]

@@ -9,8 +9,12 @@ marks it committed last.  A restarted query re-runs an uncommitted batch
 from the previous committed version, so uploads are applied exactly once
 and a stop at any point followed by a restart gives the same final result.
 
-An upload must arrive whole in one file of the stream (a spreadsheet upload
-is one file); uploads arriving in a later batch are applied after the ones
+The rows of an upload may be spread over files and batches.  Uploads are
+sent one after the other, so an upload is whole once a later one has begun, or
+once the caller says that nothing is under way (``closed``).  Until then its
+rows wait in the ``pending`` table of the version and move on to the next one.
+Rows that come after their upload was applied have no header row any more;
+they are kept in the ``unmatched`` table.  Uploads are applied after the ones
 already applied, whatever the date in their name.
 """
 
@@ -19,10 +23,13 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass
 
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from dwellwatch.plans.loading import plan_load, write_load
-from dwellwatch.sources.sinks import _open_target
+from dwellwatch.sources.exports import UPLOAD_KEY
+from dwellwatch.sources.storage import open_uri, resolve
 from dwellwatch.sources.tables import Tables
 
 _COMMITTED = "_COMMITTED"
@@ -32,6 +39,7 @@ _COMMITTED = "_COMMITTED"
 class Version:
     batch_id: int
     path: str
+    closed: bool = False
 
     @property
     def state(self) -> str:
@@ -44,64 +52,80 @@ class Version:
 
 def committed_versions(work_dir: str) -> list[Version]:
     """Committed versions below ``work_dir``, oldest batch first."""
-    from pyarrow import fs as pafs
-    filesystem, base = _open_target(f"{work_dir}/versions")
-    infos = filesystem.get_file_info(pafs.FileSelector(base, allow_not_found=True))
+    filesystem, base = open_uri(resolve(f"{work_dir}/versions"))
+    infos = filesystem.get_file_info(fs.FileSelector(base, allow_not_found=True))
     out = []
     for info in infos:
-        if info.type != pafs.FileType.Directory:
+        if info.type != fs.FileType.Directory:
             continue
         marker = filesystem.get_file_info(f"{info.path}/{_COMMITTED}")
-        if marker.type == pafs.FileType.File:
-            batch = int(info.base_name.split("-")[0])
-            out.append(Version(batch, f"{work_dir}/versions/{info.base_name}"))
-    return sorted(out, key=lambda v: (v.batch_id, v.path))
+        if marker.type == fs.FileType.File:
+            batch, closed = info.base_name.split("-")[:2]
+            out.append(Version(int(batch), f"{work_dir}/versions/{info.base_name}", closed == "1"))
+    return sorted(out, key=lambda v: (v.batch_id, v.closed, v.path))
 
 
-def latest_version(work_dir: str, before: int | None = None) -> Version | None:
-    """The committed version of the highest batch id (below ``before`` if given)."""
-    versions = [v for v in committed_versions(work_dir) if before is None or v.batch_id < before]
+def latest_version(work_dir: str, before: tuple[int, bool] | None = None) -> Version | None:
+    """The last committed version; ``before`` is a batch id and whether its closing step is meant."""
+    versions = [v for v in committed_versions(work_dir)
+                if before is None or (v.batch_id, v.closed) < before]
     return versions[-1] if versions else None
 
 
 def _mark_committed(path: str) -> None:
-    filesystem, base = _open_target(path)
+    filesystem, base = open_uri(resolve(path))
     with filesystem.open_output_stream(f"{base}/{_COMMITTED}") as f:
         f.write(b"")
 
 
-def apply_batch(tables: Tables, work_dir: str, batch: DataFrame, batch_id: int) -> Version:
-    """Apply one micro-batch of export rows on top of the previous committed version."""
+def apply_batch(tables: Tables, work_dir: str, batch: DataFrame, batch_id: int,
+                closed: bool = False) -> Version:
+    """Apply the whole uploads of a batch on top of the previous committed version.
+
+    ``closed`` applies all rows at hand, waiting ones included.
+    """
     spark = batch.sparkSession
-    prev = latest_version(work_dir, before=batch_id)
+    prev = latest_version(work_dir, before=(batch_id, closed))
     state = spark.read.parquet(prev.state) if prev else None
     history = spark.read.parquet(prev.history) if prev else None
+    if prev:
+        batch = batch.unionByName(spark.read.schema(batch.schema).parquet(f"{prev.path}/pending"))
     rows = batch.persist()
     try:
-        plan = plan_load(tables, initial_state=state, history=history, export_rows=rows)
-        path = f"{work_dir}/versions/{batch_id:012d}-{uuid.uuid4().hex}"
+        newest = rows.agg(F.max(F.struct("received_at", "file_name")).alias("key")).first()["key"]
+        under_way = F.lit(False) if closed or newest is None else (
+            (F.col("received_at") == F.lit(newest["received_at"])) & (F.col("file_name") == newest["file_name"]))
+        whole = rows.where(~under_way)
+        headers = whole.where("row_num = 0").select(*UPLOAD_KEY)
+        plan = plan_load(tables, initial_state=state, history=history,
+                         export_rows=whole.join(headers, list(UPLOAD_KEY), "left_semi"))
+        path = f"{work_dir}/versions/{batch_id:012d}-{closed:d}-{uuid.uuid4().hex}"
         write_load(plan, path)
+        rows.where(under_way).write.parquet(f"{path}/pending")
+        whole.join(headers, list(UPLOAD_KEY), "left_anti").write.parquet(f"{path}/unmatched")
         _mark_committed(path)
     finally:
         rows.unpersist()
-    return Version(batch_id, path)
+    return Version(batch_id, path, closed)
 
 
 def _stream_location(source: str) -> tuple[str, str | None]:
     """A file stream reads a directory: a single-file table is read through its
     parent folder, filtered to that file's name."""
-    from pyarrow import fs as pafs
-    filesystem, base = _open_target(source)
-    if filesystem.get_file_info(base).type == pafs.FileType.File:
+    filesystem, base = open_uri(resolve(source))
+    if filesystem.get_file_info(base).type == fs.FileType.File:
         parent, _, name = source.rstrip("/").rpartition("/")
         return parent, name
     return source, None
 
 
 def run_ingest(spark: SparkSession, tables: Tables, source: str, work_dir: str,
-               max_files_per_trigger: int | None = None) -> Version | None:
+               max_files_per_trigger: int | None = None, closed: bool = False) -> Version | None:
     """Drain the export stream at ``source`` and return the latest committed version.
 
+    ``closed`` says that all uploads have arrived as a whole, so the newest is
+    applied too; otherwise it waits for a later run.
+
     ``work_dir`` holds the stream checkpoint and the versions; running again
     with the same ``work_dir`` resumes where the previous run stopped.
     """
@@ -121,4 +145,7 @@ def run_ingest(spark: SparkSession, tables: Tables, source: str, work_dir: str,
     query.awaitTermination()
     if query.exception():
         raise query.exception()
-    return latest_version(work_dir)
+    last = latest_version(work_dir)
+    if closed and last and not spark.read.schema(schema).parquet(f"{last.path}/pending").isEmpty():
+        return apply_batch(tables, work_dir, spark.createDataFrame([], schema), last.batch_id, closed=True)
+    return last

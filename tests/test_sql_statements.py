@@ -20,6 +20,6 @@ def tables(request):
 def test_job_matches_sql_statements(spark, tables, name):
     path, con = tables
     df = getattr(jobs, name)(spark, path)
-    cols, expected = duck_rows(con, sql_statements.statement(name))
+    cols, expected = duck_rows(con, sql_statements.statement(name, jobs.REPORT_DATE))
     assert df.columns == cols
     assert diff(spark_rows(df), expected) == ""

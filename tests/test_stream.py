@@ -53,7 +53,7 @@ def test_restart_gives_the_uninterrupted_result(spark, staged_inbox):
     assert v1.batch_id == 1
     for p in rest:
         os.link(p, os.path.join(inbox, os.path.basename(p)))
-    final = run_ingest(spark, t, inbox, work, max_files_per_trigger=1)
+    final = run_ingest(spark, t, inbox, work, max_files_per_trigger=1, closed=True)
     assert final.batch_id == len(staged_inbox) - 1
 
     got = spark_rows(to_payload(spark.read.parquet(final.state), t.payload_columns()))
