@@ -1,6 +1,6 @@
 """Token counts of the documents in flat token files that have no index.
 
-A file is a plain sequence of 32-bit little-endian ids, with an
+A file is a plain sequence of little-endian ids of two or four bytes, with an
 end-of-document id after each document.  Blocks of a file are searched for
 that id independently, and a prefix scan over the blocks (one row each) tells
 every block how many documents ended before it and where the last one did.
@@ -17,17 +17,16 @@ from pyspark.sql import functions as F
 
 from dwellwatch.llm.files import open_file
 
-WIDTH = 4
 BLOCKS = "path string, begin long, tokens long, ends array<long>"
 
 
-def _scan(end_id: int, block_tokens: int):
+def _scan(end_id: int, block_tokens: int, width: int):
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for path, begin in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 with open_file(path) as file:
-                    data = file.read_at(block_tokens * WIDTH, begin * WIDTH)
-                ids = np.frombuffer(data, "<u4", len(data) // WIDTH)
+                    data = file.read_at(block_tokens * width, begin * width)
+                ids = np.frombuffer(data, f"<u{width}", len(data) // width)
                 yield pa.RecordBatch.from_arrays([
                     pa.array([path]), pa.array([begin]), pa.array([len(ids)]),
                     pa.array([begin + np.flatnonzero(ids == end_id)], pa.list_(pa.int64()))],
@@ -35,18 +34,20 @@ def _scan(end_id: int, block_tokens: int):
     return scan
 
 
-def count_tokens(spark: SparkSession, path: str, end_id: int, block_tokens: int = 4 << 20) -> DataFrame:
+def count_tokens(spark: SparkSession, path: str, end_id: int, block_tokens: int = 4 << 20,
+                 width: int = 4) -> DataFrame:
     """``(path, document, start, n_tokens, ended)`` for every document of the files below ``path``.
 
     ``document`` counts from 0 in each file, ``start`` is the position of the
     first id, and ``n_tokens`` leaves out the end-of-document id.  Ids after
     the last one form a document with ``ended`` false.  Two neighbouring end
-    ids enclose an empty document; an empty file has none.
+    ids enclose an empty document; an empty file has none.  ``width`` is the
+    number of bytes of an id.
     """
-    files = spark.read.format("binaryFile").load(path).select("path", F.expr(f"length div {WIDTH}").alias("size"))
+    files = spark.read.format("binaryFile").load(path).select("path", F.expr(f"length div {width}").alias("size"))
     blocks = files.where("size > 0").select("path", F.explode(F.sequence(
         F.lit(0).cast("long"), F.col("size") - 1, F.lit(block_tokens).cast("long"))).alias("begin"))
-    found = (blocks.repartition("path", "begin").mapInArrow(_scan(end_id, block_tokens), BLOCKS)
+    found = (blocks.repartition("path", "begin").mapInArrow(_scan(end_id, block_tokens, width), BLOCKS)
              .checkpoint(eager=True))
     before = Window.partitionBy("path").orderBy("begin").rowsBetween(Window.unboundedPreceding, -1)
     after = Window.partitionBy("path").orderBy("begin").rowsBetween(1, Window.unboundedFollowing)

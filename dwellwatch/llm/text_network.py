@@ -37,10 +37,14 @@ class Texts:
 class TextNetwork:
     def __init__(self, seed: int = 9):
         rng = np.random.default_rng(seed)
-        self.embeddings = rng.normal(0, 0.1, (2, BUCKETS, VECTOR)).astype(np.float32)
+        self.embeddings = rng.normal(0, 0.01, (2, BUCKETS, VECTOR)).astype(np.float32)
         self.embeddings[:, 0] = 0
         self.filters = {w: rng.normal(0, 0.5, (w, VECTOR, FILTERS)).astype(np.float32) for w in WIDTHS}
-        self.weights = rng.normal(0, 0.3, (len(WIDTHS), FILTERS)).astype(np.float32)
+        # The first component starts as evidence for label 1 (see ``_weigh_words``).
+        for part in self.filters.values():
+            part[:, 0] = 0
+            part[0, 0] = 1
+        self.weights = np.abs(rng.normal(0, 0.1, (len(WIDTHS), FILTERS))).astype(np.float32)
         self.bias = 0.0
 
     def _vectors(self, texts: Texts) -> np.ndarray:
@@ -66,17 +70,35 @@ class TextNetwork:
                 total += np.maximum(np.maximum.reduceat(answers, texts.first[:-1]), 0) @ self.weights[i]
         return total
 
-    def train(self, texts: Texts, labels: np.ndarray, epochs: int = 4, batch: int = 32, rate: float = 0.1,
-              seed: int = 9) -> None:
-        """Logistic loss, AdaGrad steps; gradients flow through the highest answers only."""
+    def train(self, texts: Texts, labels: np.ndarray, epochs: int = 4, least_steps: int = 200, batch: int = 32,
+              rate: float = 0.05, seed: int = 9) -> None:
+        """Logistic loss, AdaGrad steps; gradients flow through the highest answers only.
+
+        Few texts are gone through more often, until there were ``least_steps`` steps.
+        """
         rng = np.random.default_rng(seed)
+        self._weigh_words(texts, labels)
         squares = {"embeddings": np.zeros((2, BUCKETS), np.float32)}
-        for _ in range(epochs):
+        for _ in range(max(epochs, -(-least_steps * batch // len(labels)))):
             order = rng.permutation(len(labels))
             for at in range(0, len(order), batch):
                 chosen = order[at:at + batch]
                 self._step(texts.take(chosen), labels[chosen], rate, squares)
 
+    def _weigh_words(self, texts: Texts, labels: np.ndarray) -> None:
+        """Begin with how much more often a word is in texts of label 1 than chance has it.
+
+        The difference is set against its own spread, so a word of one or two
+        texts weighs little, and an unknown word nothing.
+        """
+        text = np.repeat(np.arange(len(labels)), np.diff(texts.first))
+        for kind in range(2):
+            pairs = np.unique(text * BUCKETS + texts.buckets[:, kind])
+            found = np.bincount(pairs % BUCKETS, minlength=BUCKETS)
+            positive = np.bincount(pairs % BUCKETS, labels[pairs // BUCKETS], minlength=BUCKETS)
+            expected = found * labels.mean()
+            self.embeddings[kind, 1:, 0] = np.clip((positive - expected) / np.sqrt(expected + 1) / 3, -3, 3)[1:]
+
     def _step(self, texts: Texts, labels: np.ndarray, rate: float, squares: dict) -> None:
         vectors, n = self._vectors(texts), len(labels)
         places, pooled = [], []

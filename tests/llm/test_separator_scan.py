@@ -15,15 +15,15 @@ def plain(ids, end):
     return out + ([(start, len(ids) - start, False)] if start < len(ids) else [])
 
 
-@pytest.mark.parametrize("block", [3, 50, 1 << 20])
-def test_matches_plain_scan(spark, tmp_path, block):
+@pytest.mark.parametrize("block, width", [(3, 4), (50, 2), (1 << 20, 4)])
+def test_matches_plain_scan(spark, tmp_path, block, width):
     rng = np.random.default_rng(2)
     files = {"a": rng.integers(0, 9, 700), "b": np.array([2]), "c": np.array([5, 2, 2, 7]), "d": np.zeros(0),
              "e": np.full(120, 512), "f": np.array([1] * 80 + [2])}
     for name, ids in files.items():
-        (tmp_path / name).write_bytes(ids.astype("<u4").tobytes())
+        (tmp_path / name).write_bytes(ids.astype(f"<u{width}").tobytes())
     got = {}
-    for r in count_tokens(spark, str(tmp_path), 2, block).orderBy("path", "document").collect():
+    for r in count_tokens(spark, str(tmp_path), 2, block, width).orderBy("path", "document").collect():
         found = got.setdefault(r["path"][-1], [])
         assert r["document"] == len(found)
         found.append((r["start"], r["n_tokens"], r["ended"]))
