@@ -23,7 +23,7 @@ from dwellwatch.llm.words import text_blocks
 
 STREAM = "doc_id long, task int, task_start long, ids array<int>"
 PIECES = ("doc_id long, start long, length long, sequence_id long, offset long, doc_tokens long, "
-          "ids array<int>")
+          "ids_crc32 long")
 
 
 def tokenize(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
@@ -47,7 +47,7 @@ def tokenize(docs: DataFrame, tokenizer_path: str, end_id: int) -> DataFrame:
         encode, STREAM)
 
 
-def _cut(window: int):
+def _cut(window: int, keep_ids: bool):
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             begin = batch.column(1).to_numpy()
@@ -61,20 +61,28 @@ def _cut(window: int):
             stop = np.minimum((begin + length)[doc], (sequence + 1) * window)
             # The pieces of a batch cover its ids in order.
             cuts = np.concatenate([[0], np.cumsum(stop - start)]).astype(np.int32)
-            yield pa.RecordBatch.from_arrays([
+            data = memoryview(ids.flatten().to_numpy().astype("<u4", copy=False)).cast("B")
+            sums = [zlib.crc32(data[4 * a:4 * b]) for a, b in zip(cuts.tolist(), cuts[1:].tolist())]
+            pieces = [
                 batch.column(0).take(pa.array(doc)), pa.array(start - begin[doc]), pa.array(stop - start),
-                pa.array(sequence), pa.array(start - sequence * window), pa.array(length[doc]),
-                pa.ListArray.from_arrays(cuts, ids.flatten())],
-                ["doc_id", "start", "length", "sequence_id", "offset", "doc_tokens", "ids"])
+                pa.array(sequence), pa.array(start - sequence * window), pa.array(length[doc]), pa.array(sums, pa.int64())]
+            names = ["doc_id", "start", "length", "sequence_id", "offset", "doc_tokens", "ids_crc32"]
+            if keep_ids:
+                pieces.append(pa.ListArray.from_arrays(cuts, ids.flatten()))
+                names.append("ids")
+            yield pa.RecordBatch.from_arrays(pieces, names)
     return cut
 
 
-def pack(docs: DataFrame, tokenizer_path: str, window: int = 4096, end_id: int = 2) -> DataFrame:
+def pack(docs: DataFrame, tokenizer_path: str, window: int = 4096, end_id: int = 2,
+         keep_ids: bool = True) -> DataFrame:
     """Cut the ids of ``docs(doc_id, text)`` into sequences of ``window`` tokens.
 
     Returns one row per piece: ``start`` counts the document's ids before it,
     ``offset`` the ids before it in sequence ``sequence_id``, ``doc_tokens``
-    all ids of the document.  Only the last sequence can be short.  A null or
+    all ids of the document, and ``ids_crc32`` is the CRC-32 of the piece's ids
+    as little-endian 32-bit numbers.  ``ids`` holds the ids themselves, unless
+    ``keep_ids`` is false.  Only the last sequence can be short.  A null or
     empty text is ``end_id`` alone; repeated rows are packed each; other
     columns are ignored; an empty table gives an empty result.
     """
@@ -85,18 +93,4 @@ def pack(docs: DataFrame, tokenizer_path: str, window: int = 4096, end_id: int =
     begins = totals.select("task", F.coalesce(F.sum("total").over(before), F.lit(0)).alias("task_begin"))
     placed = stream.join(F.broadcast(begins), "task").select(
         "doc_id", (F.col("task_begin") + F.col("task_start")).alias("begin"), "ids")
-    return placed.mapInArrow(_cut(window), PIECES)
-
-
-def piece_checksums(pieces: DataFrame) -> DataFrame:
-    """``pieces`` with the CRC-32 of their ids (little-endian, 32 bits each) instead of the ids."""
-    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            ids = batch.column(6)
-            data = memoryview(ids.flatten().to_numpy().astype("<u4")).cast("B")
-            cuts = 4 * np.concatenate([[0], np.cumsum(ids.value_lengths().to_numpy())])
-            sums = [zlib.crc32(data[a:b]) for a, b in zip(cuts, cuts[1:])]
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns[:6], pa.array(sums, pa.int64())],
-                ["doc_id", "start", "length", "sequence_id", "offset", "doc_tokens", "ids_crc32"])
-    return pieces.mapInArrow(digest, PIECES.replace("ids array<int>", "ids_crc32 long"))
+    return placed.mapInArrow(_cut(window, keep_ids), PIECES + ", ids array<int>" * keep_ids)

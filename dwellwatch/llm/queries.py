@@ -56,7 +56,7 @@ def quality_rules(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_pieces(spark: SparkSession, folder: str) -> DataFrame:
     """Pieces of documents in training sequences of 4096 tokens."""
-    return packing.piece_checksums(packing.pack(_read(spark, folder, "documents"), tokenizer_file(WORD_TOKENIZER)))
+    return packing.pack(_read(spark, folder, "documents"), tokenizer_file(WORD_TOKENIZER), keep_ids=False)
 
 
 def _predictions(scores: DataFrame, held_out: Column, threshold: float) -> DataFrame:

@@ -20,7 +20,7 @@ from dwellwatch.llm.chunks import encode_chunks, remember
 from dwellwatch.llm.words import find_words
 
 BLOCK_BYTES = 4 << 20
-KNOWN_CHUNKS = 400_000
+KNOWN_CHUNKS = 300_000
 
 # Letters of Latin-1: one code point in every normal form, with simple lower case.
 _PLAIN = re.compile("[a-zÀ-ÖØ-Þà-öø-ÿ]+")

@@ -8,7 +8,7 @@ import pytest
 import sentencepiece
 from tokenizers import Tokenizer
 
-from dwellwatch.llm.packing import pack, piece_checksums
+from dwellwatch.llm.packing import pack
 from dwellwatch.llm.pieces import decode_ids, encode_texts
 
 PIECES = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
@@ -62,12 +62,9 @@ def test_pieces_cover_every_sequence_and_document(docs, window):
 
 
 def test_checksums_and_empty_table(spark, docs):
-    ids = {(r["doc_id"], r["start"]): r["ids"] for r in pack(docs, WORDS).collect()}
-    for r in piece_checksums(pack(docs, WORDS)).collect():
-        if r["start"] == 0 and r["doc_tokens"] == r["length"]:
-            whole = ids.get((r["doc_id"], 0))
-            if len(whole) == r["length"]:
-                assert r["ids_crc32"] == zlib.crc32(np.array(whole, "<u4").tobytes())
+    for r in pack(docs, WORDS).collect():
+        assert r["ids_crc32"] == zlib.crc32(np.array(r["ids"], "<u4").tobytes())
+    assert "ids" not in pack(docs, WORDS, keep_ids=False).columns
     empty = spark.createDataFrame([], SCHEMA)
     assert pack(empty, WORDS).count() == 0
     assert encode_texts(empty, PIECES).count() == 0
