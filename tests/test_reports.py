@@ -7,6 +7,7 @@ from dwellwatch import jobs
 from dwellwatch.operators import overview, views
 from dwellwatch.plans.reports import ChaseRequest, chase_worklist_report, nightly_refresh
 from dwellwatch.sources.tables import PARCELS, Tables
+from dwellwatch.streaming.ingest import latest_version
 
 
 def panel(df, section):
@@ -60,7 +61,7 @@ def test_nightly_refresh_reports_on_the_loaded_state(spark):
     loads = panel(report, "load")
     assert len(loads) == Tables(spark, path).export_rows.select(
         "file_name", "received_at").distinct().count()
-    after = Tables(spark, path, {PARCELS: f"{run}/load/state"})
+    after = Tables(spark, path, {PARCELS: latest_version(f"{run}/load").state})
     cur = views.current_view(after.parcels, after.supervisors, after.latest, latest=after.latest)
     scope = views.regional_scope(views.active_view(cur, after.incident_rules))
     board_total = [r["n"] for r in panel(report, "board") if r["sublabel"] == "total"]
