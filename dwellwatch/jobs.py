@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dwellwatch import rules
 from dwellwatch.operators import history as hist
-from dwellwatch.operators import flow, incidents, overview, views
+from dwellwatch.operators import flow, incidents, overview, subscriptions, views
 from dwellwatch.operators import worklist as wlops
 from dwellwatch.sources.tables import Tables
 
@@ -242,6 +242,13 @@ def distinct_couriers_by_point(spark: SparkSession, folder: str, as_of: ReportDa
     return overview.distinct_couriers_by_point(_scope(_tables(spark, folder, as_of)))
 
 
+def subscribed_reports(spark: SparkSession, folder: str, requests: DataFrame,
+                       as_of: ReportDate = REPORT_DATE) -> DataFrame:
+    """Headline figures of many requests, each with its own date, mode and filters."""
+    t = _tables(spark, folder, as_of)
+    return subscriptions.subscribed_reports(_scope(t, active=False), t.incident_rules, requests, t.as_of)
+
+
 # --- history ------------------------------------------------------------------
 
 def daily_rollup(spark: SparkSession, folder: str, as_of: ReportDate = REPORT_DATE) -> DataFrame:
@@ -435,6 +442,12 @@ def purge_superseded(spark: SparkSession, folder: str) -> DataFrame:
     return _load_plan(spark, folder).replay.purged()
 
 
+def parcel_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """What each upload did to each parcel, field by field, for systems that follow the backlog."""
+    plan = _load_plan(spark, folder)
+    return plan.replay.changes(plan.payload_columns)
+
+
 def load_audit_log(spark: SparkSession, folder: str) -> DataFrame:
     """Per-upload load counters against the evolving state."""
     return _load_plan(spark, folder, materialize=True).audit()
@@ -506,6 +519,15 @@ def export_digest(spark: SparkSession, folder: str, out_dir: str | None = None,
     return rows
 
 
+def chase_messages(spark: SparkSession, folder: str, settings: DataFrame, out_dir: str | None = None,
+                   as_of: ReportDate = REPORT_DATE) -> DataFrame:
+    """Write one chase message per row of ``settings`` as a text file; return their lines."""
+    from dwellwatch.plans.exporting import message_files
+    t = _tables(spark, folder, as_of)
+    lines, _ = message_files(_queued(t), settings, t.as_of, out_dir or _export_dir(spark))
+    return lines
+
+
 # --- streaming ------------------------------------------------------------------
 
 def ingest_stream(spark: SparkSession, folder: str, work_dir: str | None = None,

@@ -8,11 +8,14 @@ to one task.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from dwellwatch import rules
 from dwellwatch.functions.dates import ColumnOrDate, as_date_column
+from dwellwatch.functions.labels import strip_text
 from dwellwatch.operators.ranking import ordered_positions
 from dwellwatch.operators.sizing import broadcast_if_small
 from dwellwatch.operators.worklist import WORKLIST_COLUMNS, chase_queues
@@ -70,9 +73,14 @@ def _as_of_stamp(as_of: ColumnOrDate) -> Column:
     return F.date_format(as_date_column(as_of), "yyyyMMdd")
 
 
+def file_name_part(text: Column) -> Column:
+    """``text`` for use inside a file name: a slash would end the name there."""
+    return F.replace(F.replace(text, F.lit("%"), F.lit("%25")), F.lit("/"), F.lit("%2F"))
+
+
 def point_csv_rows(detail: DataFrame, as_of: ColumnOrDate) -> DataFrame:
     """``point_detail`` rows with the name of the per-point CSV file they go to."""
-    name = F.concat_ws("_", F.col("queue"), F.col("point"), _as_of_stamp(as_of))
+    name = F.concat_ws("_", F.col("queue"), file_name_part(F.col("point")), _as_of_stamp(as_of))
     return detail.withColumn("file", F.concat(name, F.lit(".csv")))
 
 
@@ -101,6 +109,12 @@ def digest_file(as_of: ColumnOrDate) -> Column:
     return F.concat(F.lit(rules.DIGEST_FILE_PREFIX + "_"), _as_of_stamp(as_of), F.lit(".txt"))
 
 
+def message_file(as_of: ColumnOrDate) -> Column:
+    """Name of the text file of one of several chase messages."""
+    return F.concat(F.concat_ws("_", F.lit(rules.DIGEST_FILE_PREFIX), file_name_part(F.col("message")),
+                                _as_of_stamp(as_of)), F.lit(".txt"))
+
+
 _KEY = ("k_block", "k_point", "k_level", "k_courier", "k_section", "k_days", "k_waybill")
 
 
@@ -114,29 +128,20 @@ def _line(line: Column, block=0, point=None, level=0, courier=None, section=0,
             lit_or(waybill, "string").alias("k_waybill"), line.alias("line")]
 
 
-def courier_digest(queued: DataFrame, reply_by: str | None = None) -> DataFrame:
-    """The chase message for the courier queue as ``(line_no, line)`` rows.
+def _message_lines(rows: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Lines of the chase messages without footer, one message per value of ``by``.
 
     Points ascend and couriers ascend within a point; each courier lists its
     alert parcels first (with their alert label), a divider when it has both
-    kinds, then the others, each by dwell descending with undated last.  A
-    three-line footer closes the message; an empty queue gives the footer
-    alone.  Lines are built as rows with a composite sort key and numbered
-    with ``ordered_positions``.
+    kinds, then the others, each by dwell descending with undated last.
     """
-    reply = (reply_by or "").strip() or rules.DIGEST_DEFAULT_REPLY_BY
-    # The courier rows feed four line kinds; they are narrow, so they are
-    # checkpointed once instead of recomputing the worklist for each.
-    rows = queued.where(F.col("queue") == rules.COURIER_QUEUE).select(
-        "point", "courier", "waybill", "days_at_point", "is_alert", "alert_label",
-        "supervisor").checkpoint(eager=True)
     # The supervisor is a function of the point: grouping by it keeps the
     # aggregate hash-based.
-    per_courier = rows.groupBy("point", "courier", F.col("supervisor").alias("sup")).agg(
+    per_courier = rows.groupBy(*by, "point", "courier", F.col("supervisor").alias("sup")).agg(
         F.count(F.lit(1)).alias("n"), F.max("days_at_point").alias("m"),
         F.count_if(F.col("is_alert")).alias("n_alert"),
         F.count_if(~F.col("is_alert")).alias("n_other"))
-    per_point = per_courier.groupBy("point", "sup").agg(F.sum("n").alias("n"))
+    per_point = per_courier.groupBy(*by, "point", "sup").agg(F.sum("n").alias("n"))
 
     age = F.when(F.col("days_at_point").isNull(), F.lit(rules.DIGEST_NO_AGE)).otherwise(
         F.format_string(rules.DIGEST_AGE, F.col("days_at_point")))
@@ -144,32 +149,75 @@ def courier_digest(queued: DataFrame, reply_by: str | None = None) -> DataFrame:
         F.format_string(rules.DIGEST_MAX_DAYS, F.col("m")))
     p, c = F.col("point"), F.col("courier")
 
-    point_lines = per_point.select(*_line(
+    point_lines = per_point.select(*by, *_line(
         F.format_string(rules.DIGEST_POINT, p, F.col("n"),
                         F.coalesce(F.col("sup"), F.lit(rules.NO_SUPERVISOR))), point=p))
-    courier_lines = per_courier.select(*_line(
+    courier_lines = per_courier.select(*by, *_line(
         F.format_string(rules.DIGEST_COURIER, c, F.col("n"), max_text), point=p, level=1,
         courier=c))
-    headings = per_courier.where(F.col("n_alert") > 0).select(*_line(
+    headings = per_courier.where(F.col("n_alert") > 0).select(*by, *_line(
         F.lit(rules.DIGEST_ALERT_HEADING), point=p, level=1, courier=c, section=1))
-    alerts = rows.where(F.col("is_alert")).select(*_line(
+    alerts = rows.where(F.col("is_alert")).select(*by, *_line(
         F.format_string(rules.DIGEST_ALERT_ROW, F.col("waybill"), age, F.col("alert_label")),
         point=p, level=1, courier=c, section=2, days=F.col("days_at_point"),
         waybill=F.col("waybill")))
-    dividers = per_courier.where((F.col("n_alert") > 0) & (F.col("n_other") > 0)).select(*_line(
+    dividers = per_courier.where((F.col("n_alert") > 0) & (F.col("n_other") > 0)).select(*by, *_line(
         F.lit(rules.DIGEST_DIVIDER), point=p, level=1, courier=c, section=3))
-    others = rows.where(~F.col("is_alert")).select(*_line(
+    others = rows.where(~F.col("is_alert")).select(*by, *_line(
         F.format_string(rules.DIGEST_NORMAL_ROW, F.col("waybill"), age),
         point=p, level=1, courier=c, section=4, days=F.col("days_at_point"),
         waybill=F.col("waybill")))
-    footer_text = [rules.DIGEST_RULE, rules.DIGEST_REPLY_BY % reply, rules.DIGEST_CLOSING]
+    return (point_lines.unionByName(courier_lines).unionByName(headings).unionByName(alerts)
+            .unionByName(dividers).unionByName(others))
+
+
+def _footer_lines(messages: DataFrame, reply_by: Column, by: Sequence[str] = ()) -> DataFrame:
+    """The three closing lines of every message; a blank ``reply_by`` gives the usual hour."""
+    given = F.coalesce(strip_text(reply_by), F.lit(""))
+    reply = F.when(given == "", rules.DIGEST_DEFAULT_REPLY_BY).otherwise(given)
+    texts = [F.lit(rules.DIGEST_RULE), F.format_string(rules.DIGEST_REPLY_BY, reply), F.lit(rules.DIGEST_CLOSING)]
+    return messages.select(*by, F.inline(F.array(*[
+        F.struct(*_line(t, block=1, level=i)) for i, t in enumerate(texts)])))
+
+
+_LINE_ORDER = (F.asc, F.asc, F.asc, F.asc_nulls_first, F.asc, F.desc_nulls_last, F.asc_nulls_first)
+_MESSAGE_COLUMNS = ("point", "courier", "waybill", "days_at_point", "is_alert", "alert_label", "supervisor")
+
+
+def courier_digest(queued: DataFrame, reply_by: str | None = None) -> DataFrame:
+    """The chase message for the courier queue as ``(line_no, line)`` rows.
+
+    A three-line footer closes the message; an empty queue gives the footer
+    alone.  Lines are built as rows with a composite sort key and numbered
+    with ``ordered_positions``.
+    """
+    # The courier rows feed four line kinds; they are narrow, so they are
+    # checkpointed once instead of recomputing the worklist for each.
+    rows = queued.where(F.col("queue") == rules.COURIER_QUEUE).select(*_MESSAGE_COLUMNS).checkpoint(eager=True)
     # A global aggregate always yields exactly one row, even over an empty queue.
-    footer = rows.agg(F.count(F.lit(1)).alias("_n")).select(F.inline(F.array(*[
-        F.struct(*_line(F.lit(t), block=1, level=i)) for i, t in enumerate(footer_text)])))
-
-    lines = (point_lines.unionByName(courier_lines).unionByName(headings).unionByName(alerts)
-             .unionByName(dividers).unionByName(others).unionByName(footer))
-    order = [F.asc("k_block"), F.asc("k_point"), F.asc("k_level"), F.asc_nulls_first("k_courier"),
-             F.asc("k_section"), F.desc_nulls_last("k_days"), F.asc_nulls_first("k_waybill")]
-    numbered = ordered_positions(lines, [], order, name="line_no")
-    return numbered.select("line_no", "line")
+    footer = _footer_lines(rows.agg(F.count(F.lit(1)).alias("_n")), F.lit(reply_by or ""))
+    lines = _message_lines(rows).unionByName(footer)
+    order = [direction(k) for direction, k in zip(_LINE_ORDER, _KEY)]
+    return ordered_positions(lines, [], order, name="line_no").select("line_no", "line")
+
+
+def chase_messages(queued: DataFrame, settings: DataFrame) -> DataFrame:
+    """Several chase messages in one pass, as ``(message, line_no, line)`` rows.
+
+    ``settings`` has one row per message: its name ``message``, the
+    ``supervisors`` whose parcels it covers, ``bands`` (empty: all),
+    ``overdue_at_least`` days, ``anomalies_only`` and the ``reply_by`` text.
+    A message without any parcel left is not sent; one whose parcels are all
+    without courier is the footer alone.
+    """
+    asked = settings.withColumn("_sup", F.explode(F.array_distinct("supervisors"))).drop("supervisors")
+    rows = queued.join(asked, F.col("supervisor") == F.col("_sup")).where(
+        ((F.coalesce(F.size("bands"), F.lit(0)) <= 0) | F.array_contains("bands", F.col("band")))
+        & ((F.col("overdue_at_least") <= 0)
+           | (F.coalesce(F.col("days_overdue"), F.lit(0)) >= F.col("overdue_at_least")))
+        & (~F.col("anomalies_only") | F.coalesce(F.col("status").ilike("%anomalia%"), F.lit(False))))
+    rows = rows.select("message", "reply_by", "queue", *_MESSAGE_COLUMNS).checkpoint(eager=True)
+    footers = _footer_lines(rows.select("message", "reply_by").distinct(), F.col("reply_by"), ["message"])
+    lines = _message_lines(rows.where(F.col("queue") == rules.COURIER_QUEUE), ["message"]).unionByName(footers)
+    order = [direction(k) for direction, k in zip(_LINE_ORDER, _KEY)]
+    return ordered_positions(lines, ["message"], order, name="line_no").select("message", "line_no", "line")

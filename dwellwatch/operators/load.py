@@ -58,7 +58,7 @@ class Replay:
         """The writes without payload (a few narrow columns per write).  With
         ``materialize`` it is checkpointed once, since the purge log, the
         counters and the rollups all read it."""
-        slim = self.writes.drop("payload", "period", "row_num", "imported_at")
+        slim = self.writes.drop("payload", "_prev_payload", "period", "row_num", "imported_at")
         return slim.checkpoint(eager=True) if self.materialize else slim
 
     def upserted(self) -> DataFrame:
@@ -77,6 +77,28 @@ class Replay:
             F.col("_deleter.file_name").alias("removed_by"),
             F.col("_deleter.received_at").alias("removed_at"))
 
+    def changes(self, payload_columns: Sequence[str]) -> DataFrame:
+        """What each upload did to each parcel: inserts, updates and deletes.
+
+        ``changed`` names the payload columns that an update altered.  Rows
+        written again with the same values are no change.  A parcel that a
+        purge removed and a later upload brings back is an insert.
+        """
+        names = F.array(*[F.lit(c) for c in payload_columns])
+        absent = F.col("_prev").isNull() | F.col("_prev_deleted")
+        differing = F.filter("_names", lambda _, i: ~F.get("payload", i).eqNullSafe(F.get("_prev_payload", i)))
+        none = F.array().cast("array<string>")
+        written = (self.writes.where(F.col("_ord") > 0).withColumn("_names", names)
+                   .select(F.col("source_file").alias("file_name"), F.col("imported_at").alias("received_at"),
+                           "waybill", F.when(absent, "insert").otherwise("update").alias("change"),
+                           F.when(absent, none).otherwise(differing).alias("changed"), "payload")
+                   .where((F.col("change") == "insert") | (F.size("changed") > 0)))
+        deleted = self.purged().select(
+            F.col("removed_by").alias("file_name"), F.col("removed_at").alias("received_at"), "waybill",
+            F.lit("delete").alias("change"), none.alias("changed"),
+            F.lit(None).cast("array<string>").alias("payload"))
+        return written.unionByName(deleted)
+
     def audit(self, keyed_rows: DataFrame) -> DataFrame:
         """Per upload: accepted flag and total / new / updated / removed counters.
 
@@ -200,12 +222,14 @@ def replay(initial: DataFrame, staged: DataFrame, uploads: DataFrame,
         "_prev": F.lag("_ord").over(w),
         "_prev_date": F.lag("snapshot_date").over(w),
         "_prev_file": F.lag("source_file").over(w),
+        "_prev_payload": F.lag("payload").over(w),
     })
     resting = untouched.select(
         *STATE_COLUMNS, *fields, F.lit(0).alias("_ord"),
         F.lit(None).cast("int").alias("_next"), F.lit(None).cast("int").alias("_prev"),
         F.lit(None).cast("date").alias("_prev_date"),
-        F.lit(None).cast("string").alias("_prev_file"))
+        F.lit(None).cast("string").alias("_prev_file"),
+        F.lit(None).cast("array<string>").alias("_prev_payload"))
     writes = moving.unionByName(resting)
 
     candidates = _purge_candidates(uploads)

@@ -77,3 +77,10 @@ def digest_file(queued: DataFrame, as_of: ColumnOrDate, out_dir: str, reply_by:
                        "line")
     written = write_line_files(out, out_dir, trailing_newline=False)
     return lines, written
+
+
+def message_files(queued: DataFrame, settings: DataFrame, as_of: ColumnOrDate, out_dir: str):
+    """One UTF-8 text file per chase message of ``settings`` (see ``chase.chase_messages``)."""
+    lines = chase.chase_messages(queued, settings)
+    out = lines.select(chase.message_file(as_of).alias("file"), F.col("line_no").alias("pos"), "line")
+    return lines, write_line_files(out, out_dir, trailing_newline=False)
