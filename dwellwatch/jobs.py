@@ -432,6 +432,23 @@ def late_uploads(spark: SparkSession, folder: str) -> DataFrame:
     return exports.late_uploads(plan.inventory, plan.bindings)
 
 
+def import_workbooks(spark: SparkSession, folder: str, out_dir: str | None = None) -> DataFrame:
+    """Rows of all accepted workbooks.
+
+    The rows, the files that cannot be read and the header problems are
+    written as tables ``rows``, ``unreadable`` and ``header_problems``.
+    """
+    from dwellwatch.session import new_run_dir
+    from dwellwatch.sources import workbooks
+    from dwellwatch.sources.tables import WORKBOOK_FILES
+    t = _tables(spark, folder)
+    path = out_dir or new_run_dir(spark, "workbooks")
+    results = workbooks.import_workbooks(t.read(WORKBOOK_FILES), t.column_contract)
+    for name, table in zip(("rows", "unreadable", "header_problems"), results):
+        table.write.parquet(f"{path}/{name}")
+    return spark.read.parquet(f"{path}/rows")
+
+
 def upsert_parcels(spark: SparkSession, folder: str) -> DataFrame:
     """State after upserting every staged row in load order, before purges."""
     return _load_plan(spark, folder).replay.upserted()
@@ -547,6 +564,15 @@ def ingest_stream(spark: SparkSession, folder: str, work_dir: str | None = None,
     return views.to_payload(state, t.payload_columns())
 
 
+def alert_stream(spark: SparkSession, folder: str, work_dir: str | None = None, closed: bool = True) -> DataFrame:
+    """Parcels that an upload shows with a new alert reason; the same ``work_dir`` resumes."""
+    from dwellwatch.session import new_run_dir
+    from dwellwatch.sources.tables import EXPORT_ROWS
+    from dwellwatch.streaming.alerts import run_alerts
+    t = _tables(spark, folder)
+    return run_alerts(spark, t, t.path(EXPORT_ROWS), work_dir or new_run_dir(spark, "alerts"), closed=closed)
+
+
 # --- composite reports ------------------------------------------------------------
 
 def overview_report(spark: SparkSession, folder: str, as_of: ReportDate = REPORT_DATE,

@@ -15,6 +15,8 @@ per upload, so the binding side of that join is small and broadcast.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -70,9 +72,12 @@ def contract_entries(contract: DataFrame) -> Column:
         "position", "header", "column_name", "occurrence"))).alias("e")).scalar()
 
 
-def header_bindings(export_rows: DataFrame, contract: DataFrame) -> DataFrame:
+def header_bindings(export_rows: DataFrame, contract: DataFrame,
+                    key: Sequence[str] = UPLOAD_KEY) -> DataFrame:
     """Per upload: ``cell_index`` (0-based cell of each contract entry, NULL when
-    unbound), the contract ``entries`` and whether the upload is ``rejected``."""
+    unbound), the contract ``entries`` and whether the upload is ``rejected``.
+
+    ``key`` names the columns that tell uploads apart."""
     spec = contract_entries(contract)
     cells = F.col("cells")
     positions = F.when(F.size(cells) > 0, F.sequence(F.lit(0), F.size(cells) - 1)).otherwise(
@@ -84,21 +89,22 @@ def header_bindings(export_rows: DataFrame, contract: DataFrame) -> DataFrame:
 
     # The contract is projected as a column first: Spark evaluates subqueries
     # only outside lambda functions.
-    hdr = export_rows.where(F.col("row_num") == 0).select(*UPLOAD_KEY, "cells",
+    hdr = export_rows.where(F.col("row_num") == 0).select(*key, "cells",
                                                           spec.alias("entries"))
     bound = hdr.withColumn("cell_index", F.transform("entries", bind))
     return bound.withColumn("rejected", F.exists("cell_index", lambda i: i.isNull()))
 
 
-def resolve_headers(bindings: DataFrame) -> DataFrame:
+def resolve_headers(bindings: DataFrame, key: Sequence[str] = UPLOAD_KEY) -> DataFrame:
     """One row per upload and contract entry with the bound cell position."""
     pairs = F.transform("entries", lambda e, i: F.struct(
         e["position"].alias("position"), e["column_name"].alias("column_name"),
         F.get(F.col("cell_index"), i).alias("cell_index")))
-    return bindings.select(*UPLOAD_KEY, F.inline(pairs))
+    return bindings.select(*key, F.inline(pairs))
 
 
-def validate_headers(bindings: DataFrame, contract: DataFrame) -> DataFrame:
+def validate_headers(bindings: DataFrame, contract: DataFrame,
+                     key: Sequence[str] = UPLOAD_KEY) -> DataFrame:
     """Missing and unknown headers per upload, and whether the upload is rejected.
 
     'missing': a contract header with unbound entries (n of them); 'unknown':
@@ -108,32 +114,33 @@ def validate_headers(bindings: DataFrame, contract: DataFrame) -> DataFrame:
     """
     entries = F.transform("entries", lambda e, i: F.struct(
         e["header"].alias("header"), F.get(F.col("cell_index"), i).alias("idx")))
-    missing = (bindings.select(*UPLOAD_KEY, F.inline(entries)).where(F.col("idx").isNull())
-               .groupBy(*UPLOAD_KEY, "header").agg(F.count(F.lit(1)).cast("int").alias("n"))
+    missing = (bindings.select(*key, F.inline(entries)).where(F.col("idx").isNull())
+               .groupBy(*key, "header").agg(F.count(F.lit(1)).cast("int").alias("n"))
                .withColumn("problem", F.lit("missing")))
     known = contract.select(F.col("header").alias("_known")).distinct()
-    cells = bindings.select(*UPLOAD_KEY, F.explode("cells").alias("header"))
+    cells = bindings.select(*key, F.explode("cells").alias("header"))
     cells = cells.where(F.col("header").isNotNull() & (strip_text("header") != ""))
     unknown = (cells.join(F.broadcast(known), cells["header"] == known["_known"], "left_anti")
-               .groupBy(*UPLOAD_KEY, "header").agg(F.count(F.lit(1)).cast("int").alias("n"))
+               .groupBy(*key, "header").agg(F.count(F.lit(1)).cast("int").alias("n"))
                .withColumn("problem", F.lit("unknown")))
-    flags = bindings.select(*UPLOAD_KEY, "rejected")
-    return (missing.unionByName(unknown).join(flags, list(UPLOAD_KEY))
-            .select(*UPLOAD_KEY, "header", "problem", "n", "rejected"))
+    flags = bindings.select(*key, "rejected")
+    return (missing.unionByName(unknown).join(flags, list(key))
+            .select(*key, "header", "problem", "n", "rejected"))
 
 
 def _normalise(cell: Column) -> Column:
     return F.when(cell.isin(*rules.MISSING_TOKENS), F.lit(None).cast("string")).otherwise(cell)
 
 
-def parse_rows(export_rows: DataFrame, accepted: DataFrame) -> DataFrame:
+def parse_rows(export_rows: DataFrame, accepted: DataFrame, key: Sequence[str] = UPLOAD_KEY,
+               extra: Sequence[str] = ()) -> DataFrame:
     """Data rows of the uploads in ``accepted`` (``file_name, received_at,
     cell_index``) as 87-element payload arrays, missing tokens as NULL, with
-    the original ``cells``."""
+    the original ``cells`` and the ``extra`` columns."""
     data = export_rows.where(F.col("row_num") >= 1)
-    joined = data.join(accepted, list(UPLOAD_KEY))
+    joined = data.join(accepted, list(key))
     payload = F.transform("cell_index", lambda i: _normalise(F.get(F.col("cells"), i)))
-    return joined.select(*UPLOAD_KEY, "row_num", payload.alias("payload"), "cells")
+    return joined.select(*key, "row_num", payload.alias("payload"), "cells", *extra)
 
 
 def parse_exports(export_rows: DataFrame, bindings: DataFrame) -> DataFrame:

@@ -20,6 +20,7 @@ SUPERVISORS = "point_supervisors"
 HISTORY = "backlog_history"
 INCIDENT_RULES = "incident_rules"
 COLUMN_CONTRACT = "column_contract"
+WORKBOOK_FILES = "workbook_files"
 
 LINEAGE_COLUMNS = ("source_file", "period", "row_num", "imported_at", "snapshot_date")
 

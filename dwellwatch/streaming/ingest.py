@@ -21,10 +21,11 @@ already applied, whatever the date in their name.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dwellwatch.plans.loading import plan_load, write_load
@@ -72,12 +73,31 @@ def latest_version(work_dir: str, before: tuple[int, bool] | None = None) -> Ver
     return versions[-1] if versions else None
 
 
-def _mark_committed(path: str) -> None:
+def committed(work_dir: str, batch_id: int, closed: bool) -> Version | None:
+    """The version of a batch that was completed before, as when a stop came right after."""
+    found = [v for v in committed_versions(work_dir) if (v.batch_id, v.closed) == (batch_id, closed)]
+    return found[-1] if found else None
+
+
+def new_version(work_dir: str, batch_id: int, closed: bool) -> Version:
+    """A version still to be written; ``mark_committed`` makes it count."""
+    return Version(batch_id, f"{work_dir}/versions/{batch_id:012d}-{closed:d}-{uuid.uuid4().hex}", closed)
+
+
+def mark_committed(path: str) -> None:
     filesystem, base = open_uri(resolve(path))
     with filesystem.open_output_stream(f"{base}/{_COMMITTED}") as f:
         f.write(b"")
 
 
+def under_way(rows: DataFrame, closed: bool) -> Column:
+    """Whether a row belongs to the newest upload, which more rows may follow unless ``closed``."""
+    newest = None if closed else rows.agg(F.max(F.struct("received_at", "file_name")).alias("key")).first()["key"]
+    if newest is None:
+        return F.lit(False)
+    return (F.col("received_at") == F.lit(newest["received_at"])) & (F.col("file_name") == newest["file_name"])
+
+
 def apply_batch(tables: Tables, work_dir: str, batch: DataFrame, batch_id: int,
                 closed: bool = False) -> Version:
     """Apply the whole uploads of a batch on top of the previous committed version.
@@ -92,21 +112,19 @@ def apply_batch(tables: Tables, work_dir: str, batch: DataFrame, batch_id: int,
         batch = batch.unionByName(spark.read.schema(batch.schema).parquet(f"{prev.path}/pending"))
     rows = batch.persist()
     try:
-        newest = rows.agg(F.max(F.struct("received_at", "file_name")).alias("key")).first()["key"]
-        under_way = F.lit(False) if closed or newest is None else (
-            (F.col("received_at") == F.lit(newest["received_at"])) & (F.col("file_name") == newest["file_name"]))
-        whole = rows.where(~under_way)
+        waiting = under_way(rows, closed)
+        whole = rows.where(~waiting)
         headers = whole.where("row_num = 0").select(*UPLOAD_KEY)
         plan = plan_load(tables, initial_state=state, history=history,
                          export_rows=whole.join(headers, list(UPLOAD_KEY), "left_semi"))
-        path = f"{work_dir}/versions/{batch_id:012d}-{closed:d}-{uuid.uuid4().hex}"
-        write_load(plan, path)
-        rows.where(under_way).write.parquet(f"{path}/pending")
-        whole.join(headers, list(UPLOAD_KEY), "left_anti").write.parquet(f"{path}/unmatched")
-        _mark_committed(path)
+        version = new_version(work_dir, batch_id, closed)
+        write_load(plan, version.path)
+        rows.where(waiting).write.parquet(f"{version.path}/pending")
+        whole.join(headers, list(UPLOAD_KEY), "left_anti").write.parquet(f"{version.path}/unmatched")
+        mark_committed(version.path)
     finally:
         rows.unpersist()
-    return Version(batch_id, path, closed)
+    return version
 
 
 def _stream_location(source: str) -> tuple[str, str | None]:
@@ -120,9 +138,11 @@ def _stream_location(source: str) -> tuple[str, str | None]:
 
 
 def run_ingest(spark: SparkSession, tables: Tables, source: str, work_dir: str,
-               max_files_per_trigger: int | None = None, closed: bool = False) -> Version | None:
+               max_files_per_trigger: int | None = None, closed: bool = False,
+               apply: Callable[..., Version] = apply_batch) -> Version | None:
     """Drain the export stream at ``source`` and return the latest committed version.
 
+    ``apply`` turns each batch into a version, by default by loading it.
     ``closed`` says that all uploads have arrived as a whole, so the newest is
     applied too; otherwise it waits for a later run.
 
@@ -138,7 +158,7 @@ def run_ingest(spark: SparkSession, tables: Tables, source: str, work_dir: str,
         reader = reader.option("pathGlobFilter", name_filter)
     stream = reader.parquet(directory)
     query = (stream.writeStream
-             .foreachBatch(lambda df, bid: apply_batch(tables, work_dir, df, bid))
+             .foreachBatch(lambda df, bid: apply(tables, work_dir, df, bid))
              .option("checkpointLocation", f"{work_dir}/checkpoint")
              .trigger(availableNow=True)
              .start())
@@ -147,5 +167,5 @@ def run_ingest(spark: SparkSession, tables: Tables, source: str, work_dir: str,
         raise query.exception()
     last = latest_version(work_dir)
     if closed and last and not spark.read.schema(schema).parquet(f"{last.path}/pending").isEmpty():
-        return apply_batch(tables, work_dir, spark.createDataFrame([], schema), last.batch_id, closed=True)
+        return apply(tables, work_dir, spark.createDataFrame([], schema), last.batch_id, closed=True)
     return last
