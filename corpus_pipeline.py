@@ -16,34 +16,54 @@ from dwellwatch.llm.queries import WORD_TOKENIZER, quality_model, tokenizer_file
 from dwellwatch.sources.tables import table_path
 
 
-def _with_ids(docs: DataFrame, chosen: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose id is in ``chosen``."""
-    return docs.join(chosen.select("doc_id"), "doc_id", "left_semi").select(*docs.columns)
+def _numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` written with a number in ``_row``: ids can be null or repeated, so they do not tell rows apart."""
+    return write_and_read(docs.withColumn("_row", F.monotonically_increasing_id()), "corpus/numbered")
+
+
+def _with_numbers(rows: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The rows whose number is in ``chosen``, without it."""
+    return rows.join(chosen.select("_row"), "_row", "left_semi").drop("_row")
 
 
 def apply_quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that are no outliers among those of their language and source."""
-    return _with_ids(docs, outliers.score_quality(docs).where("kept"))
+    rows = _numbered(docs)
+    scores = outliers.score_quality(rows.withColumn("doc_id", F.col("_row")))
+    return _with_numbers(rows, scores.where("kept").withColumnRenamed("doc_id", "_row"))
 
 
 def apply_quality_model(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the quality model, fitted on the folder's labels, finds good."""
-    scores = quality.score_quality(docs, quality_model(spark, folder))
-    return _with_ids(docs, scores.where("score >= 0.7"))
+    rows = _numbered(docs)
+    scores = quality.score_quality(rows.withColumn("doc_id", F.col("_row")), quality_model(spark, folder))
+    return _with_numbers(rows, scores.where("score >= 0.7").withColumnRenamed("doc_id", "_row"))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The document with the smallest id of every group of near duplicates."""
-    return _with_ids(docs, simhash.simhash_groups(docs).where("doc_id = component_id"))
+    """The document with the smallest id of every group of near duplicates.
+
+    One row of each group stays, also when that document is there several
+    times or when no row of the group has an id.
+    """
+    rows = _numbered(docs)
+    groups = simhash.simhash_groups(rows, id_column="_row").join(rows.select("_row", "doc_id"), "_row")
+    first = groups.groupBy("component_id").agg(
+        F.coalesce(F.min_by("_row", "doc_id"), F.min("_row")).alias("_row"))
+    return _with_numbers(rows, first)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents without long passages that occur elsewhere; a character cut in two goes too."""
-    kept = substring_dedup.remove_repeats(docs).select("doc_id", F.col("kept").cast("string").alias("text"))
+    """Documents without long passages that occur elsewhere; a character cut in two goes too.
+
+    Every row stays one row; rows with the same text are copies of each other.
+    """
+    others = [c for c in docs.columns if c not in ("doc_id", "text", "n_chars")]
+    kept = substring_dedup.remove_repeats(docs, carry=others).withColumn("text", F.col("kept").cast("string"))
     whole = F.when(F.is_valid_utf8("text"), F.col("text")).otherwise(
         F.replace(F.make_valid_utf8("text"), F.lit("�"), F.lit("")))
     kept = kept.withColumn("text", whole).withColumn("n_chars", F.length("text").cast("long"))
-    return docs.drop("text", "n_chars").join(kept, "doc_id").select(*docs.columns)
+    return kept.select(*docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

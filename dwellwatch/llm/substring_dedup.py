@@ -14,12 +14,13 @@ single positions.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from dwellwatch.llm.names import Names
 from dwellwatch.llm.words import text_blocks
@@ -214,22 +215,25 @@ def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 SPANS = pa.list_(pa.struct([("start", pa.int64()), ("stop", pa.int64())]))
 
 
-def remove_repeats(docs: DataFrame, length: int = 400) -> DataFrame:
+def remove_repeats(docs: DataFrame, length: int = 400, carry: Sequence[str] = ()) -> DataFrame:
     """Remove every byte covered by a ``length``-byte string that starts elsewhere too.
 
     ``docs`` has ``doc_id`` and ``text``; the result is ``(doc_id, n_bytes,
     kept, removed)``, with the remaining UTF-8 bytes and the removed spans in
-    order.  Strings are judged on the input: all copies go, within a text as
-    well as across texts.  A null text is empty; repeated rows are copies of
-    each other; other columns are ignored; an empty table gives an empty
-    result.
+    order, and the columns named in ``carry`` before ``kept``.  Strings are
+    judged on the input: all copies go, within a text as well as across texts.
+    A null text is empty; repeated rows are copies of each other; other columns
+    are ignored; an empty table gives an empty result.
     """
     if length <= 2 << ANCHOR_POWER:
         raise ValueError(f"length must be over {2 << ANCHOR_POWER}")
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    texts = docs.select(F.col("doc_id").cast("long"), F.xxhash64(text).alias("text_key"), text.alias("text"))
+    texts = docs.select(F.col("doc_id").cast("long"), F.xxhash64(text).alias("text_key"), text.alias("text"),
+                        *carry)
     passages = repeated_passages(texts, length).groupBy(*TEXT).agg(
         F.collect_set(F.struct("start", "stop")).alias("passages"))
+    fields = StructType.fromDDL(
+        "doc_id long, n_bytes long, kept binary, removed array<struct<start:long,stop:long>>").fields
     return _join_texts(texts, passages, "left").select(
-        "doc_id", F.octet_length("text").cast("long").alias("n_bytes"), "text", "passages").mapInArrow(
-        _remove, "doc_id long, n_bytes long, kept binary, removed array<struct<start:long,stop:long>>")
+        "doc_id", F.octet_length("text").cast("long").alias("n_bytes"), *carry, "text", "passages").mapInArrow(
+        _remove, StructType([*fields[:2], *[docs.schema[c] for c in carry], *fields[2:]]))
