@@ -591,14 +591,16 @@ def chase_worklist_report(spark: SparkSession, folder: str, as_of: ReportDate =
     return report(_tables(spark, folder, as_of), new_run_dir(spark, "chase"))
 
 
-def nightly_refresh(spark: SparkSession, folder: str, work_dir: str | None = None) -> DataFrame:
+def nightly_refresh(spark: SparkSession, folder: str, work_dir: str | None = None,
+                    closed: bool = True) -> DataFrame:
     """Load the new uploads, then rebuild board, exports and digest at the load date.
 
-    The same ``work_dir`` continues from the last run.
+    The same ``work_dir`` continues from the last run.  ``closed`` says that
+    every upload has arrived as a whole; otherwise the newest waits.
     """
     from dwellwatch.plans.reports import nightly_refresh as refresh
     from dwellwatch.session import new_run_dir
-    return refresh(_tables(spark, folder, None), work_dir or new_run_dir(spark, "nightly"))
+    return refresh(_tables(spark, folder, None), work_dir or new_run_dir(spark, "nightly"), closed)
 
 
 def incremental_refresh(spark: SparkSession, folder: str, work_dir: str | None = None) -> DataFrame:

@@ -2,19 +2,22 @@
 
 A work folder keeps the state, the history and the audit of each run that
 applied something (the versions of ``streaming.ingest``).  The audits are the
-log: an upload that is in one of them, accepted or not, is skipped.
+log: an upload that is in one of them, accepted or not, is skipped.  Rows of it
+that arrive later are kept in the ``unmatched`` table of the run that finds them.
 """
 
 from __future__ import annotations
 
 from functools import reduce
 
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from dwellwatch.sources.exports import UPLOAD_KEY
+from dwellwatch.sources.storage import open_uri, resolve
 from dwellwatch.sources.tables import Tables
-from dwellwatch.streaming.ingest import Version, apply_batch, committed_versions, latest_version
+from dwellwatch.streaming.ingest import Version, apply_batch, committed_versions, latest_version, under_way
 
 RUN_COLUMNS = ("run int, offered long, skipped long, applied long, rejected long, new long, updated long, "
                "removed long, parcels long, history_days long")
@@ -26,15 +29,40 @@ def upload_log(spark: SparkSession, work_dir: str) -> DataFrame | None:
     return reduce(DataFrame.unionByName, audits) if audits else None
 
 
-def apply_new_uploads(tables: Tables, work_dir: str, offered: DataFrame) -> Version | None:
+def _late_rows(spark: SparkSession, work_dir: str, logged: DataFrame) -> DataFrame:
+    """Rows of ``logged`` uploads that no run has taken yet.
+
+    Versions without a ``taken`` table do not tell which rows they had, so
+    their uploads count as whole.
+    """
+    paths = [f"{v.path}/taken" for v in committed_versions(work_dir)]
+    paths = [p for p in paths if _exists(p)]
+    if not paths:
+        return logged.limit(0)
+    taken = spark.read.parquet(*paths)
+    known = logged.join(taken.select(*UPLOAD_KEY).distinct(), list(UPLOAD_KEY), "left_semi")
+    return known.join(taken, [*UPLOAD_KEY, "row_num"], "left_anti")
+
+
+def _exists(path: str) -> bool:
+    filesystem, base = open_uri(resolve(path))
+    return filesystem.get_file_info(base).type != fs.FileType.NotFound
+
+
+def apply_new_uploads(tables: Tables, work_dir: str, offered: DataFrame, closed: bool = True) -> Version | None:
     """Apply the uploads among the ``offered`` export rows that are not logged yet.
 
-    Returns the version written, or None if all were logged.  A run that
-    stopped before its version was complete leaves no trace and is repeated.
+    ``closed`` says that all of them have arrived as a whole; otherwise the
+    newest is left out and must be offered again.  Returns the version
+    written, or None if there was nothing new.  A run that stopped before its
+    version was complete leaves no trace and is repeated.
     """
+    offered = offered.where(~under_way(offered, closed))
     log = upload_log(tables.spark, work_dir)
     if log is not None:
-        offered = offered.join(log.select(*UPLOAD_KEY), list(UPLOAD_KEY), "left_anti")
+        keys = log.select(*UPLOAD_KEY)
+        late = _late_rows(tables.spark, work_dir, offered.join(keys, list(UPLOAD_KEY), "left_semi"))
+        offered = offered.join(keys, list(UPLOAD_KEY), "left_anti").unionByName(late)
     if offered.isEmpty():
         return None
     last = latest_version(work_dir)

@@ -152,19 +152,21 @@ def chase_worklist_report(tables: Tables, out_dir: str, request: ChaseRequest =
     return _union(panels)
 
 
-def nightly_refresh(tables: Tables, work_dir: str) -> DataFrame:
+def nightly_refresh(tables: Tables, work_dir: str, closed: bool = True) -> DataFrame:
     """Ingest the folder's new uploads, refresh history, then rebuild the board,
     the worklist exports and the digest as of the load date.
 
     ``work_dir`` lasts from run to run: uploads that an earlier run applied
-    are skipped (see ``plans.refresh``).  Returns the audit of this run's
-    uploads, the board and the chase report panels; the files of each run go
-    to a folder of their own below ``work_dir/chase``.
+    are skipped (see ``plans.refresh``).  Unless ``closed``, the newest upload
+    may still be arriving and waits for a later run.  Returns the audit of this
+    run's uploads, the number of rows that came too late for theirs (panel
+    ``unmatched``), the board and the chase report panels; the files of each run
+    go to a folder of their own below ``work_dir/chase``.
     """
     from dwellwatch.plans.refresh import apply_new_uploads, latest_version
     from dwellwatch.sources.tables import HISTORY, PARCELS
     spark = tables.spark
-    applied = apply_new_uploads(tables, f"{work_dir}/load", tables.export_rows)
+    applied = apply_new_uploads(tables, f"{work_dir}/load", tables.export_rows, closed)
     last = latest_version(f"{work_dir}/load")
     written = {PARCELS: last.state, HISTORY: last.history} if last else {}
     after = Tables(spark, tables.folder, {**tables.locations, **written})
@@ -172,7 +174,10 @@ def nightly_refresh(tables: Tables, work_dir: str) -> DataFrame:
     scope = views.regional_scope(views.active_view(cur, after.incident_rules))
     loaded = [_panel(spark.read.parquet(f"{applied.path}/audit"), "load", label="file_name",
                      sublabel=F.col("received_at").cast("string"), n="total", value="new",
-                     rank="removed")] if applied else []
+                     rank="removed"),
+              _panel(spark.read.parquet(f"{applied.path}/unmatched").groupBy("file_name", "received_at").count(),
+                     "unmatched", label="file_name", sublabel=F.col("received_at").cast("string"),
+                     n="count")] if applied else []
     panels = loaded + [
         _panel(overview.point_board(scope), "board", label="label", sublabel="panel", n="n",
                rank="rank"),

@@ -14,7 +14,8 @@ sent one after the other, so an upload is whole once a later one has begun, or
 once the caller says that nothing is under way (``closed``).  Until then its
 rows wait in the ``pending`` table of the version and move on to the next one.
 Rows that come after their upload was applied have no header row any more;
-they are kept in the ``unmatched`` table.  Uploads are applied after the ones
+they are kept in the ``unmatched`` table.  ``taken`` lists the keys of all rows
+that a version did not leave waiting.  Uploads are applied after the ones
 already applied, whatever the date in their name.
 """
 
@@ -121,6 +122,7 @@ def apply_batch(tables: Tables, work_dir: str, batch: DataFrame, batch_id: int,
         write_load(plan, version.path)
         rows.where(waiting).write.parquet(f"{version.path}/pending")
         whole.join(headers, list(UPLOAD_KEY), "left_anti").write.parquet(f"{version.path}/unmatched")
+        whole.select(*UPLOAD_KEY, "row_num").write.parquet(f"{version.path}/taken")
         mark_committed(version.path)
     finally:
         rows.unpersist()

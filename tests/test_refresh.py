@@ -5,6 +5,7 @@ import os
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from compare import diff, spark_rows
 from conftest import folder
@@ -46,3 +47,27 @@ def test_upload_split_over_files_and_restarts(spark, tmp_path):
     got = to_payload(spark.read.parquet(version.state), t.payload_columns())
     assert diff(spark_rows(got), spark_rows(jobs.load_exports(spark, path))) == ""
     assert all(spark.read.parquet(f"{v.path}/unmatched").isEmpty() for v in committed_versions(work))
+
+
+def test_upload_split_over_nightly_runs(spark, tmp_path):
+    path = folder("sf0.001")
+    t, work = Tables(spark, path), str(tmp_path / "runs")
+    newest = t.export_rows.agg(F.max(F.struct("received_at", "file_name")).alias("k")).first()["k"]
+    is_newest = (F.col("received_at") == newest["received_at"]) & (F.col("file_name") == newest["file_name"])
+    half = t.export_rows.where(~is_newest | (F.col("row_num") < 5))
+    first = apply_new_uploads(t, work, half, closed=False)
+    assert spark.read.parquet(f"{first.path}/audit").where(is_newest).isEmpty()
+    last = apply_new_uploads(t, work, t.export_rows)
+    got = to_payload(spark.read.parquet(last.state), t.payload_columns())
+    assert diff(spark_rows(got), spark_rows(jobs.load_exports(spark, path))) == ""
+    assert spark.read.parquet(f"{last.path}/unmatched").isEmpty()
+
+
+def test_rows_after_their_upload_was_logged_are_reported_once(spark, tmp_path):
+    t, work = Tables(spark, folder("sf0.001")), str(tmp_path / "runs")
+    late = (F.col("file_name") == t.export_rows.agg(F.max("file_name")).first()[0]) & (F.col("row_num") >= 5)
+    apply_new_uploads(t, work, t.export_rows.where(~late))
+    version = apply_new_uploads(t, work, t.export_rows)
+    assert diff(spark_rows(spark.read.parquet(f"{version.path}/unmatched")),
+                spark_rows(t.export_rows.where(late))) == ""
+    assert apply_new_uploads(t, work, t.export_rows) is None
