@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from itertools import chain
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
@@ -17,38 +17,43 @@ def take_ranges(values: np.ndarray, starts: np.ndarray, lengths: np.ndarray) ->
     return values[np.arange(int(lengths.sum())) + np.repeat(starts - before, lengths)]
 
 
-def encode_chunks(buffer: np.ndarray, starts: np.ndarray, first: np.ndarray,
-                  encode: Encode) -> tuple[np.ndarray, np.ndarray]:
-    """Token ids of texts whose chunks are encoded independently of each other.
+class ChunkTable:
+    """Token ids of chunks that ``encode`` treats independently of each other.
 
-    The chunks begin at ``starts`` and cover ``buffer``; text ``d`` has the
-    chunks ``first[d]`` to ``first[d + 1] - 1``.  Returns all ids (int32) and
-    the number of ids before each text, with the total at the end.
+    About the first ``limit`` distinct chunks are remembered from block to block.
     """
-    if not len(starts):
-        return np.zeros(0, np.int32), np.zeros(len(first), np.int64)
-    bounds = np.append(starts, len(buffer)).astype(np.int64)
-    chunks = pa.Array.from_buffers(pa.large_string(), len(starts), [
-        None, pa.py_buffer(bounds), pa.py_buffer(np.ascontiguousarray(buffer))]).dictionary_encode()
-    encoded = encode(chunks.dictionary.to_pylist())
-    lengths = np.fromiter(map(len, encoded), np.int64, len(encoded))
-    ids = np.fromiter(chain.from_iterable(encoded), np.int32, int(lengths.sum()))
-    places = chunks.indices.to_numpy()
-    taken = lengths[places]
-    before = np.concatenate([[0], np.cumsum(taken)])
-    return take_ranges(ids, (np.cumsum(lengths) - lengths)[places], taken), before[first]
-
-
-def remember(encode: Encode, limit: int) -> Encode:
-    """``encode`` with a memory of the first ``limit`` distinct chunks, shared by later blocks."""
-    known: dict[str, Sequence[int]] = {}
-
-    def encode_new(chunks: list[str]) -> list[Sequence[int]]:
-        found = list(map(known.get, chunks))
-        missing = [i for i, ids in enumerate(found) if ids is None]
-        for i, ids in zip(missing, encode([chunks[i] for i in missing])):
-            found[i] = ids
-            if len(known) < limit:
-                known[chunks[i]] = ids
-        return found
-    return encode_new
+
+    def __init__(self, encode: Encode, limit: int = 600_000):
+        self._encode, self._limit = encode, limit
+        self._known: dict[str, int] = {}
+        # Ids of all known chunks in a row, and where each chunk's ids begin (and the end).
+        self._ids, self._begins = np.zeros(0, np.int32), np.zeros(1, np.int64)
+
+    def encode_block(self, buffer: np.ndarray, starts: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Token ids of texts made of chunks.
+
+        The chunks begin at ``starts`` and cover ``buffer``; text ``d`` has the
+        chunks ``first[d]`` to ``first[d + 1] - 1``.  Returns all ids (int32)
+        and the number of ids before each text, with the total at the end.
+        """
+        if not len(starts):
+            return np.zeros(0, np.int32), np.zeros(len(first), np.int64)
+        bounds = np.append(starts, len(buffer)).astype(np.int64)
+        chunks = pa.Array.from_buffers(pa.large_string(), len(starts), [
+            None, pa.py_buffer(bounds), pa.py_buffer(np.ascontiguousarray(buffer))]).dictionary_encode()
+        texts = chunks.dictionary.to_numpy(zero_copy_only=False)
+        rows = np.fromiter(map(self._known.get, texts, repeat(-1)), np.int64, len(texts))
+        missing = np.flatnonzero(rows < 0)
+        new = texts[missing].tolist()
+        encoded = self._encode(new)
+        sizes = np.fromiter(map(len, encoded), np.int64, len(new))
+        ids = np.concatenate([self._ids, np.fromiter(chain.from_iterable(encoded), np.int32, int(sizes.sum()))])
+        begins = np.concatenate([self._begins, self._begins[-1] + np.cumsum(sizes)])
+        rows[missing] = len(self._begins) - 1 + np.arange(len(new))
+        if len(self._known) < self._limit:
+            self._known.update(zip(new, rows[missing].tolist()))
+            self._ids, self._begins = ids, begins
+        places = rows[chunks.indices.to_numpy()]
+        taken = begins[places + 1] - begins[places]
+        before = np.concatenate([[0], np.cumsum(taken)])
+        return take_ranges(ids, begins[places], taken), before[first]

@@ -2,8 +2,8 @@
 
 No piece of the supported models holds a white-space marker after another
 character, so a text falls into chunks (markers, then the characters up to the
-next marker) that are segmented independently.  Each block of texts segments
-every distinct chunk once with the sentencepiece library.
+next marker) that are segmented independently.  Every distinct chunk is
+segmented once with the sentencepiece library and remembered for later blocks.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from dwellwatch.llm.chunks import encode_chunks
+from dwellwatch.llm.chunks import ChunkTable
 from dwellwatch.llm.files import ship_file
 from dwellwatch.llm.words import text_blocks
 
@@ -37,7 +37,19 @@ def load_model(name: str):
     return model
 
 
-def encode_block(model, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+@lru_cache(maxsize=2)
+def load_chunks(name: str) -> ChunkTable:
+    """The table of chunks that this process has segmented with the model ``name``."""
+    model = load_model(name)
+    lone_marker = [model.piece_to_id(MARKER)]
+
+    def encode(chunks: list[str]) -> list[list[int]]:
+        ids = model.encode([chunk[1:] for chunk in chunks], num_threads=1)
+        return [found or lone_marker for found in ids]
+    return ChunkTable(encode)
+
+
+def encode_block(table: ChunkTable, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Ids of a block of texts, and where each text's ids begin."""
     sizes = np.diff(offsets)
     # Every text but an empty one gets the leading space that the library adds itself.
@@ -49,12 +61,7 @@ def encode_block(model, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarr
     opens[1:] &= buffer[:-1] != 0x20
     opens[begins[:-1][sizes > 0]] = True
     starts = np.flatnonzero(opens)
-    lone_marker = [model.piece_to_id(MARKER)]
-
-    def encode(chunks: list[str]) -> list[list[int]]:
-        ids = model.encode([chunk[1:] for chunk in chunks], num_threads=1)
-        return [found or lone_marker for found in ids]
-    return encode_chunks(buffer, starts, np.searchsorted(starts, begins), encode)
+    return table.encode_block(buffer, starts, np.searchsorted(starts, begins))
 
 
 def encode_texts(docs: DataFrame, model_path: str) -> DataFrame:
@@ -67,12 +74,12 @@ def encode_texts(docs: DataFrame, model_path: str) -> DataFrame:
     name = ship_file(docs.sparkSession, model_path)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = load_model(name)
+        table = load_chunks(name)
         for batch in batches:
             texts = pc.replace_substring(batch.column(1).cast(pa.large_string()), MARKER, " ")
             batch = pa.RecordBatch.from_arrays([batch.column(0), texts], ["doc_id", "text"])
             for rows, data, offsets in text_blocks(batch, limit=BLOCK_BYTES):
-                ids, first = encode_block(model, data, offsets)
+                ids, first = encode_block(table, data, offsets)
                 yield pa.RecordBatch.from_arrays(
                     [rows.column(0), pa.ListArray.from_arrays(first.astype(np.int32), ids)],
                     ["doc_id", "ids"])

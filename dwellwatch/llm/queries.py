@@ -7,7 +7,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dwellwatch.llm import neighbours, outliers, packing, pieces, quality, simhash, substring_dedup, toxicity
+from dwellwatch.llm import (neighbours, outliers, packing, pieces, quality, simhash, substring_dedup, token_shards,
+                            toxicity)
+from dwellwatch.session import new_run_dir
 from dwellwatch.sources.tables import table_path
 
 WORD_TOKENIZER, PIECE_MODEL = "word_bpe_49k.json", "piece_bpe_32k.model"
@@ -92,3 +94,10 @@ def piece_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     return texts.select("doc_id", F.size("ids").cast("long").alias("n_tokens"),
                         F.sha2(F.array_join("ids", ","), 256).alias("ids_sha256"),
                         F.sha2("text", 256).alias("decoded_sha256"))
+
+
+def compressed_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Place, size and checksum of every document in compressed token files, read back from them."""
+    path = new_run_dir(spark, "token-shards")
+    token_shards.write_shards(_read(spark, folder, "documents"), tokenizer_file(WORD_TOKENIZER), path)
+    return token_shards.read_shards(spark, path, keep_ids=False)

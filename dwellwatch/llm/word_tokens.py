@@ -16,11 +16,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import SparkFiles
 
-from dwellwatch.llm.chunks import encode_chunks, remember
+from dwellwatch.llm.chunks import ChunkTable
 from dwellwatch.llm.words import find_words
 
 BLOCK_BYTES = 4 << 20
-KNOWN_CHUNKS = 300_000
 
 # Letters of Latin-1: one code point in every normal form, with simple lower case.
 _PLAIN = re.compile("[a-zÀ-ÖØ-Þà-öø-ÿ]+")
@@ -41,20 +40,18 @@ class WordTokenizer:
         from tokenizers import Tokenizer
         self.library = Tokenizer.from_file(path)
         self.special = [t.content for t in self.library.get_added_tokens_decoder().values()]
-        # One object for each id keeps the remembered chunks small.
-        self._ids = list(range(self.library.get_vocab_size()))
-        self._encode = remember(self._encode_chunks, KNOWN_CHUNKS)
+        self._chunks = ChunkTable(self._encode_chunks)
 
-    def _encode_chunks(self, chunks: list[str]) -> list[tuple[int, ...]]:
-        tokenize, library, shared = self.library.model.tokenize, self.library, self._ids
+    def _encode_chunks(self, chunks: list[str]) -> list[list[int]]:
+        tokenize, library = self.library.model.tokenize, self.library
         out = []
         for chunk in map(str.rstrip, chunks):
             if _PLAIN.fullmatch(chunk):
                 if not chunk.isascii():
                     chunk = chunk.lower().encode().decode("latin-1").translate(_BYTE_LEVEL)
-                out.append(tuple([shared[t.id] for t in tokenize(chunk)]))
+                out.append([t.id for t in tokenize(chunk)])
             else:
-                out.append(tuple(library.encode(chunk, add_special_tokens=False).ids))
+                out.append(library.encode(chunk, add_special_tokens=False).ids)
         return out
 
     def encode_block(self, texts: pa.Array, data: np.ndarray,
@@ -65,7 +62,7 @@ class WordTokenizer:
         splits = np.flatnonzero(_LETTER[buffer[:-1]] & _MARK[buffer[1:]]) + 1
         starts = np.sort(np.concatenate([words.starts, splits]), kind="stable")
         text_begins = np.append(words.starts, len(buffer))[words.first]
-        ids, first = encode_chunks(buffer, starts, np.searchsorted(starts, text_begins), self._encode)
+        ids, first = self._chunks.encode_block(buffer, starts, np.searchsorted(starts, text_begins))
         return self._encode_special(texts, ids, first)
 
     def _encode_special(self, texts: pa.Array, ids: np.ndarray,
