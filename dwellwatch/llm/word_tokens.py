@@ -17,12 +17,15 @@ import pyarrow.compute as pc
 from pyspark import SparkFiles
 
 from dwellwatch.llm.chunks import ChunkTable
-from dwellwatch.llm.words import find_words
 
 BLOCK_BYTES = 4 << 20
 
 # Letters of Latin-1: one code point in every normal form, with simple lower case.
 _PLAIN = re.compile("[a-zÀ-ÖØ-Þà-öø-ÿ]+")
+# Lower case for A to Z, and one space for all white space.
+_FOLDED = np.arange(256, dtype=np.uint8)
+_FOLDED[ord("A"):ord("Z") + 1] += 32
+_FOLDED[0x09:0x0E] = 0x20
 _LETTER = np.zeros(256, bool)
 _LETTER[[*range(ord("A"), ord("Z") + 1), *range(ord("a"), ord("z") + 1)]] = True
 _MARK = np.zeros(256, bool)
@@ -33,6 +36,23 @@ _HIDDEN = [*range(0x21), *range(0x7F, 0xA1), 0xAD]
 _BYTE_LEVEL = {byte: 256 + i for i, byte in enumerate(_HIDDEN)}
 
 
+def fold_texts(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The lower-cased words of a block of texts with one space after each.
+
+    Returns them with the start of every word, and the number of words before each text.
+    """
+    folded, cuts = _FOLDED[data], np.unique(offsets[(offsets > 0) & (offsets < len(data))])
+    # Texts must not touch: the space after a word may belong to the next text.
+    cuts = np.append(cuts[(folded[cuts - 1] != 0x20) & (folded[cuts] != 0x20)], len(data))
+    folded = np.insert(folded, cuts, 0x20)
+    inside = folded != 0x20
+    opens, kept = inside.copy(), inside.copy()
+    opens[1:] &= ~inside[:-1]
+    kept[1:] |= inside[:-1]
+    first = np.searchsorted(np.flatnonzero(opens), offsets + np.searchsorted(cuts, offsets))
+    return folded[kept], np.flatnonzero(opens[kept]), first
+
+
 class WordTokenizer:
     """Encodes blocks of texts exactly as ``Tokenizer.encode`` does, without special tokens added."""
 
@@ -57,11 +77,10 @@ class WordTokenizer:
     def encode_block(self, texts: pa.Array, data: np.ndarray,
                      offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """All ids of a block, and the number of ids before each text (and after the last)."""
-        words = find_words(data, offsets, lower=True)
-        buffer = words.buffer
+        buffer, starts, first_word = fold_texts(data, offsets)
         splits = np.flatnonzero(_LETTER[buffer[:-1]] & _MARK[buffer[1:]]) + 1
-        starts = np.sort(np.concatenate([words.starts, splits]), kind="stable")
-        text_begins = np.append(words.starts, len(buffer))[words.first]
+        text_begins = np.append(starts, len(buffer))[first_word]
+        starts = np.sort(np.concatenate([starts, splits]), kind="stable")
         ids, first = self._chunks.encode_block(buffer, starts, np.searchsorted(starts, text_begins))
         return self._encode_special(texts, ids, first)
 
