@@ -85,3 +85,12 @@ def score_quality(docs: DataFrame, model: additive_model.AdditiveModel) -> DataF
                     [rows.column(0), pa.array(model.score(block_features(data, offsets)))], ["doc_id", "score"])
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
         score, "doc_id long, score double")
+
+
+def keep_good(docs: DataFrame, model: additive_model.AdditiveModel, least: float) -> DataFrame:
+    """The rows of ``docs`` whose ``text`` scores ``least`` or more, with all their columns."""
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for rows, data, offsets in text_blocks(batch):
+                yield rows.filter(pa.array(model.score(block_features(data, offsets)) >= least))
+    return docs.mapInArrow(keep, docs.schema)

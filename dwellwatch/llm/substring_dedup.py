@@ -2,9 +2,11 @@
 
 Two positions start the same ``length`` bytes exactly when the strings there
 have the same name, and names of growing length come from pairs of shorter
-names (``names.py``).  Comparing every position would take one row per byte,
-so Spark compares anchors first: in each window of ``length`` bytes the
-``2 ** ANCHOR_POWER``-byte string with the smallest name is its anchor, and
+names (``names.py``).  Names have 64 bits, so among n different strings a false
+match has a chance of about n ** 2 / 2 ** 65.  Comparing every position would
+take one row per byte, so Spark compares anchors first: in each window of
+``length`` bytes the string of a quarter to half that length with the smallest
+name is its anchor, and
 equal windows have equal anchors at equal distances.  A run of windows around
 an anchor is settled as a whole when the part common to all of them (its core)
 is unique, or when everything that they cover (its hull) is repeated.  What is
@@ -15,6 +17,7 @@ single positions.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -25,8 +28,8 @@ from pyspark.sql.types import StructType
 from dwellwatch.llm.names import Names
 from dwellwatch.llm.words import text_blocks
 
-ANCHOR_POWER = 7
-BLOCK_BYTES = 2 << 20
+#: Bytes whose names are held at once, each by some 70 bytes of memory.
+BLOCK_BYTES = 1 << 20
 #: Longest runs of window starts that are compared, after those of a whole anchor.
 RUNS = (16, 1)
 
@@ -36,6 +39,11 @@ CONTEXTS = "doc_id long, text_key long, first long, reach int, copies long, data
 PIECES = "context long, block int, low int, high int, copies long, core long, hull long"
 
 
+def anchor_power(length: int) -> int:
+    """Anchors of windows of ``length`` bytes have ``2 ** anchor_power(length)`` bytes."""
+    return length.bit_length() - 2
+
+
 def _column(batch: pa.RecordBatch, name: str) -> pa.Array:
     return batch.column(batch.schema.get_field_index(name))
 
@@ -49,10 +57,11 @@ def find_anchors(data: np.ndarray, offsets: np.ndarray, length: int) -> tuple[np
     if not windows.any():
         return tuple(np.zeros(0, np.int64) for _ in range(5))
     names = Names(data)
-    grams = names.every(ANCHOR_POWER)
+    power = anchor_power(length)
+    grams = names.every(power)
     # The lower half holds the position, so that the leftmost of equal strings wins.
     lowest = (grams & np.uint64(0xFFFFFFFF00000000)) | np.arange(len(grams), dtype=np.uint64)
-    span, width = length - (1 << ANCHOR_POWER) + 1, 1
+    span, width = length - (1 << power) + 1, 1
     while 2 * width <= span:
         lowest = np.minimum(lowest[:-width], lowest[width:])
         width *= 2
@@ -70,7 +79,16 @@ def _anchor_rows(length: int):
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for rows, data, offsets in text_blocks(batch, limit=BLOCK_BYTES):
-                at, first, last, core, hull = find_anchors(data, offsets, length)
+                if len(rows) == 1:
+                    # A long text is cut; its windows are compared one by one all the same.
+                    found = []
+                    for begin in range(0, max(len(data) - length + 1, 1), BLOCK_BYTES):
+                        part = data[begin:begin + BLOCK_BYTES + length - 1]
+                        *places, core, hull = find_anchors(part, np.array([0, len(part)]), length)
+                        found.append((*(place + begin for place in places), core, hull))
+                    at, first, last, core, hull = map(np.concatenate, zip(*found))
+                else:
+                    at, first, last, core, hull = find_anchors(data, offsets, length)
                 doc = np.searchsorted(offsets, first, side="right") - 1
                 begin, doc = offsets[doc], pa.array(doc)
                 yield pa.RecordBatch.from_arrays([
@@ -84,16 +102,15 @@ def _cut_contexts(length: int):
     """Cut the bytes that the windows of each listed run cover out of the texts."""
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
-            texts = _column(batch, "text")
-            for i, runs in enumerate(_column(batch, "runs").to_pylist()):
-                data = texts[i].as_py().encode()
-                key = (_column(batch, "doc_id")[i].as_py(), _column(batch, "text_key")[i].as_py())
-                rows += [(*key, r["first"], r["at"] - r["first"], r["copies"],
-                          data[r["first"]:r["last"] + length], r["context"]) for r in runs]
-            yield pa.RecordBatch.from_pylist(
-                [dict(zip(("doc_id", "text_key", "first", "reach", "copies", "data", "context"), r))
-                 for r in rows], CONTEXT_SCHEMA)
+            for i in range(len(batch)):
+                data = memoryview(_column(batch, "text")[i].as_buffer())
+                key = {"doc_id": _column(batch, "doc_id")[i].as_py(), "text_key": _column(batch, "text_key")[i].as_py()}
+                runs = _column(batch, "runs")[i].as_py()
+                for at in range(0, len(runs), 1000):
+                    yield pa.RecordBatch.from_pylist([{
+                        **key, "first": r["first"], "reach": r["at"] - r["first"], "copies": r["copies"],
+                        "data": bytes(data[r["first"]:r["last"] + length]), "context": r["context"]}
+                        for r in runs[at:at + 1000]], CONTEXT_SCHEMA)
     return cut
 
 
@@ -108,16 +125,12 @@ def _split(length: int, width: int, outer: int) -> Callable:
     ``outer`` is the width of the blocks listed in ``blocks``, or 0 to split
     whole contexts.
     """
-    span = length - (1 << ANCHOR_POWER) + 1
+    span = length - (1 << anchor_power(length)) + 1
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            if not len(batch):
-                continue
-            data = _column(batch, "data").cast(pa.large_binary())
-            bounds = np.frombuffer(data.buffers()[1], np.int64)[data.offset:data.offset + len(data) + 1]
-            names = Names(np.frombuffer(data.buffers()[2], np.uint8)[bounds[0]:bounds[-1]])
-            begin, starts = bounds[:-1] - bounds[0], np.diff(bounds) - length + 1
+        for batch, data, bounds in chain.from_iterable(text_blocks(b, "data", BLOCK_BYTES) for b in batches):
+            names = Names(data)
+            begin, starts = bounds[:-1], np.diff(bounds) - length + 1
             reach = _column(batch, "reach").to_numpy().astype(np.int64)
             if outer:
                 blocks = _column(batch, "blocks")
@@ -193,7 +206,7 @@ def _join_texts(texts: DataFrame, other: DataFrame, how: str) -> DataFrame:
 
 
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
+    for batch, _, _ in chain.from_iterable(text_blocks(b, "text", 4 * BLOCK_BYTES) for b in batches):
         kept, spans = [], []
         for text, passages in zip(_column(batch, "text"), _column(batch, "passages").to_pylist()):
             data, at, parts, removed = text.as_py().encode(), 0, [], []
@@ -225,8 +238,8 @@ def remove_repeats(docs: DataFrame, length: int = 400, carry: Sequence[str] = ()
     A null text is empty; repeated rows are copies of each other; other columns
     are ignored; an empty table gives an empty result.
     """
-    if length <= 2 << ANCHOR_POWER:
-        raise ValueError(f"length must be over {2 << ANCHOR_POWER}")
+    if length < 32:
+        raise ValueError("length must be 32 or more")
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     texts = docs.select(F.col("doc_id").cast("long"), F.xxhash64(text).alias("text_key"), text.alias("text"),
                         *carry)

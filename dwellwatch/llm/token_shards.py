@@ -35,7 +35,7 @@ SYMBOLS = 1 << 16
 #: A pair is worth a symbol from this number of occurrences on.
 MIN_COUNT = 8
 #: With no more free symbols than this, another round isn't worth its time.
-FEW_SYMBOLS = 512
+FEW_SYMBOLS = 2048
 _SLOT_BITS = 17
 
 
