@@ -23,7 +23,7 @@ class ChunkTable:
     About the first ``limit`` distinct chunks are remembered from block to block.
     """
 
-    def __init__(self, encode: Encode, limit: int = 1_000_000):
+    def __init__(self, encode: Encode, limit: int):
         self._encode, self._limit = encode, limit
         self._known: dict[str, int] = {}
         # Ids of all known chunks in a row, and where each chunk's ids begin (and the end).

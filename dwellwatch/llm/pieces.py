@@ -24,6 +24,7 @@ from dwellwatch.llm.words import text_blocks
 
 MARKER = "▁"
 BLOCK_BYTES = 8 << 20
+KNOWN_CHUNKS = 400_000
 
 
 @lru_cache(maxsize=2)
@@ -46,7 +47,7 @@ def load_chunks(name: str) -> ChunkTable:
     def encode(chunks: list[str]) -> list[list[int]]:
         ids = model.encode([chunk[1:] for chunk in chunks], num_threads=1)
         return [found or lone_marker for found in ids]
-    return ChunkTable(encode)
+    return ChunkTable(encode, KNOWN_CHUNKS)
 
 
 def encode_block(table: ChunkTable, data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

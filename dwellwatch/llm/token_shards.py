@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from dwellwatch.llm.chunks import take_ranges
 from dwellwatch.llm.files import ship_file
-from dwellwatch.llm.word_tokens import BLOCK_BYTES, load_tokenizer
+from dwellwatch.llm.word_tokens import load_tokenizer
 from dwellwatch.llm.words import text_blocks
 
 #: ``symbols`` and ``rules`` (two symbols each) are little-endian two-byte numbers, ``lengths`` four-byte
@@ -32,6 +32,8 @@ BLOCKS = ("shard int, block int, shard_tokens long, tokens long, vocabulary int,
           "doc_symbols array<int>, doc_tokens array<int>, symbols binary, rules binary, lengths binary")
 DOCUMENTS = "doc_id long, start long, n_tokens long, ids_crc32 long"
 SYMBOLS = 1 << 16
+#: Text behind one grammar, and distinct chunks that a task remembers.
+BLOCK_BYTES, KNOWN_CHUNKS = 4 << 20, 1_000_000
 #: A pair is worth a symbol from this number of occurrences on.
 MIN_COUNT = 8
 #: With no more free symbols than this, another round isn't worth its time.
@@ -137,7 +139,7 @@ def write_shards(docs: DataFrame, tokenizer_path: str, path: str, end_id: int =
     name = ship_file(docs.sparkSession, tokenizer_path)
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, shard, done, block = load_tokenizer(name), TaskContext.get().partitionId(), 0, 0
+        tokenizer, shard, done, block = load_tokenizer(name, KNOWN_CHUNKS), TaskContext.get().partitionId(), 0, 0
         vocabulary = tokenizer.library.get_vocab_size()
         if vocabulary >= SYMBOLS:
             raise ValueError(f"a vocabulary of {vocabulary} ids leaves no two-byte number free")

@@ -18,7 +18,8 @@ from pyspark import SparkFiles
 
 from dwellwatch.llm.chunks import ChunkTable
 
-BLOCK_BYTES = 4 << 20
+BLOCK_BYTES = 2 << 20
+KNOWN_CHUNKS = 400_000
 
 # Letters of Latin-1: one code point in every normal form, with simple lower case.
 _PLAIN = re.compile("[a-zÀ-ÖØ-Þà-öø-ÿ]+")
@@ -56,11 +57,11 @@ def fold_texts(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
 class WordTokenizer:
     """Encodes blocks of texts exactly as ``Tokenizer.encode`` does, without special tokens added."""
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, known_chunks: int = KNOWN_CHUNKS):
         from tokenizers import Tokenizer
         self.library = Tokenizer.from_file(path)
         self.special = [t.content for t in self.library.get_added_tokens_decoder().values()]
-        self._chunks = ChunkTable(self._encode_chunks)
+        self._chunks = ChunkTable(self._encode_chunks, known_chunks)
 
     def _encode_chunks(self, chunks: list[str]) -> list[list[int]]:
         tokenize, library = self.library.model.tokenize, self.library
@@ -98,6 +99,6 @@ class WordTokenizer:
 
 
 @lru_cache(maxsize=2)
-def load_tokenizer(name: str) -> WordTokenizer:
+def load_tokenizer(name: str, known_chunks: int = KNOWN_CHUNKS) -> WordTokenizer:
     """The tokenizer file that was sent to this machine under ``name``."""
-    return WordTokenizer(SparkFiles.get(name))
+    return WordTokenizer(SparkFiles.get(name), known_chunks)
