@@ -363,10 +363,10 @@ def courier_digest(spark: SparkSession, folder: str, as_of: ReportDate = REPORT_
 
 # --- loading exports ----------------------------------------------------------
 
-def _load_plan(spark: SparkSession, folder: str, materialize: bool = False):
+def _load_plan(spark: SparkSession, folder: str, materialize: bool = False, periods: DataFrame | None = None):
     """The load plan of a folder; single-output jobs skip the shared checkpoints."""
     from dwellwatch.plans.loading import plan_load
-    return plan_load(_tables(spark, folder), materialize=materialize)
+    return plan_load(_tables(spark, folder), materialize=materialize, periods=periods)
 
 
 def read_exports(spark: SparkSession, folder: str) -> DataFrame:
@@ -478,13 +478,17 @@ def history_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-def load_exports(spark: SparkSession, folder: str) -> DataFrame:
+def load_exports(spark: SparkSession, folder: str, periods: DataFrame | None = None) -> DataFrame:
     """Apply every upload in arrival order; write the next state and side outputs
-    to a new folder and return the state written there."""
+    to a new folder and return the state written there.
+
+    ``periods(file_name, received_at, typed_period)`` names the reference period
+    of uploads whose file name doesn't tell it.
+    """
     from dwellwatch.plans.loading import write_load
     from dwellwatch.session import new_run_dir
     t = _tables(spark, folder)
-    plan = _load_plan(spark, folder, materialize=True)
+    plan = _load_plan(spark, folder, materialize=True, periods=periods)
     paths = write_load(plan, new_run_dir(spark, "load"))
     state = spark.read.parquet(paths["state"])
     return views.to_payload(state, t.payload_columns())
@@ -564,6 +568,24 @@ def ingest_stream(spark: SparkSession, folder: str, work_dir: str | None = None,
     return views.to_payload(state, t.payload_columns())
 
 
+def workbook_inbox(spark: SparkSession, folder: str, work_dir: str | None = None,
+                   inbox: str | None = None) -> DataFrame:
+    """Load arriving workbooks and return the parcel state, one row per waybill.
+
+    The workbooks come from the table of workbook files, or from the ``.xlsx``
+    files in the folder ``inbox``.  The same ``work_dir`` resumes an earlier
+    run; it also keeps history, counters, unreadable files and header problems
+    (see ``streaming.inbox``).
+    """
+    from dwellwatch.session import new_run_dir
+    from dwellwatch.streaming.inbox import folder_stream, run_inbox, table_stream
+    t = _tables(spark, folder)
+    files = folder_stream(spark, inbox) if inbox else table_stream(spark, t)
+    version = run_inbox(t, files, work_dir or new_run_dir(spark, "inbox"))
+    state = spark.read.parquet(version.state) if version else t.parcels
+    return views.to_payload(state, t.payload_columns())
+
+
 def alert_stream(spark: SparkSession, folder: str, work_dir: str | None = None, closed: bool = True) -> DataFrame:
     """Parcels that an upload shows with a new alert reason; the same ``work_dir`` resumes."""
     from dwellwatch.session import new_run_dir

@@ -103,8 +103,9 @@ class Replay:
         """Per upload: accepted flag and total / new / updated / removed counters.
 
         ``keyed_rows`` counts the data rows with a waybill per upload
-        (``file_name, received_at, total``), in-file repeats included.
+        (``total`` and the columns that tell uploads apart), in-file repeats included.
         """
+        key = [c for c in keyed_rows.columns if c != "total"]
         staged = self.lifecycle.where(F.col("_ord") > 0)
         new = staged.groupBy(F.col("_ord").alias("load_order")).agg(
             F.count_if(F.col("_prev").isNull() | F.col("_prev_deleted")).cast("long").alias("new"))
@@ -112,13 +113,13 @@ class Replay:
                    .groupBy(F.col("_deleter.ord").alias("load_order"))
                    .agg(F.count(F.lit(1)).alias("removed")))
         up = self.uploads
-        out = (up.join(keyed_rows, ["file_name", "received_at"], "left")
+        out = (up.join(keyed_rows, key, "left")
                .join(new, "load_order", "left").join(removed, "load_order", "left"))
         acc = F.col("accepted")
         total = F.coalesce(F.col("total"), F.lit(0))
         newc = F.coalesce(F.col("new"), F.lit(0))
         return out.select(
-            "file_name", "received_at", "load_date", "accepted",
+            *key, "load_date", "accepted",
             F.when(acc, total).cast("long").alias("total"),
             F.when(acc, newc).cast("long").alias("new"),
             F.when(acc, total - newc).cast("long").alias("updated"),

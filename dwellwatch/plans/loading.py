@@ -9,6 +9,7 @@ folder (never in place) and returns where they are.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -38,6 +39,10 @@ class LoadPlan:
     use: every output of the load reads them, and parsing reads the raw
     cells, by far the widest input.  They are sized by the arriving uploads,
     never by the parcel state.
+
+    ``key`` names the columns that tell uploads apart.  ``periods`` has those
+    columns and ``typed_period``, at most one row for each upload: a reference
+    period that goes before the one in the file name.
     """
 
     export_rows: DataFrame
@@ -46,6 +51,8 @@ class LoadPlan:
     history: DataFrame
     payload_columns: list[str]
     materialize: bool = True
+    periods: DataFrame | None = None
+    key: Sequence[str] = exports.UPLOAD_KEY
 
     def _keep(self, df: DataFrame) -> DataFrame:
         """Checkpoint ``df`` when several outputs will read it."""
@@ -53,18 +60,18 @@ class LoadPlan:
 
     @cached_property
     def bindings(self) -> DataFrame:
-        return exports.header_bindings(self.export_rows, self.contract).checkpoint(eager=True)
+        return exports.header_bindings(self.export_rows, self.contract, self.key).checkpoint(eager=True)
 
     @cached_property
     def inventory(self) -> DataFrame:
-        return exports.uploads(self.export_rows)
+        return exports.uploads(self.export_rows, self.key)
 
     @cached_property
     def uploads(self) -> DataFrame:
         """Inventory plus ``accepted`` (a header row binding every contract entry)."""
-        flags = self.bindings.select(*exports.UPLOAD_KEY, "rejected")
-        up = (self.inventory.select(*exports.UPLOAD_KEY, "load_order", "load_date", "data_rows")
-              .join(flags, list(exports.UPLOAD_KEY), "left")
+        flags = self.bindings.select(*self.key, "rejected")
+        up = (self.inventory.select(*self.key, "load_order", "load_date", "data_rows")
+              .join(flags, list(self.key), "left")
               .withColumn("accepted", F.coalesce(~F.col("rejected"), F.lit(False)))
               .drop("rejected"))
         return up.checkpoint(eager=True)
@@ -91,26 +98,31 @@ class LoadPlan:
 
     @cached_property
     def problems(self) -> DataFrame:
-        return exports.validate_headers(self.bindings, self.contract)
+        return exports.validate_headers(self.bindings, self.contract, self.key)
 
     @cached_property
     def parsed(self) -> DataFrame:
         """Parsed data rows; the raw cells are kept only for rows without a waybill."""
         accepted = self.per_upload(self.bindings.where(~F.col("rejected")).select(
-            *exports.UPLOAD_KEY, "cell_index"))
-        rows = exports.parse_rows(self.export_rows, accepted)
+            *self.key, "cell_index"))
+        rows = exports.parse_rows(self.export_rows, accepted, self.key)
         rows = rows.withColumn("cells", F.when(~exports.has_waybill(), F.col("cells")))
         return self._keep(rows)
 
     @cached_property
     def quarantine(self) -> DataFrame:
-        return exports.quarantine(self.parsed)
+        return exports.quarantine(self.parsed, self.key)
 
     @cached_property
     def staged(self) -> DataFrame:
         """Staged rows with the load order of their upload."""
-        orders = self.per_upload(self.uploads.select(*exports.UPLOAD_KEY, "load_order"))
-        return self._keep(exports.staged_batch(self.parsed).join(orders, list(exports.UPLOAD_KEY)))
+        orders = self.per_upload(self.uploads.select(*self.key, "load_order"))
+        rows = exports.staged_batch(self.parsed, self.key).join(orders, list(self.key))
+        if self.periods is not None:
+            typed = self.per_upload(self.periods.select(*self.key, "typed_period"))
+            rows = rows.join(typed, list(self.key), "left").withColumn(
+                "period", F.coalesce("typed_period", "period")).drop("typed_period")
+        return self._keep(rows)
 
     @cached_property
     def replay(self) -> loadops.Replay:
@@ -120,7 +132,7 @@ class LoadPlan:
                               staged_rows_bound=self.uploaded_rows)
 
     def keyed_rows(self) -> DataFrame:
-        return (self.parsed.where(exports.has_waybill()).groupBy(*exports.UPLOAD_KEY)
+        return (self.parsed.where(exports.has_waybill()).groupBy(*self.key)
                 .agg(F.count(F.lit(1)).alias("total")))
 
     def audit(self) -> DataFrame:
@@ -132,13 +144,15 @@ class LoadPlan:
 
 def plan_load(tables: Tables, initial_state: DataFrame | None = None,
               history: DataFrame | None = None, export_rows: DataFrame | None = None,
-              materialize: bool = True) -> LoadPlan:
+              materialize: bool = True, periods: DataFrame | None = None,
+              key: Sequence[str] = exports.UPLOAD_KEY) -> LoadPlan:
     """Plan a load of a folder's ``export_rows`` onto its parcel state.
 
     ``initial_state`` (parcel-table layout), ``history`` and ``export_rows``
     override the folder's own tables, e.g. for one micro-batch of a stream.
     ``materialize`` checkpoints the parsed rows and the replay lifecycle,
     which pays off when several outputs are produced from one plan.
+    ``periods`` and ``key``: see ``LoadPlan``.
     """
     cols = tables.payload_columns()
     parcels = initial_state if initial_state is not None else tables.parcels
@@ -147,7 +161,7 @@ def plan_load(tables: Tables, initial_state: DataFrame | None = None,
         contract=tables.column_contract,
         initial=to_payload(parcels, cols),
         history=history if history is not None else tables.history,
-        payload_columns=cols, materialize=materialize)
+        payload_columns=cols, materialize=materialize, periods=periods, key=key)
 
 
 def write_load(plan: LoadPlan, out_dir: str, mode: str = "errorifexists") -> dict[str, str]:

@@ -49,11 +49,13 @@ def _exists(path: str) -> bool:
     return filesystem.get_file_info(base).type != fs.FileType.NotFound
 
 
-def apply_new_uploads(tables: Tables, work_dir: str, offered: DataFrame, closed: bool = True) -> Version | None:
+def apply_new_uploads(tables: Tables, work_dir: str, offered: DataFrame, closed: bool = True,
+                      periods: DataFrame | None = None) -> Version | None:
     """Apply the uploads among the ``offered`` export rows that are not logged yet.
 
     ``closed`` says that all of them have arrived as a whole; otherwise the
-    newest is left out and must be offered again.  Returns the version
+    newest is left out and must be offered again.  ``periods`` has typed
+    reference periods of uploads (see ``plans.loading.LoadPlan``).  Returns the version
     written, or None if there was nothing new.  A run that stopped before its
     version was complete leaves no trace and is repeated.
     """
@@ -66,7 +68,7 @@ def apply_new_uploads(tables: Tables, work_dir: str, offered: DataFrame, closed:
     if offered.isEmpty():
         return None
     last = latest_version(work_dir)
-    return apply_batch(tables, work_dir, offered, last.batch_id + 1 if last else 0, closed=True)
+    return apply_batch(tables, work_dir, offered, last.batch_id + 1 if last else 0, closed=True, periods=periods)
 
 
 def incremental_refresh(tables: Tables, work_dir: str) -> DataFrame:

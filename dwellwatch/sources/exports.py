@@ -45,20 +45,20 @@ def period_from_filename(name: Column | str) -> Column:
                       F.regexp_replace(n, r"\.[^.]*$", ""))
 
 
-def uploads(export_rows: DataFrame) -> DataFrame:
+def uploads(export_rows: DataFrame, key: Sequence[str] = UPLOAD_KEY) -> DataFrame:
     """One row per upload in load order with its sizes.
 
-    ``load_order`` ranks uploads by arrival time, then file name; the ranking
-    runs over the per-upload aggregate (one row per upload).
+    ``load_order`` ranks uploads by arrival time, then file name, then the rest
+    of ``key``; the ranking runs over the per-upload aggregate (one row per upload).
     """
-    inv = export_rows.groupBy(*UPLOAD_KEY).agg(
+    inv = export_rows.groupBy(*key).agg(
         F.max(F.when(F.col("row_num") == 0, F.size("cells"))).alias("header_cells"),
         F.count_if(F.col("row_num") >= 1).cast("long").alias("data_rows"),
         F.coalesce(F.max(F.when(F.col("row_num") >= 1, F.size("cells"))), F.lit(0))
          .alias("max_width"))
-    order = Window.orderBy("received_at", "file_name")
+    order = Window.orderBy("received_at", "file_name", *[c for c in key if c not in UPLOAD_KEY])
     return inv.select(
-        *UPLOAD_KEY, F.row_number().over(order).alias("load_order"),
+        *key, F.row_number().over(order).alias("load_order"),
         F.to_date("received_at").alias("load_date"), "header_cells", "data_rows", "max_width")
 
 
@@ -159,7 +159,7 @@ def has_waybill() -> Column:
     return wb.isNotNull() & (wb != "")
 
 
-def staged_batch(parsed: DataFrame) -> DataFrame:
+def staged_batch(parsed: DataFrame, key: Sequence[str] = UPLOAD_KEY) -> DataFrame:
     """Keyed rows of every accepted upload, one per upload and waybill, with lineage.
 
     Inside an upload the row with the highest row number wins.  The window
@@ -167,10 +167,10 @@ def staged_batch(parsed: DataFrame) -> DataFrame:
     ``rn = 1`` limit before the shuffle.
     """
     keyed = parsed.where(has_waybill()).withColumn("waybill", F.col("payload")[0])
-    last = Window.partitionBy(*UPLOAD_KEY, "waybill").orderBy(F.desc("row_num"))
+    last = Window.partitionBy(*key, "waybill").orderBy(F.desc("row_num"))
     kept = keyed.withColumn("_rn", F.row_number().over(last)).where(F.col("_rn") == 1)
     return kept.select(
-        *UPLOAD_KEY, "waybill", "payload",
+        *key, "waybill", "payload",
         F.col("file_name").alias("source_file"),
         period_from_filename("file_name").alias("period"),
         "row_num",
@@ -178,10 +178,10 @@ def staged_batch(parsed: DataFrame) -> DataFrame:
         F.to_date("received_at").alias("snapshot_date"))
 
 
-def quarantine(parsed: DataFrame) -> DataFrame:
+def quarantine(parsed: DataFrame, key: Sequence[str] = UPLOAD_KEY) -> DataFrame:
     """Data rows of accepted uploads that cannot be keyed, with their original cells."""
     return parsed.where(~has_waybill()).select(
-        *UPLOAD_KEY, "row_num", F.lit("missing waybill").alias("problem"), "cells")
+        *key, "row_num", F.lit("missing waybill").alias("problem"), "cells")
 
 
 def load_preview(parsed: DataFrame, inventory: DataFrame, columns: list[str],

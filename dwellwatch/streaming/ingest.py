@@ -100,10 +100,11 @@ def under_way(rows: DataFrame, closed: bool) -> Column:
 
 
 def apply_batch(tables: Tables, work_dir: str, batch: DataFrame, batch_id: int,
-                closed: bool = False) -> Version:
+                closed: bool = False, periods: DataFrame | None = None) -> Version:
     """Apply the whole uploads of a batch on top of the previous committed version.
 
-    ``closed`` applies all rows at hand, waiting ones included.
+    ``closed`` applies all rows at hand, waiting ones included.  ``periods``
+    has typed reference periods of uploads (see ``plans.loading.LoadPlan``).
     """
     spark = batch.sparkSession
     prev = latest_version(work_dir, before=(batch_id, closed))
@@ -117,7 +118,7 @@ def apply_batch(tables: Tables, work_dir: str, batch: DataFrame, batch_id: int,
         whole = rows.where(~waiting)
         headers = whole.where("row_num = 0").select(*UPLOAD_KEY)
         plan = plan_load(tables, initial_state=state, history=history,
-                         export_rows=whole.join(headers, list(UPLOAD_KEY), "left_semi"))
+                         export_rows=whole.join(headers, list(UPLOAD_KEY), "left_semi"), periods=periods)
         version = new_version(work_dir, batch_id, closed)
         write_load(plan, version.path)
         rows.where(waiting).write.parquet(f"{version.path}/pending")
@@ -129,7 +130,7 @@ def apply_batch(tables: Tables, work_dir: str, batch: DataFrame, batch_id: int,
     return version
 
 
-def _stream_location(source: str) -> tuple[str, str | None]:
+def stream_location(source: str) -> tuple[str, str | None]:
     """A file stream reads a directory: a single-file table is read through its
     parent folder, filtered to that file's name."""
     filesystem, base = open_uri(resolve(source))
@@ -155,7 +156,7 @@ def run_ingest(spark: SparkSession, tables: Tables, source: str, work_dir: str,
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    directory, name_filter = _stream_location(source)
+    directory, name_filter = stream_location(source)
     if name_filter:
         reader = reader.option("pathGlobFilter", name_filter)
     stream = reader.parquet(directory)

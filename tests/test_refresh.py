@@ -65,7 +65,9 @@ def test_upload_split_over_nightly_runs(spark, tmp_path):
 
 def test_rows_after_their_upload_was_logged_are_reported_once(spark, tmp_path):
     t, work = Tables(spark, folder("sf0.001")), str(tmp_path / "runs")
-    late = (F.col("file_name") == t.export_rows.agg(F.max("file_name")).first()[0]) & (F.col("row_num") >= 5)
+    largest = t.export_rows.groupBy("file_name", "received_at").count().orderBy(F.desc("count")).first()
+    late = ((F.col("file_name") == largest["file_name"]) & (F.col("received_at") == largest["received_at"])
+            & (F.col("row_num") > largest["count"] // 2))
     apply_new_uploads(t, work, t.export_rows.where(~late))
     version = apply_new_uploads(t, work, t.export_rows)
     assert diff(spark_rows(spark.read.parquet(f"{version.path}/unmatched")),
