@@ -8,6 +8,7 @@ every block how many documents ended before it and where the last one did.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -15,7 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from dwellwatch.llm.files import open_file
+from dwellwatch.llm.files import open_file, write_and_read
+from dwellwatch.sources.storage import open_uri, resolve
 
 BLOCKS = "path string, begin long, tokens long, ends array<long>"
 
@@ -65,3 +67,39 @@ def count_tokens(spark: SparkSession, path: str, end_id: int, block_tokens: int
     return placed.select("path", "documents", "starts", F.posexplode("ends").alias("place", "end")).select(
         "path", (F.col("documents") + F.col("place")).alias("document"), F.get("starts", "place").alias("start"),
         (F.col("end.stop") - F.get("starts", "place")).alias("n_tokens"), "end.ended")
+
+
+def _write(folder: str, end_id: int, width: int):
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # A repeated attempt writes a file of its own, so the rows that Spark keeps name whole files.
+        filesystem, base = open_uri(folder)
+        filesystem.create_dir(base)
+        name, document = f"{uuid.uuid4().hex}.ids", 0
+        with filesystem.open_output_stream(f"{base}/{name}") as file:
+            for batch in batches:
+                ids = batch.column(1)
+                bounds = ids.value_lengths().fill_null(0).to_numpy().cumsum()
+                file.write(np.insert(ids.flatten().to_numpy(), bounds, end_id).astype(f"<u{width}").tobytes())
+                yield pa.RecordBatch.from_arrays(
+                    [batch.column(0), pa.array([name] * len(batch), pa.string()),
+                     pa.array(np.arange(document, document + len(batch)))], ["doc_id", "file", "document"])
+                document += len(batch)
+    return write
+
+
+def write_token_files(encoded: DataFrame, path: str, end_id: int, width: int = 4) -> DataFrame:
+    """Write the ids of ``encoded(doc_id, ids)`` as flat files below the new folder ``path``.
+
+    Returns ``(doc_id, file, document)``: where each document went, recorded in
+    the pass that wrote it.  Files that it doesn't name come from attempts that
+    failed.  Null ids are none; an empty table gives no rows.
+    """
+    return write_and_read(encoded.select("doc_id", "ids").mapInArrow(
+        _write(resolve(path), end_id, width), "doc_id long, file string, document long"), "token-places")
+
+
+def count_document_tokens(places: DataFrame, path: str, end_id: int, width: int = 4) -> DataFrame:
+    """``(doc_id, n_tokens, file, document, start)`` of the documents that ``write_token_files`` wrote to ``path``."""
+    found = count_tokens(places.sparkSession, path, end_id, width=width)
+    found = found.withColumn("file", F.element_at(F.split("path", "/"), -1))
+    return places.join(found, ["file", "document"]).select("doc_id", "n_tokens", "file", "document", "start")

@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from dwellwatch.llm import separator_scan
 from dwellwatch.llm.separator_scan import count_tokens
 
 
@@ -28,3 +29,18 @@ def test_matches_plain_scan(spark, tmp_path, block, width):
         assert r["document"] == len(found)
         found.append((r["start"], r["n_tokens"], r["ended"]))
     assert got == {name: plain(ids.tolist(), 2) for name, ids in files.items() if len(ids)}
+
+
+def test_counts_lead_back_to_documents(spark, tmp_path):
+    """Made-up ids; the scan is cut differently between writing and counting."""
+    rows = [(i, [7] * (i % 5)) for i in range(300)] + [(3, [1, 1]), (None, None)]
+    path = str(tmp_path / "ids")
+    encoded = spark.createDataFrame(rows, "doc_id long, ids array<int>").repartition(7)
+    places = separator_scan.write_token_files(encoded, path, end_id=9, width=2)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "100")
+    try:
+        got = separator_scan.count_document_tokens(places, path, end_id=9, width=2).collect()
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert sorted((str(r["doc_id"]), r["n_tokens"]) for r in got) == sorted((str(i), len(x or [])) for i, x in rows)
