@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 from dwellwatch import rules
 from dwellwatch.functions.labels import dwell_band
 from dwellwatch.functions.dates import days_since
-from dwellwatch.operators.history import HISTORY_COLUMNS, rollup_columns, upsert_history
+from dwellwatch.operators.history import HISTORY_COLUMNS, upsert_history
 from dwellwatch.sources.tables import LINEAGE_COLUMNS
 
 STATE_COLUMNS = ("waybill", "payload", *LINEAGE_COLUMNS)
@@ -125,46 +125,57 @@ class Replay:
             F.when(acc, total - newc).cast("long").alias("updated"),
             F.when(acc, F.coalesce(F.col("removed"), F.lit(0))).cast("long").alias("removed"))
 
+    def _latest_dates(self, accepted: DataFrame) -> DataFrame:
+        """``(load_order, load_date, snapshot_date)``: latest date in the state after each accepted upload.
+
+        A running sum per date tells between which uploads the state has rows
+        of it.  There are few dates, so this table grows in line with uploads.
+        """
+        by_date = Window.partitionBy("snapshot_date").orderBy("at")
+        last = self.uploads.agg(F.max("load_order")).scalar()
+        alive = (_steps(self.lifecycle.select("snapshot_date", "_ord", "_end"))
+                 .groupBy("snapshot_date", "at").agg(F.sum("sign").alias("n")).withColumn("last", last)
+                 .select("snapshot_date", "at", F.sum("n").over(by_date).alias("alive"),
+                         (F.coalesce(F.lead("at").over(by_date) - 1, "last")).alias("until")).where("alive > 0"))
+        orders = alive.select("snapshot_date", F.explode(F.sequence("at", "until")).alias("load_order"))
+        latest = orders.groupBy("load_order").agg(F.max("snapshot_date").alias("snapshot_date"))
+        return latest.join(accepted.select("load_order", "load_date"), "load_order")
+
     def rollups(self, states: Sequence[str] = rules.REGION_STATES) -> DataFrame:
         """The regional daily rollup of the state after each accepted upload.
 
-        The state after upload j reports its latest snapshot date M_j, as of
-        j's load date.  M_j comes from the alive counts per date, which are
-        aggregated from the writes' lifetimes (a table of one row per date,
-        start and end, i.e. sized by uploads and dates, never by parcels).
-        The rollup rows are the writes dated M_j alive at j; each write is
-        alive at the few uploads between its start and its end.
+        The state after an upload reports its latest snapshot date, as of the
+        upload's load date.  A row version is added where it starts and taken
+        off where it ends; running sums over the upload order then give the
+        figures after every upload.
         """
-        ups = self.uploads.where(F.col("accepted"))
-        accepted_orders = ups.agg(F.coalesce(F.array_sort(F.collect_list("load_order")),
-                                             F.array().cast("array<int>"))).scalar()
-        end = F.col("_end")
-        spans = self.lifecycle.groupBy("snapshot_date", "_ord", "_end").agg(
-            F.count(F.lit(1)).alias("_n")).withColumn("_accepted", accepted_orders)
-        alive_at = F.filter("_accepted", lambda j: (j >= F.col("_ord")) & (
-            end.isNull() | (j < end)))
-        per_upload = (spans.select("snapshot_date", "_n", F.explode(alive_at).alias("load_order"))
-                      .groupBy("load_order", "snapshot_date").agg(F.sum("_n").alias("_alive"))
-                      .where(F.col("_alive") > 0)
-                      .groupBy("load_order").agg(F.max("snapshot_date").alias("_latest")))
-        targets = per_upload.join(ups.select("load_order", "load_date"), "load_order")
+        asked = self._latest_dates(self.uploads.where(F.col("accepted"))).checkpoint(eager=True)
+        days = asked.select("snapshot_date", "load_date").distinct()
         if self.broadcast_uploads:
-            targets = F.broadcast(targets)
-        slim = self.lifecycle.where(F.col("_point_state").isin(*states)).select(
-            "snapshot_date", "_ord", "_end", F.col("_inbound_at").alias("inbound_at"),
-            F.col("_last_scan_at").alias("last_scan_at"))
-        rows = slim.join(targets, slim["snapshot_date"] == targets["_latest"]).where(
-            (F.col("_ord") <= F.col("load_order"))
-            & (F.col("_end").isNull() | (F.col("load_order") < F.col("_end"))))
-        inbound = F.col("inbound_at")
+            days = F.broadcast(days)
+        rows = self.lifecycle.where(F.col("_point_state").isin(*states)).join(days, "snapshot_date")
+        inbound = F.col("_inbound_at")
         aged = rows.select(
-            "load_order", "snapshot_date",
+            "snapshot_date", "load_date", "_ord", "_end",
             F.when(inbound.startswith("--"), F.lit(None).cast("int"))
              .otherwise(days_since(inbound, F.col("load_date"))).alias("days_at_point"),
-            days_since("last_scan_at", F.col("load_date")).alias("days_idle"))
-        aged = aged.withColumn("band", dwell_band("days_at_point"))
-        return aged.groupBy("load_order", "snapshot_date").agg(*rollup_columns()).select(
-            "load_order", *HISTORY_COLUMNS)
+            days_since("_last_scan_at", F.col("load_date")).alias("days_idle"))
+        band = dwell_band("days_at_point")
+        figures = {"total": F.lit(1), **{c: (band == b).cast("int") for c, b in zip(rules.BAND_COLUMNS, rules.DWELL_BANDS)}}
+        for c in ("days_at_point", "days_idle"):
+            figures |= {f"sum_{c}": F.col(c), f"n_{c}": F.col(c).isNotNull().cast("int")}
+        day = ("snapshot_date", "load_date")
+        changes = _steps(aged.withColumns(figures)).groupBy(*day, "at").agg(
+            *[F.coalesce(F.sum(F.col("sign") * F.col(c)), F.lit(0)).alias(c) for c in figures])
+        points = changes.withColumn("asked", F.lit(False)).unionByName(asked.select(
+            *day, F.col("load_order").alias("at"), *[F.lit(0).cast("long").alias(c) for c in figures],
+            F.lit(True).alias("asked")))
+        # Rows of one upload count together, the question included.
+        so_far = Window.partitionBy(*day).orderBy("at").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+        found = points.select(*day, "at", "asked", *[F.sum(c).over(so_far).alias(c) for c in figures]).where(
+            "asked and total > 0")
+        means = {f"avg_{c}": F.try_divide(f"sum_{c}", f"n_{c}") for c in ("days_at_point", "days_idle")}
+        return found.withColumns(means).select(F.col("at").alias("load_order"), *HISTORY_COLUMNS)
 
     def refreshed_history(self, history: DataFrame) -> DataFrame:
         """History after all uploads: each rollup replaces its date's row, the
@@ -175,6 +186,13 @@ class Replay:
         return upsert_history(history, last.select("snapshot_date", "_h.*"))
 
 
+def _steps(writes: DataFrame) -> DataFrame:
+    """Every write twice: with ``sign`` 1 ``at`` the upload where it starts, and -1 where it ends."""
+    steps = F.array(F.struct(F.col("_ord").alias("at"), F.lit(1).alias("sign")),
+                    F.struct(F.col("_end").alias("at"), F.lit(-1).alias("sign")))
+    return writes.select("*", F.inline(steps)).where("at is not null")
+
+
 def _purge_candidates(uploads: DataFrame) -> Column:
     """Map load date -> accepted uploads of that day ``(ord, file_name, received_at)``
     in load order, as a scalar subquery (one small entry per upload)."""
