@@ -17,8 +17,9 @@ whole state.  Instead the sequence is evaluated in closed form:
 
 All of this is one shuffle by waybill of the uploaded rows and of the state
 rows they replace (a window ordered by upload order) plus expressions; the
-rest of the state is not shuffled, and the per-day list of uploads that may
-purge is a scalar subquery holding one small entry per upload.
+rest of the state is not shuffled.  Which upload would purge a row is one number
+per upload (per day for rows of the initial state), so a row never looks through
+a list of uploads.
 """
 
 from __future__ import annotations
@@ -193,13 +194,21 @@ def _steps(writes: DataFrame) -> DataFrame:
     return writes.select("*", F.inline(steps)).where("at is not null")
 
 
-def _purge_candidates(uploads: DataFrame) -> Column:
-    """Map load date -> accepted uploads of that day ``(ord, file_name, received_at)``
-    in load order, as a scalar subquery (one small entry per upload)."""
-    per_day = (uploads.where(F.col("accepted")).groupBy("load_date").agg(
-        F.array_sort(F.collect_list(F.struct(
-            F.col("load_order").alias("ord"), "file_name", "received_at"))).alias("ups")))
-    return per_day.agg(F.map_from_entries(F.collect_list(F.struct("load_date", "ups")))).scalar()
+def _purgers(uploads: DataFrame) -> DataFrame:
+    """Per accepted upload, as ``(load_order, load_date, upload, purger)``: the next one that day from another file."""
+    day = Window.partitionBy("load_date").orderBy("load_order")
+    upload = F.struct(F.col("load_order").alias("ord"), "file_name", "received_at")
+    own = uploads.where(F.col("accepted")).select("load_order", "load_date", "file_name", upload.alias("upload"))
+    change = F.when(F.col("file_name") != F.lead("file_name").over(day), F.lead("upload").over(day))
+    ahead = day.rowsBetween(Window.currentRow, Window.unboundedFollowing)
+    return own.withColumn("_change", change).select(
+        "load_order", "load_date", "upload", F.first("_change", ignorenulls=True).over(ahead).alias("purger"))
+
+
+def _first_purgers(purgers: DataFrame) -> Column:
+    """Map load date -> its first upload and that upload's purger, as a scalar subquery (one entry per day)."""
+    days = purgers.groupBy("load_date").agg(F.min_by(F.struct("upload", "purger"), "load_order").alias("first"))
+    return days.agg(F.map_from_entries(F.collect_list(F.struct("load_date", "first")))).scalar()
 
 
 # Payload fields the history rollup reads, kept as columns so that plans
@@ -233,41 +242,35 @@ def replay(initial: DataFrame, staged: DataFrame, uploads: DataFrame,
     touched = initial.join(keys, initial["waybill"] == keys["_key"], "left_semi")
     untouched = initial.join(keys, initial["waybill"] == keys["_key"], "left_anti")
 
-    moving = touched.select(*STATE_COLUMNS, *fields, F.lit(0).alias("_ord")).unionByName(
-        staged.select(*STATE_COLUMNS, *fields, F.col("load_order").alias("_ord")))
+    # The upload that would purge a row, unless the row is written again before.
+    purgers = _purgers(uploads)
+    per_upload = purgers.select("load_order", F.col("purger").alias("_purger"))
+    if broadcast_uploads:
+        per_upload = F.broadcast(per_upload)
+    first = F.try_element_at(_first_purgers(purgers), F.col("snapshot_date"))
+    touched, untouched = (rows.withColumn("_first", first).withColumn("_purger", F.when(
+        F.col("_first.upload.file_name") != F.col("source_file"), F.col("_first.upload")).otherwise(
+        F.col("_first.purger"))) for rows in (touched, untouched))
+    moving = touched.select(*STATE_COLUMNS, *fields, "_purger", F.lit(0).alias("_ord")).unionByName(
+        staged.join(per_upload, "load_order").select(
+            *STATE_COLUMNS, *fields, "_purger", F.col("load_order").alias("_ord")))
     w = Window.partitionBy("waybill").orderBy("_ord")
     moving = moving.withColumns({
         "_next": F.lead("_ord").over(w),
         "_prev": F.lag("_ord").over(w),
-        "_prev_date": F.lag("snapshot_date").over(w),
-        "_prev_file": F.lag("source_file").over(w),
+        "_prev_purged": F.lag("_purger.ord").over(w),
         "_prev_payload": F.lag("payload").over(w),
     })
     resting = untouched.select(
-        *STATE_COLUMNS, *fields, F.lit(0).alias("_ord"),
+        *STATE_COLUMNS, *fields, "_purger", F.lit(0).alias("_ord"),
         F.lit(None).cast("int").alias("_next"), F.lit(None).cast("int").alias("_prev"),
-        F.lit(None).cast("date").alias("_prev_date"),
-        F.lit(None).cast("string").alias("_prev_file"),
+        F.lit(None).cast("int").alias("_prev_purged"),
         F.lit(None).cast("array<string>").alias("_prev_payload"))
     writes = moving.unionByName(resting)
 
-    candidates = _purge_candidates(uploads)
-    # Only the write's own day (and its predecessor's) of the per-day upload
-    # lists is projected; the lambdas below then read plain columns, since
-    # Spark evaluates subqueries only outside lambda functions.
+    purged = F.col("_next").isNull() | (F.col("_purger.ord") < F.col("_next"))
     writes = writes.withColumns({
-        "_same_day": F.try_element_at(candidates, F.col("snapshot_date")),
-        "_prev_day": F.try_element_at(candidates, F.col("_prev_date")),
-    })
-    nxt = F.col("_next")
-    deleter = F.get(F.filter("_same_day", lambda u: (
-        (u["ord"] > F.col("_ord")) & (nxt.isNull() | (u["ord"] < nxt))
-        & (u["file_name"] != F.col("source_file")))), 0)
-    prev_deleted = F.exists("_prev_day", lambda u: (
-        (u["ord"] > F.col("_prev")) & (u["ord"] < F.col("_ord"))
-        & (u["file_name"] != F.col("_prev_file"))))
-    writes = writes.withColumns({"_deleter": deleter,
-                                 "_prev_deleted": F.coalesce(prev_deleted, F.lit(False))})
-    writes = writes.withColumn("_end", F.least(nxt, F.col("_deleter.ord"))).drop(
-        "_same_day", "_prev_day")
+        "_deleter": F.when(purged, F.col("_purger")),
+        "_prev_deleted": F.coalesce(F.col("_prev_purged") < F.col("_ord"), F.lit(False))})
+    writes = writes.withColumn("_end", F.least("_next", "_deleter.ord")).drop("_purger", "_prev_purged")
     return Replay(writes, uploads, broadcast_uploads, materialize)
