@@ -33,7 +33,7 @@ BLOCKS = ("shard int, block int, shard_tokens long, tokens long, vocabulary int,
 DOCUMENTS = "doc_id long, start long, n_tokens long, ids_crc32 long"
 SYMBOLS = 1 << 16
 #: Text behind one grammar, and distinct chunks that a task remembers.
-BLOCK_BYTES, KNOWN_CHUNKS = 4 << 20, 1_000_000
+BLOCK_BYTES, KNOWN_CHUNKS = 2 << 20, 1_000_000
 #: A pair is worth a symbol from this number of occurrences on.
 MIN_COUNT = 8
 #: With no more free symbols than this, another round isn't worth its time.
