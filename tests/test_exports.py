@@ -7,9 +7,11 @@ import tempfile
 from collections import defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import folder
 from dwellwatch import jobs, rules
+from dwellwatch.sources.sinks import write_line_files, write_slices
 
 POINT_HEADERS = [h for _, h in rules.POINT_CSV_HEADERS]
 
@@ -80,6 +82,33 @@ def test_writer_refuses_a_folder_with_files(spark, out_dir):
     assert os.listdir(target) == ["keep.txt"]
 
 
+def test_a_large_file_is_written_by_many_tasks(spark, out_dir):
+    lines = spark.range(20_000).select(
+        F.when(F.col("id") % 50 == 0, F.concat(F.lit("small"), F.col("id") % 7)).otherwise("large").alias("file"),
+        (20_000 - F.col("id")).alias("pos"), F.concat(F.lit("é "), F.col("id")).alias("line"))
+    expected = defaultdict(list)
+    for r in sorted(lines.collect(), key=lambda r: r["pos"]):
+        expected[r["file"]].append(r["line"])
+    slices = os.path.join(out_dir, "slices")
+    os.makedirs(slices)
+    large = [s for s in write_slices(lines, slices, 6) if s["file"] == "large"]
+    assert len(large) > 3 and max(s["lines"] for s in large) < 8_000
+    for newline in (False, True):
+        target = os.path.join(out_dir, f"joined-{newline}")
+        written = write_line_files(lines, target, newline, num_partitions=6)
+        assert dict(written) == {name: len(rows) for name, rows in expected.items()}
+        assert set(os.listdir(target)) == set(expected)
+        for name, rows in expected.items():
+            with open(os.path.join(target, name), encoding="utf-8", newline="") as f:
+                assert f.read() == "\n".join(rows) + "\n" * newline
+
+
+def test_no_lines_make_no_files(spark, out_dir):
+    target = os.path.join(out_dir, "none")
+    none = spark.createDataFrame([], "file string, pos int, line string")
+    assert write_line_files(none, target) == [] and os.listdir(target) == []
+
+
 def test_digest_file_reads_back(spark, out_dir):
     target = os.path.join(out_dir, "digest")
     rows = sorted(jobs.export_digest(spark, folder("sf0.01"), target).collect())
