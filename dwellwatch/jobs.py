@@ -595,6 +595,15 @@ def alert_stream(spark: SparkSession, folder: str, work_dir: str | None = None,
     return run_alerts(spark, t, t.path(EXPORT_ROWS), work_dir or new_run_dir(spark, "alerts"), closed=closed)
 
 
+def live_board(spark: SparkSession, folder: str, work_dir: str | None = None, closed: bool = True) -> DataFrame:
+    """The regional point board after every accepted upload; the same ``work_dir`` resumes."""
+    from dwellwatch.session import new_run_dir
+    from dwellwatch.sources.tables import EXPORT_ROWS
+    from dwellwatch.streaming.board import run_live_board
+    t = _tables(spark, folder)
+    return run_live_board(spark, t, t.path(EXPORT_ROWS), work_dir or new_run_dir(spark, "boards"), closed=closed)
+
+
 # --- composite reports ------------------------------------------------------------
 
 def overview_report(spark: SparkSession, folder: str, as_of: ReportDate = REPORT_DATE,

@@ -126,7 +126,7 @@ class Replay:
             F.when(acc, total - newc).cast("long").alias("updated"),
             F.when(acc, F.coalesce(F.col("removed"), F.lit(0))).cast("long").alias("removed"))
 
-    def _latest_dates(self, accepted: DataFrame) -> DataFrame:
+    def latest_dates(self) -> DataFrame:
         """``(load_order, load_date, snapshot_date)``: latest date in the state after each accepted upload.
 
         A running sum per date tells between which uploads the state has rows
@@ -134,13 +134,13 @@ class Replay:
         """
         by_date = Window.partitionBy("snapshot_date").orderBy("at")
         last = self.uploads.agg(F.max("load_order")).scalar()
-        alive = (_steps(self.lifecycle.select("snapshot_date", "_ord", "_end"))
+        alive = (steps(self.lifecycle.select("snapshot_date", "_ord", "_end"))
                  .groupBy("snapshot_date", "at").agg(F.sum("sign").alias("n")).withColumn("last", last)
                  .select("snapshot_date", "at", F.sum("n").over(by_date).alias("alive"),
                          (F.coalesce(F.lead("at").over(by_date) - 1, "last")).alias("until")).where("alive > 0"))
         orders = alive.select("snapshot_date", F.explode(F.sequence("at", "until")).alias("load_order"))
         latest = orders.groupBy("load_order").agg(F.max("snapshot_date").alias("snapshot_date"))
-        return latest.join(accepted.select("load_order", "load_date"), "load_order")
+        return latest.join(self.uploads.where(F.col("accepted")).select("load_order", "load_date"), "load_order")
 
     def rollups(self, states: Sequence[str] = rules.REGION_STATES) -> DataFrame:
         """The regional daily rollup of the state after each accepted upload.
@@ -150,7 +150,7 @@ class Replay:
         off where it ends; running sums over the upload order then give the
         figures after every upload.
         """
-        asked = self._latest_dates(self.uploads.where(F.col("accepted"))).checkpoint(eager=True)
+        asked = self.latest_dates().checkpoint(eager=True)
         days = asked.select("snapshot_date", "load_date").distinct()
         if self.broadcast_uploads:
             days = F.broadcast(days)
@@ -166,7 +166,7 @@ class Replay:
         for c in ("days_at_point", "days_idle"):
             figures |= {f"sum_{c}": F.col(c), f"n_{c}": F.col(c).isNotNull().cast("int")}
         day = ("snapshot_date", "load_date")
-        changes = _steps(aged.withColumns(figures)).groupBy(*day, "at").agg(
+        changes = steps(aged.withColumns(figures)).groupBy(*day, "at").agg(
             *[F.coalesce(F.sum(F.col("sign") * F.col(c)), F.lit(0)).alias(c) for c in figures])
         points = changes.withColumn("asked", F.lit(False)).unionByName(asked.select(
             *day, F.col("load_order").alias("at"), *[F.lit(0).cast("long").alias(c) for c in figures],
@@ -187,7 +187,7 @@ class Replay:
         return upsert_history(history, last.select("snapshot_date", "_h.*"))
 
 
-def _steps(writes: DataFrame) -> DataFrame:
+def steps(writes: DataFrame) -> DataFrame:
     """Every write twice: with ``sign`` 1 ``at`` the upload where it starts, and -1 where it ends."""
     steps = F.array(F.struct(F.col("_ord").alias("at"), F.lit(1).alias("sign")),
                     F.struct(F.col("_end").alias("at"), F.lit(-1).alias("sign")))
@@ -218,14 +218,16 @@ _ROLLUP_FIELDS = ("point_state", "inbound_at", "last_scan_at")
 
 def replay(initial: DataFrame, staged: DataFrame, uploads: DataFrame,
            payload_columns: Sequence[str], broadcast_uploads: bool = True,
-           materialize: bool = True, staged_rows_bound: int | None = None) -> Replay:
+           materialize: bool = True, staged_rows_bound: int | None = None,
+           fields: Sequence[str] = ()) -> Replay:
     """Evaluate applying ``staged`` rows to ``initial`` upload by upload.
 
     ``initial`` and ``staged`` have the state columns (``waybill, payload,
     lineage``); ``staged`` also has ``load_order``.  ``uploads`` has one row
     per upload: ``file_name, received_at, load_order, load_date, accepted``;
     ``broadcast_uploads`` says whether per-upload tables may be broadcast;
-    ``materialize`` checkpoints the slim lifecycle shared by several outputs.
+    ``materialize`` checkpoints the slim lifecycle shared by several outputs,
+    which also holds the payload columns ``fields``, each as ``_<name>``.
 
     Only state rows whose waybill is uploaded again need the window over
     waybill versions; every other state row keeps its single version, which
@@ -235,7 +237,7 @@ def replay(initial: DataFrame, staged: DataFrame, uploads: DataFrame,
     so the untouched bulk of the state is never shuffled.
     """
     idx = {c: i for i, c in enumerate(payload_columns)}
-    fields = [F.col("payload")[idx[f]].alias(f"_{f}") for f in _ROLLUP_FIELDS]
+    fields = [F.col("payload")[idx[f]].alias(f"_{f}") for f in dict.fromkeys((*_ROLLUP_FIELDS, *fields))]
     keys = staged.select(F.col("waybill").alias("_key")).distinct()
     if staged_rows_bound is not None and staged_rows_bound <= MAX_BROADCAST_KEYS:
         keys = F.broadcast(keys)

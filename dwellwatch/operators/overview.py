@@ -167,17 +167,22 @@ def point_board(scope: DataFrame, n: int = rules.TOP_GROUPS) -> DataFrame:
     # Groups with a NULL label are not panel entries, except the grand total.
     entries = (agg.select(panel.alias("panel"), label.alias("label"), "n")
                .where(F.col("label").isNotNull() | (F.col("panel") == "total")))
-    by_count = Window.partitionBy("panel").orderBy(F.desc("n"), F.asc("label"))
+    return ranked_panels(entries, n)
+
+
+def ranked_panels(entries: DataFrame, n: int = rules.TOP_GROUPS, boards: Sequence[str] = ()) -> DataFrame:
+    """Entries ``(panel, label, n)`` with their rank; ``boards`` are the columns that tell several boards apart."""
+    by_count = Window.partitionBy(*boards, "panel").orderBy(F.desc("n"), F.asc("label"))
     # Points and couriers can be many.  Their limit is a plain filter on a row
     # number, which lets every task drop all but its own first ``n`` before the
     # shuffle; an entry of another panel is a group of its own and always stays.
     own = F.when(~F.col("panel").isin(*_TOP_PANELS), F.coalesce("label", F.lit("")))
-    first = F.row_number().over(Window.partitionBy("panel", own).orderBy(F.desc("n"), F.asc("label")))
+    first = F.row_number().over(Window.partitionBy(*boards, "panel", own).orderBy(F.desc("n"), F.asc("label")))
     few = entries.withColumn("_place", first).where(F.col("_place") <= n)
     rank = (F.when(F.col("panel") == "total", F.lit(1))
             .when(F.col("panel") == "band", band_order("label"))
             .otherwise(F.row_number().over(by_count)))
-    return few.select("panel", "label", "n", rank.cast("int").alias("rank"))
+    return few.select(*boards, "panel", "label", "n", rank.cast("int").alias("rank"))
 
 
 def unassigned_points(view: DataFrame) -> DataFrame:

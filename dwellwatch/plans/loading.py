@@ -42,7 +42,8 @@ class LoadPlan:
 
     ``key`` names the columns that tell uploads apart.  ``periods`` has those
     columns and ``typed_period``, at most one row for each upload: a reference
-    period that goes before the one in the file name.
+    period that goes before the one in the file name.  ``fields`` are payload
+    columns that reports over the replay need (see ``operators.load.replay``).
     """
 
     export_rows: DataFrame
@@ -53,6 +54,7 @@ class LoadPlan:
     materialize: bool = True
     periods: DataFrame | None = None
     key: Sequence[str] = exports.UPLOAD_KEY
+    fields: Sequence[str] = ()
 
     def _keep(self, df: DataFrame) -> DataFrame:
         """Checkpoint ``df`` when several outputs will read it."""
@@ -129,7 +131,7 @@ class LoadPlan:
         return loadops.replay(self.initial, self.staged, self.uploads, self.payload_columns,
                               broadcast_uploads=self.small_uploads,
                               materialize=self.materialize,
-                              staged_rows_bound=self.uploaded_rows)
+                              staged_rows_bound=self.uploaded_rows, fields=self.fields)
 
     def keyed_rows(self) -> DataFrame:
         return (self.parsed.where(exports.has_waybill()).groupBy(*self.key)
@@ -145,14 +147,14 @@ class LoadPlan:
 def plan_load(tables: Tables, initial_state: DataFrame | None = None,
               history: DataFrame | None = None, export_rows: DataFrame | None = None,
               materialize: bool = True, periods: DataFrame | None = None,
-              key: Sequence[str] = exports.UPLOAD_KEY) -> LoadPlan:
+              key: Sequence[str] = exports.UPLOAD_KEY, fields: Sequence[str] = ()) -> LoadPlan:
     """Plan a load of a folder's ``export_rows`` onto its parcel state.
 
     ``initial_state`` (parcel-table layout), ``history`` and ``export_rows``
     override the folder's own tables, e.g. for one micro-batch of a stream.
     ``materialize`` checkpoints the parsed rows and the replay lifecycle,
     which pays off when several outputs are produced from one plan.
-    ``periods`` and ``key``: see ``LoadPlan``.
+    ``periods``, ``key`` and ``fields``: see ``LoadPlan``.
     """
     cols = tables.payload_columns()
     parcels = initial_state if initial_state is not None else tables.parcels
@@ -161,7 +163,7 @@ def plan_load(tables: Tables, initial_state: DataFrame | None = None,
         contract=tables.column_contract,
         initial=to_payload(parcels, cols),
         history=history if history is not None else tables.history,
-        payload_columns=cols, materialize=materialize, periods=periods, key=key)
+        payload_columns=cols, materialize=materialize, periods=periods, key=key, fields=fields)
 
 
 def write_load(plan: LoadPlan, out_dir: str, mode: str = "errorifexists") -> dict[str, str]:

@@ -22,14 +22,14 @@ already applied, whatever the date in their name.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from dwellwatch.plans.loading import plan_load, write_load
+from dwellwatch.plans.loading import LoadPlan, plan_load, write_load
 from dwellwatch.sources.exports import UPLOAD_KEY
 from dwellwatch.sources.storage import open_uri, resolve
 from dwellwatch.sources.tables import Tables
@@ -100,11 +100,14 @@ def under_way(rows: DataFrame, closed: bool) -> Column:
 
 
 def apply_batch(tables: Tables, work_dir: str, batch: DataFrame, batch_id: int,
-                closed: bool = False, periods: DataFrame | None = None) -> Version:
+                closed: bool = False, periods: DataFrame | None = None, fields: Sequence[str] = (),
+                report: Callable[[LoadPlan, str], None] | None = None) -> Version:
     """Apply the whole uploads of a batch on top of the previous committed version.
 
     ``closed`` applies all rows at hand, waiting ones included.  ``periods``
-    has typed reference periods of uploads (see ``plans.loading.LoadPlan``).
+    has typed reference periods of uploads and ``fields`` the payload columns
+    that ``report`` needs (see ``plans.loading.LoadPlan``).  ``report`` writes
+    more tables to the folder of the version, which count together with it.
     """
     spark = batch.sparkSession
     prev = latest_version(work_dir, before=(batch_id, closed))
@@ -118,9 +121,11 @@ def apply_batch(tables: Tables, work_dir: str, batch: DataFrame, batch_id: int,
         whole = rows.where(~waiting)
         headers = whole.where("row_num = 0").select(*UPLOAD_KEY)
         plan = plan_load(tables, initial_state=state, history=history,
-                         export_rows=whole.join(headers, list(UPLOAD_KEY), "left_semi"), periods=periods)
+                         export_rows=whole.join(headers, list(UPLOAD_KEY), "left_semi"), periods=periods, fields=fields)
         version = new_version(work_dir, batch_id, closed)
         write_load(plan, version.path)
+        if report:
+            report(plan, version.path)
         rows.where(waiting).write.parquet(f"{version.path}/pending")
         whole.join(headers, list(UPLOAD_KEY), "left_anti").write.parquet(f"{version.path}/unmatched")
         whole.select(*UPLOAD_KEY, "row_num").write.parquet(f"{version.path}/taken")
