@@ -33,3 +33,10 @@ def text_date(col: Column | str) -> Column:
 def days_since(col: Column | str, as_of: ColumnOrDate) -> Column:
     """Whole days from the text timestamp's date to ``as_of``; negative when later."""
     return F.datediff(as_date_column(as_of), text_date(col))
+
+
+def text_seconds(col: Column | str) -> Column:
+    """A complete text timestamp as seconds, read without a time zone; other layouts are NULL."""
+    c = F.col(col) if isinstance(col, str) else col
+    strict = F.when(c.rlike(r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"), c)
+    return F.unix_seconds(F.try_to_timestamp(F.concat(strict, F.lit(" +00:00")), F.lit("yyyy-MM-dd HH:mm:ss XXX")))

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dwellwatch import rules
 from dwellwatch.operators import history as hist
-from dwellwatch.operators import flow, incidents, overview, subscriptions, views
+from dwellwatch.operators import flow, incidents, losses, overview, subscriptions, views
 from dwellwatch.operators import worklist as wlops
 from dwellwatch.sources.tables import Tables
 
@@ -156,6 +156,24 @@ def hub_delays(spark: SparkSession, folder: str) -> DataFrame:
     return flow.hub_delays(_tables(spark, folder).parcels)
 
 
+def journey_steps(spark: SparkSession, folder: str) -> DataFrame:
+    """Which recorded step of a parcel's journey follows which, how often and after how many hours."""
+    t = _tables(spark, folder)
+    return flow.journey_steps(t.parcels, t.payload_columns())
+
+
+def misrouted_parcels(spark: SparkSession, folder: str) -> DataFrame:
+    """Parcels at a point that doesn't serve their destination, with the point to send them on to."""
+    t = _tables(spark, folder)
+    return flow.misrouted_parcels(t.parcels, t.latest)
+
+
+def loss_hotspots(spark: SparkSession, folder: str) -> DataFrame:
+    """Clients, merchants, places and couriers, alone or in pairs, with their share of lost parcels."""
+    t = _tables(spark, folder)
+    return losses.loss_hotspots(t.parcels, t.incident_rules)
+
+
 # --- overview and board ---------------------------------------------------
 
 def parcel_count(spark: SparkSession, folder: str, as_of: ReportDate = REPORT_DATE) -> DataFrame:
@@ -494,6 +512,22 @@ def load_exports(spark: SparkSession, folder: str, periods: DataFrame | None = N
     return views.to_payload(state, t.payload_columns())
 
 
+def chase_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    """What became of chased parcels by the end of each load date: gone, moved or stuck, per supervisor."""
+    from dwellwatch.operators import outcomes
+    from dwellwatch.plans.loading import plan_load
+    t = _tables(spark, folder)
+    plan = plan_load(t, fields=outcomes.FIELDS)
+    return outcomes.chase_outcomes(plan.replay, t.supervisors, t.incident_rules)
+
+
+def export_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Per upload and column: how full it is, against the upload before, and values never seen."""
+    from dwellwatch.operators.drift import export_drift as drift
+    plan = _load_plan(spark, folder, materialize=True)
+    return drift(plan.parsed, plan.uploads, plan.initial, plan.payload_columns)
+
+
 def upsert_history(spark: SparkSession, folder: str, as_of: ReportDate = REPORT_DATE) -> DataFrame:
     """Today's regional rollup recorded into history, written back as a new table."""
     from dwellwatch.session import new_run_dir

@@ -1,15 +1,21 @@
-"""How parcels move through the network: outlook, daily stock, survival and hub delays."""
+"""How parcels move through the network: outlook, daily stock, survival, hub delays, steps and wrong turns."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from dwellwatch.functions.dates import ColumnOrDate, as_date_column, text_date
+from dwellwatch.functions.dates import ColumnOrDate, as_date_column, text_date, text_seconds
 from dwellwatch.functions.labels import count_where
 
 # Dwell days from which a parcel is critical, and from which it counts as lost.
 CRITICAL_FROM, LOST_FROM = 14, 21
+# Recorded times that are deadlines or repeat the latest event, not steps of the journey.
+NO_STEPS = ("last_scan_at", "due_at", "closed_loop_due_at")
+# The reason couriers give for a parcel that another point should deliver.
+WRONG_BASE_REASON = "Pacote não pertence à Base"
 
 
 def ageing_outlook(scope: DataFrame, as_of: ColumnOrDate, days: int = 14) -> DataFrame:
@@ -99,14 +105,9 @@ def hub_delays(parcels: DataFrame, hubs: int = 3) -> DataFrame:
 
     A visit is timed if both of its times are complete and in order.
     """
-    def moment(name: str) -> Column:
-        # Times have no zone, so they are read as such; other layouts are no time.
-        strict = F.when(F.col(name).rlike(r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"), F.col(name))
-        return F.unix_seconds(F.try_to_timestamp(
-            F.concat(strict, F.lit(" +00:00")), F.lit("yyyy-MM-dd HH:mm:ss XXX")))
     visits = parcels.select(F.inline(F.array(*[
         F.struct(F.col(f"hub{i}_center").alias("center"),
-                 ((moment(f"hub{i}_out_at") - moment(f"hub{i}_in_at")) / 3600).alias("hours"))
+                 ((text_seconds(f"hub{i}_out_at") - text_seconds(f"hub{i}_in_at")) / 3600).alias("hours"))
         for i in range(1, hubs + 1)]))).where("center is not null")
     hours = F.when(F.col("hours") >= 0, F.col("hours"))
     # Equal durations are counted together before the exact median is taken.
@@ -116,3 +117,53 @@ def hub_delays(parcels: DataFrame, hubs: int = 3) -> DataFrame:
         F.sum("n").alias("visits"), F.sum(timed).cast("long").alias("timed"),
         F.try_divide(F.sum(F.col("hours") * F.col("n")), F.sum(timed)).alias("avg_hours"),
         F.percentile("hours", F.lit(0.5), F.col("n")).alias("median_hours"), F.max("hours").alias("max_hours"))
+
+
+def journey_steps(parcels: DataFrame, payload_columns: Sequence[str]) -> DataFrame:
+    """How often one recorded step directly follows another, and after how many hours.
+
+    Steps with equal times keep the order of ``payload_columns``.  The last
+    step of a parcel is followed by NULL, without hours.
+    """
+    steps = [c for c in payload_columns if c.endswith("_at") and c not in NO_STEPS]
+    reached = F.array_sort(F.filter(F.array(*[
+        F.struct(text_seconds(c).alias("at"), F.lit(i).alias("place"), F.lit(c).alias("step"))
+        for i, c in enumerate(steps)]), lambda s: s["at"].isNotNull()))
+    pairs = F.transform("reached", lambda s, i: F.struct(
+        s["step"].alias("from_step"), F.get("reached", i + 1)["step"].alias("to_step"),
+        ((F.get("reached", i + 1)["at"] - s["at"]) / 3600).alias("hours")))
+    # Equal durations are counted together before the exact median is taken.
+    counted = (parcels.select(reached.alias("reached")).select(F.inline(pairs))
+               .groupBy("from_step", "to_step", "hours").agg(F.count(F.lit(1)).alias("n")))
+    return counted.groupBy("from_step", "to_step").agg(
+        F.sum("n").alias("parcels"), (F.sum(F.col("hours") * F.col("n")) / F.sum("n")).alias("avg_hours"),
+        F.percentile("hours", F.lit(0.5), F.col("n")).alias("median_hours"))
+
+
+def _place_name(name: str) -> Column:
+    """A state or point in upper case without surrounding spaces; blank is NULL."""
+    return F.nullif(F.upper(F.trim(name)), F.lit(""))
+
+
+def misrouted_parcels(parcels: DataFrame, latest: ColumnOrDate) -> DataFrame:
+    """Current parcels in the wrong state or reported at the wrong point, with the point to send them to.
+
+    That is the point in the destination's state which most parcels for the
+    same city reach, apart from the one where the parcel lies.
+    """
+    placed = parcels.withColumns({"_state": _place_name("dest_state"), "_at_state": _place_name("point_state"),
+                                  "_point": _place_name("point")})
+    served = placed.where((F.col("_state") == F.col("_at_state")) & F.col("_point").isNotNull()
+                          & (F.trim("dest_city") != "")).groupBy("_state", "dest_city", "_point").agg(
+        F.count(F.lit(1)).alias("n"))
+    # The two busiest points are enough: at most one of them is the parcel's own.
+    busiest = Window.partitionBy("_state", "dest_city").orderBy(F.desc("n"), "_point")
+    first_two = (served.withColumn("place", F.row_number().over(busiest)).where("place <= 2")
+                 .groupBy("_state", "dest_city").agg(*[
+                     F.max(F.when(F.col("place") == i, F.col("_point"))).alias(f"_busy{i}") for i in (1, 2)]))
+    wrong = placed.where(F.col("snapshot_date") == as_date_column(latest)).withColumns({
+        "wrong_state": F.coalesce(F.col("_state") != F.col("_at_state"), F.lit(False)),
+        "reported": F.coalesce(F.col("reason") == WRONG_BASE_REASON, F.lit(False))}).where("wrong_state or reported")
+    send_to = F.when(F.col("_busy1").eqNullSafe(F.col("_point")), F.col("_busy2")).otherwise(F.col("_busy1"))
+    return wrong.join(first_two, ["_state", "dest_city"], "left").select(
+        "waybill", "point", "dest_state", "dest_city", "wrong_state", "reported", send_to.alias("send_to"))

@@ -126,21 +126,24 @@ class Replay:
             F.when(acc, total - newc).cast("long").alias("updated"),
             F.when(acc, F.coalesce(F.col("removed"), F.lit(0))).cast("long").alias("removed"))
 
-    def latest_dates(self) -> DataFrame:
-        """``(load_order, load_date, snapshot_date)``: latest date in the state after each accepted upload.
+    def latest_by_order(self) -> DataFrame:
+        """``(load_order, snapshot_date)``: latest date in the state after each upload, from 0 (before all) on.
 
         A running sum per date tells between which uploads the state has rows
         of it.  There are few dates, so this table grows in line with uploads.
         """
         by_date = Window.partitionBy("snapshot_date").orderBy("at")
-        last = self.uploads.agg(F.max("load_order")).scalar()
+        last = self.uploads.agg(F.coalesce(F.max("load_order"), F.lit(0))).scalar()
         alive = (steps(self.lifecycle.select("snapshot_date", "_ord", "_end"))
                  .groupBy("snapshot_date", "at").agg(F.sum("sign").alias("n")).withColumn("last", last)
                  .select("snapshot_date", "at", F.sum("n").over(by_date).alias("alive"),
                          (F.coalesce(F.lead("at").over(by_date) - 1, "last")).alias("until")).where("alive > 0"))
         orders = alive.select("snapshot_date", F.explode(F.sequence("at", "until")).alias("load_order"))
-        latest = orders.groupBy("load_order").agg(F.max("snapshot_date").alias("snapshot_date"))
-        return latest.join(self.uploads.where(F.col("accepted")).select("load_order", "load_date"), "load_order")
+        return orders.groupBy("load_order").agg(F.max("snapshot_date").alias("snapshot_date"))
+
+    def latest_dates(self) -> DataFrame:
+        """``(load_order, load_date, snapshot_date)``: latest date in the state after each accepted upload."""
+        return self.latest_by_order().join(self.uploads.where(F.col("accepted")).select("load_order", "load_date"), "load_order")
 
     def rollups(self, states: Sequence[str] = rules.REGION_STATES) -> DataFrame:
         """The regional daily rollup of the state after each accepted upload.
