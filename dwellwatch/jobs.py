@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from dwellwatch import rules
 from dwellwatch.operators import history as hist
-from dwellwatch.operators import flow, incidents, losses, overview, subscriptions, views
+from dwellwatch.operators import flow, forecast, incidents, losses, overview, subscriptions, views
 from dwellwatch.operators import worklist as wlops
 from dwellwatch.sources.tables import Tables
 
@@ -174,6 +174,18 @@ def loss_hotspots(spark: SparkSession, folder: str) -> DataFrame:
     return losses.loss_hotspots(t.parcels, t.incident_rules)
 
 
+def stock_forecast(spark: SparkSession, folder: str, known_day: ReportDate = None, days: int = 14) -> DataFrame:
+    """Parcels that each entry point is expected to hold on the ``days`` after ``known_day``.
+
+    Without a known day the forecast starts ``days`` before the latest load, so
+    that it can be compared with what came.
+    """
+    t = _tables(spark, folder)
+    if known_day is None:
+        known_day = (t.latest or REPORT_DATE) - dt.timedelta(days=days)
+    return forecast.stock_forecast(t.parcels, known_day, days)
+
+
 # --- overview and board ---------------------------------------------------
 
 def parcel_count(spark: SparkSession, folder: str, as_of: ReportDate = REPORT_DATE) -> DataFrame:

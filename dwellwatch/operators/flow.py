@@ -36,7 +36,7 @@ def ageing_outlook(scope: DataFrame, as_of: ColumnOrDate, days: int = 14) -> Dat
         total(then == CRITICAL_FROM, "turns_critical"), total(then == LOST_FROM, "turns_lost"))
 
 
-def _arrived(parcels: DataFrame) -> DataFrame:
+def arrived(parcels: DataFrame) -> DataFrame:
     """Parcels with the date they arrived at their point, where it is known and not after the last load."""
     inbound = F.when(~F.col("inbound_at").startswith("--"), text_date("inbound_at"))
     return parcels.withColumn("inbound", inbound).where(F.col("inbound") <= F.col("snapshot_date"))
@@ -51,7 +51,7 @@ def point_timeline(parcels: DataFrame, attention_from: int = CRITICAL_FROM) -> D
     """
     bounds = parcels.agg(F.min("snapshot_date").alias("low"), F.max("snapshot_date").alias("high"))
     low, high = bounds.first() or (None, None)
-    stays = _arrived(parcels).where(F.col("point").isNotNull()).groupBy("point", "inbound", "snapshot_date").agg(
+    stays = arrived(parcels).where(F.col("point").isNotNull()).groupBy("point", "inbound", "snapshot_date").agg(
         F.count(F.lit(1)).alias("n"))
     n, zero = F.col("n"), F.lit(0).cast("long")
 
@@ -86,7 +86,7 @@ def dwell_survival(parcels: DataFrame) -> DataFrame:
     the others left at their last snapshot date.
     """
     latest = parcels.select(F.max("snapshot_date")).scalar()
-    counts = _arrived(parcels).select(
+    counts = arrived(parcels).select(
         "point_state", F.datediff("snapshot_date", "inbound").alias("days"),
         (F.col("snapshot_date") < latest).alias("left")).groupBy("point_state", "days").agg(
         F.count(F.lit(1)).alias("n"), count_where(F.col("left")).alias("n_left"))
