@@ -5,6 +5,7 @@ import re
 from collections import Counter
 
 import numpy as np
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from dwellwatch.llm import additive_model, outliers, quality, toxicity
@@ -62,6 +63,19 @@ def test_models_on_held_out_texts(spark):
     assert np.mean([(scores[i] >= 0.5) == (i % 7 == 0) for i in held_out]) > 0.95
 
 
+def test_toxicity_learns_from_every_labelled_text(spark):
+    """A made-up toxic word that only the last of many labelled texts hold, in the order of their hashed ids."""
+    by_hash = Window.partitionBy("label").orderBy(F.xxhash64("doc_id"))
+    docs = spark.range(8600).select(F.col("id").alias("doc_id"), (F.col("id") % 2).alias("label")).select(
+        "doc_id", "label", F.when(F.col("label") == 0, "plain").when(F.row_number().over(by_hash) <= 4000, "vilebrat")
+        .otherwise("grumbolt").alias("word"))
+    docs = docs.select("doc_id", "label", F.format_string("some w%d words %s here", F.col("doc_id") % 90, "word").alias("text"))
+    model = toxicity.fit_toxicity(docs, docs.select("doc_id", "label"))
+    new = spark.createDataFrame([(1, "some words grumbolt here"), (2, "some words plain here"), (3, "vilebrat")],
+                                "doc_id long, text string")
+    assert {r["doc_id"] for r in toxicity.score_toxicity(new, model).where("score >= 0.5").collect()} == {1, 3}
+
+
 def test_models_without_labels(spark):
     docs = spark.createDataFrame(made_up_docs()[:3], SCHEMA)
     none = docs.where("false").select("doc_id", "label")
