@@ -1,15 +1,19 @@
 """Chunked encoding and packing against the tokenizer libraries on whole texts."""
 
 import os
+import tracemalloc
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from tokenizers import Tokenizer
 
 from dwellwatch.llm.packing import pack
 from dwellwatch.llm.pieces import decode_ids, encode_texts
+from dwellwatch.llm.word_tokens import BLOCK_BYTES, WordTokenizer
+from dwellwatch.llm.words import text_blocks
 
 PIECES = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 WORDS = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -68,3 +72,17 @@ def test_checksums_and_empty_table(spark, docs):
     empty = spark.createDataFrame([], SCHEMA)
     assert pack(empty, WORDS).count() == 0
     assert encode_texts(empty, PIECES).count() == 0
+
+
+def test_memory_of_tokenizing_is_bounded():
+    words = np.array([a + b + c for a in "aeiou" * 2 for b in ("rst", "lm", "nd") for c in ("en", "ing", "o", "ulat")])
+    chosen = np.random.default_rng(1).integers(0, len(words), (700, 1000))
+    batch = pa.RecordBatch.from_pydict({"text": [" ".join(words[text]) for text in chosen]})
+    tokenizer = WordTokenizer(WORDS)
+    tracemalloc.start()
+    try:
+        for rows, data, offsets in text_blocks(batch, limit=BLOCK_BYTES):
+            tokenizer.encode_block(rows.column(0), data, offsets)
+        assert tracemalloc.get_traced_memory()[1] < 20e6
+    finally:
+        tracemalloc.stop()
