@@ -76,6 +76,20 @@ def test_toxicity_learns_from_every_labelled_text(spark):
     assert {r["doc_id"] for r in toxicity.score_toxicity(new, model).where("score >= 0.5").collect()} == {1, 3}
 
 
+def test_network_state_takes_no_more_room_than_the_network():
+    network = toxicity.TextNetwork()
+    parts = (network.embeddings, *network.filters.values(), network.weights)
+    assert network.state().nbytes == sum(part.nbytes for part in parts) + 4
+
+
+def test_sum_over_many_tasks_reaches_the_driver_as_one_array(spark):
+    def summarize(batches):
+        ids = [i for batch in batches for i in batch.column(0).to_pylist()]
+        return len(ids), np.arange(1000) + sum(ids)
+    got = toxicity._sum_over_tasks(spark.range(0, 60, numPartitions=30), summarize)
+    assert got.tolist() == [60 * i + 2 * sum(range(60)) for i in range(1000)]
+
+
 def test_models_without_labels(spark):
     docs = spark.createDataFrame(made_up_docs()[:3], SCHEMA)
     none = docs.where("false").select("doc_id", "label")
