@@ -47,9 +47,13 @@ MAX_BROADCAST_KEYS = 5_000_000
 
 @dataclass
 class Replay:
-    """The writes of a load with their lifetimes, and the uploads applied."""
+    """The writes of a load with their lifetimes, and the uploads applied.
+
+    ``last`` is the last write of every waybill, with the upload that purges it.
+    """
 
     writes: DataFrame
+    last: DataFrame
     uploads: DataFrame
     broadcast_uploads: bool = True
     materialize: bool = True
@@ -64,12 +68,11 @@ class Replay:
 
     def upserted(self) -> DataFrame:
         """State after all upserts, before any purge: the last write of every waybill."""
-        return self.writes.where(F.col("_next").isNull()).select(*STATE_COLUMNS)
+        return self.last.select(*STATE_COLUMNS)
 
     def final_state(self) -> DataFrame:
         """State after every upload: last writes that no purge deleted."""
-        return (self.writes.where(F.col("_next").isNull() & F.col("_deleter").isNull())
-                .select(*STATE_COLUMNS))
+        return self.last.where(F.col("_purger").isNull()).select(*STATE_COLUMNS)
 
     def purged(self) -> DataFrame:
         """One row per deletion by a same-day purge, with the deleting upload."""
@@ -237,11 +240,17 @@ def replay(initial: DataFrame, staged: DataFrame, uploads: DataFrame,
     can only end by a same-day purge, a per-row test.  The state is split by
     a semi/anti join against the uploaded waybills, broadcast when
     ``staged_rows_bound`` (an upper bound of their number) is small enough,
-    so the untouched bulk of the state is never shuffled.
+    so the untouched bulk of the state is never shuffled.  The next state needs
+    no other rows of it: a waybill uploaded again has its last write in an upload.
     """
     idx = {c: i for i, c in enumerate(payload_columns)}
-    fields = [F.col("payload")[idx[f]].alias(f"_{f}") for f in dict.fromkeys((*_ROLLUP_FIELDS, *fields))]
+    # Taken from the payload before any join, so that the scan reads no other column for them.
+    taken = {f"_{f}": F.col("payload")[idx[f]] for f in (*_ROLLUP_FIELDS, *fields)}
+    initial, staged, fields = initial.withColumns(taken), staged.withColumns(taken), list(taken)
     keys = staged.select(F.col("waybill").alias("_key")).distinct()
+    if materialize:
+        # Several joins use them, and next to a computed side Spark would read the state once more for a filter.
+        keys = keys.checkpoint(eager=True)
     if staged_rows_bound is not None and staged_rows_bound <= MAX_BROADCAST_KEYS:
         keys = F.broadcast(keys)
     touched = initial.join(keys, initial["waybill"] == keys["_key"], "left_semi")
@@ -256,10 +265,12 @@ def replay(initial: DataFrame, staged: DataFrame, uploads: DataFrame,
     touched, untouched = (rows.withColumn("_first", first).withColumn("_purger", F.when(
         F.col("_first.upload.file_name") != F.col("source_file"), F.col("_first.upload")).otherwise(
         F.col("_first.purger"))) for rows in (touched, untouched))
-    moving = touched.select(*STATE_COLUMNS, *fields, "_purger", F.lit(0).alias("_ord")).unionByName(
-        staged.join(per_upload, "load_order").select(
-            *STATE_COLUMNS, *fields, "_purger", F.col("load_order").alias("_ord")))
+    uploaded = staged.join(per_upload, "load_order").select(
+        *STATE_COLUMNS, *fields, "_purger", F.col("load_order").alias("_ord"))
+    moving = touched.select(*STATE_COLUMNS, *fields, "_purger", F.lit(0).alias("_ord")).unionByName(uploaded)
     w = Window.partitionBy("waybill").orderBy("_ord")
+    last = uploaded.withColumn("_next", F.lead("_ord").over(w)).where("_next is null").select(
+        *STATE_COLUMNS, "_purger").unionByName(untouched.select(*STATE_COLUMNS, "_purger"))
     moving = moving.withColumns({
         "_next": F.lead("_ord").over(w),
         "_prev": F.lag("_ord").over(w),
@@ -278,4 +289,4 @@ def replay(initial: DataFrame, staged: DataFrame, uploads: DataFrame,
         "_deleter": F.when(purged, F.col("_purger")),
         "_prev_deleted": F.coalesce(F.col("_prev_purged") < F.col("_ord"), F.lit(False))})
     writes = writes.withColumn("_end", F.least("_next", "_deleter.ord")).drop("_purger", "_prev_purged")
-    return Replay(writes, uploads, broadcast_uploads, materialize)
+    return Replay(writes, last, uploads, broadcast_uploads, materialize)

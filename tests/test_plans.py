@@ -8,6 +8,8 @@ import pytest
 
 from conftest import folder
 from dwellwatch import jobs
+from dwellwatch.plans.loading import plan_load
+from dwellwatch.sources.tables import Tables
 
 
 def plan_text(df) -> str:
@@ -52,3 +54,12 @@ def test_point_board_scans_once(spark):
     text = plan_text(jobs.point_board(spark, folder("sf0.01")))
     assert "Expand" in text
     assert len(parcel_scans(text)) == 1
+
+
+def test_load_reads_the_state_once_for_the_next_and_few_columns_for_the_counters(spark):
+    replay = plan_load(Tables(spark, folder("sf0.01")), materialize=False).replay
+    assert len(parcel_scans(plan_text(replay.final_state()))) == 1
+    for scan in parcel_scans(plan_text(replay.lifecycle)):
+        assert "dest_street" not in scan.split("ReadSchema:")[1]
+    kept = plan_load(Tables(spark, folder("sf0.01"))).replay
+    assert len(parcel_scans(plan_text(kept.writes.drop("payload", "_prev_payload")))) == 2

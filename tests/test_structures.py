@@ -91,6 +91,23 @@ def test_upsert_overwrites_with_null_and_same_day_purge(spark):
     assert [x["waybill"] for x in r.final_state().collect()] == ["w3"]
 
 
+def test_next_state_with_repeated_and_missing_waybills(spark):
+    day, later = dt.date(2026, 4, 1), dt.date(2026, 4, 2)
+    arrived = [dt.datetime(2026, 4, 2, hour) for hour in (8, 9)]
+    initial = _state(spark, [(w, [w, name, "PA", None, None], "old.xlsx", "p", i, T0, day) for i, (w, name) in enumerate(
+        [("w1", "Ana"), ("w1", "Bia"), ("w2", "Caio"), ("w2", "Davi"), (None, "Eva")])])
+    staged = spark.createDataFrame(
+        [("w1", ["w1", name, "PA", None, None], "a.xlsx", "p", 1, at, later, order)
+         for order, (name, at) in enumerate(zip(("Fabio", "Gil"), arrived), 1)], STATE + ", load_order int")
+    uploads = spark.createDataFrame(
+        [("a.xlsx", at, order, later, True) for order, at in enumerate(arrived, 1)],
+        "file_name string, received_at timestamp_ntz, load_order int, load_date date, accepted boolean")
+    # Both copies of an uploaded parcel give way to its last row; all other rows stay as they are.
+    r = replay(initial, staged, uploads, COLS)
+    for rows in (r.final_state(), r.upserted()):
+        assert sorted(x["payload"][1] for x in rows.collect()) == ["Caio", "Davi", "Eva", "Gil"]
+
+
 QUEUED = "point string, courier string, waybill string, days_at_point int, is_alert boolean, " \
          "alert_label string, supervisor string, queue string"
 
