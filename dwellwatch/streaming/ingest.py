ingest_stream: look for header rows without shuffling cells

Symptom: Each batch shuffled the raw cells of all uploaded rows, a whole upload to one task, several times.
Evidence: Rows were joined with the list of uploads that have a header row. That list has one row an upload, but Spark can't tell its size and sorts both sides.
Fix: The list is broadcast after a check of its size.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1848 -> 1614 s, shuffle 3.94 -> 1.65 GB, spill 0.00 -> 0.00 GB, read 22.52 -> 22.78 GB, longest task 18 -> 24 s, peak JVM execution memory of a task 340 -> 340 MB; at 6 GB of input CPU 8473 -> 5858 s, shuffle 61.26 -> 20.49 GB, spill 0.00 -> 0.25 GB, read 128.39 -> 129.42 GB, longest task 45 -> 46 s, peak JVM execution memory of a task 721 -> 721 MB; with hot keys, at 1 GB of input CPU 1779 -> 1482 s, shuffle 3.93 -> 1.65 GB, spill 0.00 -> 0.00 GB, read 22.52 -> 22.78 GB, longest task 20 -> 21 s, peak JVM execution memory of a task 340 -> 340 MB.

@@ -29,8 +29,9 @@ from pyarrow import fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from dwellwatch.operators.sizing import broadcast_if_small
 from dwellwatch.plans.loading import LoadPlan, plan_load, write_load
-from dwellwatch.sources.exports import UPLOAD_KEY
+from dwellwatch.sources.exports import MAX_BROADCAST_UPLOADS, UPLOAD_KEY
 from dwellwatch.sources.storage import open_uri, resolve
 from dwellwatch.sources.tables import Tables
 
@@ -119,7 +120,8 @@ def apply_batch(tables: Tables, work_dir: str, batch: DataFrame, batch_id: int,
     try:
         waiting = under_way(rows, closed)
         whole = rows.where(~waiting)
-        headers = whole.where("row_num = 0").select(*UPLOAD_KEY)
+        # Broadcast, so that the cells of all rows are not shuffled only to look for their header row.
+        headers = broadcast_if_small(whole.where("row_num = 0").select(*UPLOAD_KEY), MAX_BROADCAST_UPLOADS, "uploads")
         plan = plan_load(tables, initial_state=state, history=history,
                          export_rows=whole.join(headers, list(UPLOAD_KEY), "left_semi"), periods=periods, fields=fields)
         version = new_version(work_dir, batch_id, closed)

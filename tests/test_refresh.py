@@ -13,7 +13,8 @@ from dwellwatch import jobs
 from dwellwatch.operators.views import to_payload
 from dwellwatch.plans.refresh import apply_new_uploads, incremental_refresh, upload_log
 from dwellwatch.sources.tables import Tables
-from dwellwatch.streaming.ingest import committed_versions, latest_version, run_ingest
+from dwellwatch.streaming.ingest import apply_batch, committed_versions, latest_version, run_ingest
+from test_plans import plan_text
 
 
 def test_runs_apply_every_upload_once(spark, tmp_path):
@@ -73,3 +74,14 @@ def test_rows_after_their_upload_was_logged_are_reported_once(spark, tmp_path):
     assert diff(spark_rows(spark.read.parquet(f"{version.path}/unmatched")),
                 spark_rows(t.export_rows.where(late))) == ""
     assert apply_new_uploads(t, work, t.export_rows) is None
+
+
+def test_looking_for_header_rows_shuffles_no_cells(spark, tmp_path):
+    t, plans = Tables(spark, folder("sf0.001")), []
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        apply_batch(t, str(tmp_path / "work"), t.export_rows, 0, closed=True,
+                    report=lambda plan, _: plans.append(plan_text(plan.export_rows)))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" in plans[0] and "SortMergeJoin" not in plans[0]
