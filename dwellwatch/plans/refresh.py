incremental_refresh: find late rows by their keys alone

Symptom: Every run shuffled the cells of all uploads that earlier runs had loaded, and did so again for each test and count.
Evidence: Late rows were found by joining complete rows with the keys of all rows taken so far, although there are hardly ever any. Each run also read all rows again to count the uploads.
Fix: Uploads with late rows are found from the key columns, once a run; only their cells are read. Uploads are counted once for all runs.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2664 -> 1970 s, shuffle 4.00 -> 1.66 GB, spill 0.00 -> 0.00 GB, read 26.88 -> 20.08 GB, longest task 30 -> 28 s, peak JVM execution memory of a task 340 -> 340 MB; at 6 GB of input CPU 9510 -> 6358 s, shuffle 28.72 -> 10.14 GB, spill 9.65 -> 8.23 GB, read 160.16 -> 120.37 GB, longest task 61 -> 50 s, peak JVM execution memory of a task 1158 -> 1158 MB; with hot keys, at 1 GB of input CPU 2520 -> 2034 s, shuffle 4.00 -> 1.66 GB, spill 0.00 -> 0.00 GB, read 27.10 -> 20.08 GB, longest task 26 -> 29 s, peak JVM execution memory of a task 340 -> 340 MB.

@@ -39,9 +39,13 @@ def _late_rows(spark: SparkSession, work_dir: str, logged: DataFrame) -> DataFra
     paths = [p for p in paths if _exists(p)]
     if not paths:
         return logged.limit(0)
-    taken = spark.read.parquet(*paths)
-    known = logged.join(taken.select(*UPLOAD_KEY).distinct(), list(UPLOAD_KEY), "left_semi")
-    return known.join(taken, [*UPLOAD_KEY, "row_num"], "left_anti")
+    taken, row = spark.read.parquet(*paths), [*UPLOAD_KEY, "row_num"]
+    # Few uploads have late rows.  They are found on the keys alone, and only their cells are read.
+    late = logged.select(*row).join(taken, row, "left_anti").select(*UPLOAD_KEY).distinct().checkpoint(eager=True)
+    if late.isEmpty():
+        return logged.limit(0)
+    known = late.join(taken.select(*UPLOAD_KEY), list(UPLOAD_KEY), "left_semi")
+    return logged.join(known, list(UPLOAD_KEY), "left_semi").join(taken, row, "left_anti")
 
 
 def _exists(path: str) -> bool:
@@ -79,8 +83,9 @@ def incremental_refresh(tables: Tables, work_dir: str) -> DataFrame:
     history afterwards.
     """
     spark, rows = tables.spark, tables.export_rows
-    days = [r[0] for r in rows.select(F.to_date("received_at").alias("day")).distinct().orderBy("day").collect()]
-    out = []
+    uploads = dict(rows.select(*UPLOAD_KEY).distinct().groupBy(F.to_date("received_at").alias("day")).count()
+                   .orderBy("day").collect())
+    days, out = list(uploads), []
     for run, day in enumerate([*days, *days[-1:]], start=1):
         offered = rows.where(F.to_date("received_at") <= F.lit(day))
         version = apply_new_uploads(tables, work_dir, offered)
@@ -89,7 +94,8 @@ def incremental_refresh(tables: Tables, work_dir: str) -> DataFrame:
             done = spark.read.parquet(f"{version.path}/audit").agg(
                 F.count_if("accepted").alias("applied"), F.count_if(~F.col("accepted")).alias("rejected"),
                 *[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("new", "updated", "removed")]).first().asDict()
-        n = offered.select(*UPLOAD_KEY).distinct().count()
+        # Uploads without a day are in no run.
+        n = sum(count for arrived, count in uploads.items() if arrived and day and arrived <= day)
         last = latest_version(work_dir)
         state = spark.read.parquet(last.state) if last else tables.parcels
         history = spark.read.parquet(last.history) if last else tables.history

@@ -11,7 +11,7 @@ from compare import diff, spark_rows
 from conftest import folder
 from dwellwatch import jobs
 from dwellwatch.operators.views import to_payload
-from dwellwatch.plans.refresh import apply_new_uploads, incremental_refresh, upload_log
+from dwellwatch.plans.refresh import _late_rows, apply_new_uploads, incremental_refresh, upload_log
 from dwellwatch.sources.tables import Tables
 from dwellwatch.streaming.ingest import apply_batch, committed_versions, latest_version, run_ingest
 from test_plans import plan_text
@@ -74,6 +74,8 @@ def test_rows_after_their_upload_was_logged_are_reported_once(spark, tmp_path):
     assert diff(spark_rows(spark.read.parquet(f"{version.path}/unmatched")),
                 spark_rows(t.export_rows.where(late))) == ""
     assert apply_new_uploads(t, work, t.export_rows) is None
+    # Once nothing is late, the cells of logged uploads are not read again.
+    assert "Scan parquet" not in plan_text(_late_rows(spark, work, t.export_rows))
 
 
 def test_looking_for_header_rows_shuffles_no_cells(spark, tmp_path):
@@ -85,3 +87,13 @@ def test_looking_for_header_rows_shuffles_no_cells(spark, tmp_path):
     finally:
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
     assert "BroadcastHashJoin" in plans[0] and "SortMergeJoin" not in plans[0]
+
+
+def test_uploads_without_a_day_are_in_no_run(spark, tmp_path):
+    path = folder("sf0.001")
+    rows = Tables(spark, path).export_rows
+    undated = rows.where("row_num < 2").withColumn("received_at", F.lit(None).cast("timestamp_ntz"))
+    t = Tables(spark, path, frames={"export_rows": rows.unionByName(undated)})
+    runs = incremental_refresh(t, str(tmp_path / "runs")).orderBy("run").collect()
+    assert (runs[0]["offered"], runs[0]["skipped"], runs[0]["applied"]) == (0, 0, 0)
+    assert runs[-1]["offered"] == runs[-1]["skipped"] == rows.select("file_name", "received_at").distinct().count()
